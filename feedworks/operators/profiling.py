@@ -87,3 +87,29 @@ def redelivered_files(df: DataFrame, file_col: str = "feed_file", line_col: str
 def present(raw: Column) -> Column:
     """A raw value counts as present when non-NULL and not blank."""
     return raw.isNotNull() & (strip_ws(raw.cast("string")) != "")
+
+
+def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Compare each file's header (line 1) with the expected columns, names
+    compared ignoring case: missing names (expected order), extra names
+    (lower-cased, header order), whether shared names are reordered, whether
+    some name is not lower case, and whether the file starts with a
+    byte-order mark."""
+    bom = "﻿"
+    exp = F.array(*[F.lit(e) for e in expected])
+    head = lines.where(F.col("line_no") == 1)
+    text = F.regexp_replace(F.col("line"), "^" + bom, "")
+    names = F.transform(F.split(text, ","), lambda n: strip_ws(n))
+    low = F.transform(F.col("names"), lambda n: F.lower(n))
+    shared_header = F.filter(F.col("low"), lambda n: F.array_contains(exp, n))
+    shared_expected = F.filter(exp, lambda e: F.array_contains(F.col("low"), e))
+    return head.select("file_path", names.alias("names"), F.col("line").startswith(bom).alias("has_bom")).select(
+        "file_path", "names", "has_bom", low.alias("low"),
+    ).select(
+        "file_path",
+        F.filter(exp, lambda e: ~F.array_contains(F.col("low"), e)).alias("missing"),
+        F.filter(F.col("low"), lambda n: ~F.array_contains(exp, n)).alias("extra"),
+        (shared_header != shared_expected).alias("reordered"),
+        F.exists(F.col("names"), lambda n: n != F.lower(n)).alias("case_differs"),
+        "has_bom",
+    )
