@@ -20,23 +20,28 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for lineage cuts and stream checkpoints.
+    """Shared folder the cluster names for lineage cuts and stream checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
-    raises when the cluster names none, since a machine-local folder would
-    not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir``; raises when the cluster names none,
+    since a machine-local folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
 
 
 def new_run_id() -> str:
     """Identifier stamped on every row and audit entry of one run."""
     return str(uuid.uuid4())
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """The session's checkpoint folder; ``fallback`` is set only when the
+    session names none (as in local runs and tests)."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or fallback)
+    return sc.getCheckpointDir()
