@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.operators.control import source_rows
 from feedworks.operators.specs import EntitySpec, load_specs
-from feedworks.plans.standardize import source_zone
+from feedworks.plans.standardize import entity_zone
 from feedworks.session import use_utc
 from feedworks.sources.tables import table
 
@@ -30,8 +30,9 @@ class Data:
             raise FileNotFoundError(f"no spec file {path}")
         return EntitySpec.parse(found[0][1], path)
 
-    def zone(self, source_name: str) -> str | None:
-        return source_zone(source_rows(self.control_entries, source_name))
+    def zone(self, source_name: str, entity_name: str | None) -> str:
+        """Zone of an entity's local times, from its control row."""
+        return entity_zone(source_rows(self.control_entries, source_name), entity_name)
 
     def control_row(self, source_name: str, entity_name: str) -> dict:
         for r in source_rows(self.control_entries, source_name):

@@ -27,7 +27,8 @@ MERGE_BATCHES = 4
 def _sales(d: Data) -> DataFrame:
     """File-source sales conformed to their spec, before deduplication."""
     bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
-    return conform(bronze, d.spec(cfg.SALES_SPEC), d.zone(cfg.FILE_SOURCE))
+    spec = d.spec(cfg.SALES_SPEC)
+    return conform(bronze, spec, d.zone(cfg.FILE_SOURCE, spec.entity_name))
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def write_silver_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Data(spark, data_dir)
     lake = Lakehouse.isolated(spark)
     bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
-    out = standardize_entity(bronze, d.spec(cfg.SALES_SPEC), cfg.FILE_SOURCE, Run.start(), d.zone(cfg.FILE_SOURCE))
+    spec = d.spec(cfg.SALES_SPEC)
+    out = standardize_entity(bronze, spec, cfg.FILE_SOURCE, Run.start(), d.zone(cfg.FILE_SOURCE, spec.entity_name))
     table = lake.target(spark, "silver", f"{SALES_ENTITY}_by_period")
     loads.write_by_period(out, "transaction_date", table)
     return spark.table(table).select(*out.columns, "record_year", "record_month")
@@ -85,7 +87,8 @@ def reload_source_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.isolated(spark)
     files = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
     file_spec, db_spec = d.spec(cfg.CUSTOMERS_SPEC), d.spec(cfg.DB_CUSTOMERS_SPEC)
-    file_zone, db_zone = d.zone(cfg.FILE_SOURCE), d.zone(cfg.DB_SOURCE)
+    file_zone = d.zone(cfg.FILE_SOURCE, file_spec.entity_name)
+    db_zone = d.zone(cfg.DB_SOURCE, db_spec.entity_name)
     run_entity(spark, files, file_spec, cfg.FILE_SOURCE, Run.start(), lake, file_zone)
     run_entity(spark, d.db_extract, db_spec, cfg.DB_SOURCE, Run.start(), lake, db_zone)
     for _ in range(2):
@@ -97,7 +100,8 @@ def reload_source_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def db_customer_versions(d: Data) -> DataFrame:
     """Database customer rows standardized, with their version and commit columns."""
     rows = d.db_extract
-    values = entity_columns(rows, d.spec(cfg.DB_CUSTOMERS_SPEC), d.zone(cfg.DB_SOURCE))
+    spec = d.spec(cfg.DB_CUSTOMERS_SPEC)
+    values = entity_columns(rows, spec, d.zone(cfg.DB_SOURCE, spec.entity_name))
     return rows.select(*values, "updated_at", "row_id", "committed_at")
 
 
@@ -138,6 +142,6 @@ def apply_registered_transform(spark: SparkSession, data_dir: str) -> DataFrame:
             spec = EntitySpec.parse(body, spec_path)
             bronze = feed_of_source(d.vendor_feed, cfg.ZONED_FILE_SOURCE)
             written, _ = run_entity(spark, bronze, spec, cfg.ZONED_FILE_SOURCE, Run.start(), lake,
-                                    d.zone(cfg.ZONED_FILE_SOURCE), transform=plugin)
+                                    d.zone(cfg.ZONED_FILE_SOURCE, spec.entity_name), transform=plugin)
             out = written if out is None else out.unionByName(written, allowMissingColumns=True)
     return out

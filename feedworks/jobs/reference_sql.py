@@ -305,6 +305,226 @@ SELECT s.source_name, l.run_id, CASE WHEN l.source_name IS NOT NULL THEN l.mark
 FROM sources s LEFT JOIN last l ON s.source_name = l.source_name
 """
 
+
+def _phone(x: str) -> str:
+    return f"regexp_replace({x}, '[^0-9]', '', 'g')"
+
+
+def _postal(x: str) -> str:
+    return f"regexp_replace(upper({x}), '{WS}+', '', 'g')"
+
+
+def _first_per_key(rows: str, keys: str, order: str, cols: str) -> str:
+    return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY "
+            f"{', '.join(f'{c} ASC NULLS LAST' for c in order.split(', '))}) AS rn FROM ({rows})) WHERE rn = 1")
+
+
+_FILE_ROWS = "FROM vendor_feed WHERE starts_with(feed_file, '/inbox/fernhill_files/')"
+_ZONED_ROWS = "FROM vendor_feed WHERE starts_with(feed_file, '/inbox/quillmark_files/')"
+
+CUSTOMER_ROWS_SQL = f"""
+SELECT {_clean('cust_id')} AS customer_id, {_clean('cust_name')} AS customer_name,
+       {_phone(_clean('phone'))} AS phone_number, {_postal(_clean('postal'))} AS postal_code,
+       {_flag('is_active')} AS is_active
+{_FILE_ROWS}
+"""
+_CUSTOMER_COLS = "customer_id, customer_name, phone_number, postal_code, is_active"
+
+STANDARDIZE_CUSTOMERS_VALUES_SQL = _first_per_key(
+    CUSTOMER_ROWS_SQL, "customer_id", "customer_name, phone_number, postal_code, is_active", _CUSTOMER_COLS)
+
+DB_CUSTOMER_ROWS_SQL = f"""
+SELECT {_clean('cust_id')} AS customer_id, {_clean('cust_name')} AS customer_name,
+       {_phone(_clean('phone'))} AS phone_number, {_postal(_clean('postal'))} AS postal_code,
+       {_flag('is_active')} AS is_active, updated_at, row_id
+FROM db_extract
+"""
+
+STANDARDIZE_DB_CUSTOMERS_VALUES_SQL = _first_per_key(
+    DB_CUSTOMER_ROWS_SQL, "customer_id", "customer_name, phone_number, postal_code, is_active", _CUSTOMER_COLS)
+
+UPSERT_DB_CUSTOMERS_SQL = f"""
+SELECT {_CUSTOMER_COLS}, updated_at, row_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, row_id DESC) AS rn
+  FROM ({DB_CUSTOMER_ROWS_SQL})) WHERE rn = 1
+"""
+
+STANDARDIZE_POLICIES_VALUES_SQL = _first_per_key(f"""
+SELECT {_clean('policy_id')} AS policy_id, {_clean('cust_id')} AS customer_id, {_clean('product_id')} AS product_id,
+       CAST({_parse_ts(_ts_parts('start_date'))} AS DATE) AS policy_start_date
+{_FILE_ROWS}""", "policy_id", "customer_id, product_id, policy_start_date",
+    "policy_id, customer_id, product_id, policy_start_date")
+
+_SALES_COLS = ("product_id, product_category, sales_amount, transaction_date, transaction_id, customer_id, "
+               "currency, quantity")
+
+
+def _sales_rows(where: str, ts: str) -> str:
+    return f"""
+SELECT {_clean('prod_id')} AS product_id, sub_category AS product_category,
+       {_currency('sales_amt')} AS sales_amount, {ts} AS transaction_date,
+       CAST(NULL AS VARCHAR) AS transaction_id, CAST(NULL AS VARCHAR) AS customer_id,
+       'usd' AS currency, 1 AS quantity
+{where}"""
+
+
+SALES_ROWS_SQL = _sales_rows(_FILE_ROWS, _utc_tz(_parse_ts(_ts_parts("transaction_date"))))
+STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL = _first_per_key(
+    SALES_ROWS_SQL, "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
+
+_ZONED_CASE = (f"CASE WHEN p.z <> '' THEN {_parse_ts('p')} ELSE "
+               f"{_zone_wall_to_utc(_wall('p'), 'America/New_York')} END")
+_ZONED_TS = f"(SELECT {_utc_tz(_ZONED_CASE)} FROM (SELECT {_ts_parts('transaction_date')} AS p))"
+STANDARDIZE_ZONED_SALES_VALUES_SQL = _first_per_key(
+    _sales_rows(_ZONED_ROWS, _ZONED_TS), "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
+
+STANDARDIZE_DB_SALES_VALUES_SQL = _first_per_key(f"""
+SELECT {_clean('prod_id')} AS product_id, sub_category AS product_category,
+       CAST(sales_amt AS DOUBLE) AS sales_amount, transaction_date,
+       CAST(NULL AS VARCHAR) AS transaction_id, CAST(NULL AS VARCHAR) AS customer_id,
+       'usd' AS currency, 1 AS quantity
+FROM db_extract""", "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
+
+GATED_SALES_LOAD_VALUES_SQL = _first_per_key(
+    f"SELECT * FROM ({SALES_ROWS_SQL}) WHERE sales_amount >= 0",
+    "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
+
+WRITE_SILVER_BY_PERIOD_VALUES_SQL = f"""
+SELECT *, CAST(year(timezone('UTC', transaction_date)) AS INTEGER) AS record_year,
+       CAST(month(timezone('UTC', transaction_date)) AS INTEGER) AS record_month
+FROM ({STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL})
+"""
+
+RELOAD_SOURCE_REPLACE_VALUES_SQL = f"""
+SELECT *, 'fernhill_files' AS source_name FROM ({STANDARDIZE_CUSTOMERS_VALUES_SQL})
+UNION ALL
+SELECT *, 'larkspur_db' AS source_name FROM ({STANDARDIZE_DB_CUSTOMERS_VALUES_SQL})
+"""
+
+STREAM_BRONZE_TO_SILVER_SALES_KEYS_SQL = f"""
+SELECT DISTINCT product_id, transaction_date, currency, quantity, 'fernhill_files' AS source_name
+FROM ({SALES_ROWS_SQL})
+"""
+
+VALIDATE_ROWS_SQL = f"""
+SELECT product_id, transaction_date, sales_amount, failed_rules, len(failed_rules) = 0 AS valid FROM (
+  SELECT *, list_filter([CASE WHEN NOT COALESCE(sales_amount >= 0, false) THEN 'non_negative_amount' END,
+                         CASE WHEN transaction_date IS NULL THEN 'has_transaction_date' END], lambda x: x IS NOT NULL)
+            AS failed_rules
+  FROM ({SALES_ROWS_SQL}))
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH t AS (SELECT count(*) AS total, count(*) FILTER (WHERE COALESCE(sales_amount >= 0, false)) AS passed
+           FROM ({SALES_ROWS_SQL})),
+thr AS (SELECT data_quality_threshold AS threshold FROM ({CONTROL_BY_ENTITY_SQL})
+        WHERE source_name = 'fernhill_files' AND entity_name = 'sales_transactions')
+SELECT 'sales_transactions' AS entity_name, total, passed,
+       CASE WHEN total > 0 THEN passed / total END AS ratio, threshold,
+       CASE WHEN total = 0 OR passed / total >= threshold THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM t, thr
+"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+SELECT product_id, transaction_date, count(*) AS rows,
+       count(DISTINCT (product_id, product_category, sales_amount, transaction_date, transaction_id, customer_id,
+                       currency, quantity)) AS distinct_rows
+FROM ({SALES_ROWS_SQL}) GROUP BY product_id, transaction_date HAVING count(*) > 1
+"""
+
+DEDUP_CONFLICT_REPORT_SQL = f"""
+SELECT customer_id, count(*) AS rows,
+       count(DISTINCT (customer_name, phone_number, postal_code, is_active)) AS versions,
+       count(DISTINCT customer_name) AS names, count(DISTINCT phone_number) AS phones,
+       count(DISTINCT postal_code) AS postals
+FROM ({CUSTOMER_ROWS_SQL}) GROUP BY customer_id
+HAVING count(DISTINCT (customer_name, phone_number, postal_code, is_active)) > 1
+"""
+
+BRONZE_SILVER_RECONCILIATION_SQL = f"""
+WITH b AS (SELECT count(*) AS bronze_rows {_FILE_ROWS}),
+s AS (SELECT 'customers' AS entity_name, count(*) AS silver_rows FROM ({STANDARDIZE_CUSTOMERS_VALUES_SQL})
+      UNION ALL SELECT 'policies', count(*) FROM ({STANDARDIZE_POLICIES_VALUES_SQL})
+      UNION ALL SELECT 'sales_transactions', count(*) FROM ({STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL}))
+SELECT entity_name, bronze_rows, silver_rows, bronze_rows - silver_rows AS removed_rows FROM s, b
+"""
+
+_PRESENT = "({x} IS NOT NULL AND " + _strip("{x}") + " <> '')"
+
+
+def _present(x: str) -> str:
+    return _PRESENT.replace("{x}", x)
+
+
+CAST_FAILURE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT {_present('phone')} AS p1, {_phone(_clean('phone'))} IS NULL AS n1,
+         {_present('postal')} AS p2, {_postal(_clean('postal'))} IS NULL AS n2,
+         {_present('is_active')} AS p3, ({_flag('is_active')}) IS NULL AS n3,
+         {_present('start_date')} AS p4, {_parse_ts(_ts_parts('start_date'))} IS NULL AS n4,
+         {_present('sales_amt')} AS p5, ({_currency('sales_amt')}) IS NULL AS n5,
+         {_present('transaction_date')} AS p6, {_parse_ts(_ts_parts('transaction_date'))} IS NULL AS n6
+  {_FILE_ROWS})
+SELECT 'customers' AS entity_name, 'phone_number' AS column_name, count(*) FILTER (WHERE p1) AS present,
+       count(*) FILTER (WHERE p1 AND n1) AS failed FROM r
+UNION ALL SELECT 'customers', 'postal_code', count(*) FILTER (WHERE p2), count(*) FILTER (WHERE p2 AND n2) FROM r
+UNION ALL SELECT 'customers', 'is_active', count(*) FILTER (WHERE p3), count(*) FILTER (WHERE p3 AND n3) FROM r
+UNION ALL SELECT 'policies', 'policy_start_date', count(*) FILTER (WHERE p4), count(*) FILTER (WHERE p4 AND n4) FROM r
+UNION ALL SELECT 'sales_transactions', 'sales_amount', count(*) FILTER (WHERE p5), count(*) FILTER (WHERE p5 AND n5) FROM r
+UNION ALL SELECT 'sales_transactions', 'transaction_date', count(*) FILTER (WHERE p6), count(*) FILTER (WHERE p6 AND n6) FROM r
+"""
+
+_DB_COLS = ("row_id, cust_id, cust_name, phone, postal, policy_id, product_id, start_date, prod_id, sub_category, "
+            "sales_amt, transaction_date, is_active, updated_at, committed_at")
+
+DB_ROWS_ABOVE_MARK_SQL = f"""
+SELECT {_DB_COLS} FROM db_extract WHERE updated_at > TIMESTAMPTZ '2024-06-30 23:59:59+00'
+"""
+
+CATCH_UP_INCREMENTAL_BATCHES_SQL = """
+WITH RECURSIVE
+top AS (SELECT max(timezone('UTC', updated_at)) AS hi FROM db_extract),
+batches(batch_no, mark) AS (
+  SELECT 1, TIMESTAMP '2024-06-30 23:59:59'
+  UNION ALL
+  SELECT b.batch_no + 1,
+         COALESCE((SELECT max(timezone('UTC', d.updated_at)) FROM db_extract d
+                   WHERE timezone('UTC', d.updated_at) > b.mark
+                     AND timezone('UTC', d.updated_at) <= b.mark + INTERVAL 7 DAY), b.mark + INTERVAL 7 DAY)
+  FROM batches b, top WHERE b.mark < top.hi)
+SELECT d.row_id, CAST(b.batch_no AS INTEGER) AS batch_no, d.updated_at
+FROM db_extract d JOIN batches b
+  ON timezone('UTC', d.updated_at) > b.mark AND timezone('UTC', d.updated_at) <= b.mark + INTERVAL 7 DAY
+"""
+
+CONTROL_REGISTER_SQL = f"SELECT {', '.join(_CONTROL_COLS)} FROM control_entries"
+
+LAYERED_ENVIRONMENT_WRITE_SQL = """
+SELECT e.environment, s.source_name, e.catalog || '.bronze.' || s.source_name AS bronze_table
+FROM (SELECT DISTINCT source_name FROM control_entries WHERE active_flag AND source_name IS NOT NULL) s,
+     (VALUES ('dev', 'dev_catalog'), ('uat', 'uat_catalog'), ('prod', 'prod_catalog')) e(environment, catalog)
+"""
+
+_EXPECTED = ("cust_id", "cust_name", "phone", "postal", "policy_id", "product_id", "start_date", "prod_id",
+             "sub_category", "sales_amt", "transaction_date", "is_active")
+_EXP_LIST = "[" + ", ".join(f"'{c}'" for c in _EXPECTED) + "]"
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH h AS (SELECT file_path, starts_with(line, chr(65279)) AS has_bom,
+                  list_transform(string_split(regexp_replace(line, '^' || chr(65279), ''), ','),
+                                 lambda n: {_strip('n')}) AS names
+           FROM feed_lines WHERE line_no = 1),
+l AS (SELECT *, list_transform(names, lambda n: lower(n)) AS low FROM h)
+SELECT file_path,
+       list_filter({_EXP_LIST}, lambda e: NOT list_contains(low, e)) AS missing,
+       list_filter(low, lambda n: NOT list_contains({_EXP_LIST}, n)) AS extra,
+       list_filter(low, lambda n: list_contains({_EXP_LIST}, n)) <> list_filter({_EXP_LIST}, lambda e: list_contains(low, e))
+         AS reordered,
+       len(list_filter(names, lambda n: n <> lower(n))) > 0 AS case_differs,
+       has_bom
+FROM l
+"""
+
 REFERENCE_SQL = {
     "clean_text_values": CLEAN_TEXT_VALUES_SQL,
     "normalize_phones": NORMALIZE_PHONES_SQL,
@@ -330,4 +550,38 @@ REFERENCE_SQL = {
     "latest_run_status": LATEST_RUN_STATUS_SQL,
     "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
     "resume_position": RESUME_POSITION_SQL,
+    "upsert_db_customers": UPSERT_DB_CUSTOMERS_SQL,
+    "stream_db_changes_upsert": UPSERT_DB_CUSTOMERS_SQL,
+    "validate_rows": VALIDATE_ROWS_SQL,
+    "quality_gate": QUALITY_GATE_SQL,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT_SQL,
+    "dedup_conflict_report": DEDUP_CONFLICT_REPORT_SQL,
+    "bronze_silver_reconciliation": BRONZE_SILVER_RECONCILIATION_SQL,
+    "cast_failure_report": CAST_FAILURE_REPORT_SQL,
+    "ingest_db_incremental": DB_ROWS_ABOVE_MARK_SQL,
+    "resume_incremental_after_stop": DB_ROWS_ABOVE_MARK_SQL,
+    "scan_jdbc_partitioned": DB_ROWS_ABOVE_MARK_SQL,
+    "catch_up_incremental_batches": CATCH_UP_INCREMENTAL_BATCHES_SQL,
+    "control_register": CONTROL_REGISTER_SQL,
+    "layered_environment_write": LAYERED_ENVIRONMENT_WRITE_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+}
+
+# SQL stating the columns a job returns apart from its run-specific lineage
+# (run id, run time), which no query can know in advance.
+def _of(source: str, sql: str) -> str:
+    return f"SELECT *, '{source}' AS source_name FROM ({sql})"
+
+
+VALUES_SQL = {
+    "standardize_customers": _of("fernhill_files", STANDARDIZE_CUSTOMERS_VALUES_SQL),
+    "standardize_db_customers": _of("larkspur_db", STANDARDIZE_DB_CUSTOMERS_VALUES_SQL),
+    "standardize_policies": _of("fernhill_files", STANDARDIZE_POLICIES_VALUES_SQL),
+    "standardize_sales_transactions": _of("fernhill_files", STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL),
+    "standardize_zoned_sales": _of("quillmark_files", STANDARDIZE_ZONED_SALES_VALUES_SQL),
+    "standardize_db_sales": _of("larkspur_db", STANDARDIZE_DB_SALES_VALUES_SQL),
+    "gated_sales_load": _of("fernhill_files", GATED_SALES_LOAD_VALUES_SQL),
+    "write_silver_by_period": _of("fernhill_files", WRITE_SILVER_BY_PERIOD_VALUES_SQL),
+    "reload_source_replace": RELOAD_SOURCE_REPLACE_VALUES_SQL,
+    "stream_bronze_to_silver_sales": STREAM_BRONZE_TO_SILVER_SALES_KEYS_SQL,
 }

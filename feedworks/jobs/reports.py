@@ -34,11 +34,10 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     one global aggregation."""
     d = Data(spark, data_dir)
     bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
-    zone = d.zone(cfg.FILE_SOURCE)
     aggs, names = [], []
     for path in ENTITY_SPECS:
         spec = d.spec(path)
-        built = entity_expressions(bronze, spec, zone)
+        built = entity_expressions(bronze, spec, d.zone(cfg.FILE_SOURCE, spec.entity_name))
         for src, tgt in spec.column_mappings:
             declared = spec.type_of(tgt)
             if spec.tag_of(tgt) is None and (declared is None or declared in ("string", "str", "varchar")):
@@ -67,7 +66,8 @@ def key_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _conformed(d: Data, spec_path: str, source: str = cfg.FILE_SOURCE) -> DataFrame:
     bronze = feed_of_source(d.vendor_feed, source)
-    return conform(bronze, d.spec(spec_path), d.zone(source))
+    spec = d.spec(spec_path)
+    return conform(bronze, spec, d.zone(source, spec.entity_name))
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,11 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Bronze rows against standardized rows per entity of the file source."""
     d = Data(spark, data_dir)
     bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
-    zone = d.zone(cfg.FILE_SOURCE)
     bronze_rows = bronze.agg(F.count(F.lit(1)).alias("bronze_rows"))
     per_entity = None
     for path in ENTITY_SPECS:
         spec = d.spec(path)
-        n = standardize(bronze, spec, zone).agg(F.count(F.lit(1)).alias("silver_rows")).select(
+        n = standardize(bronze, spec, d.zone(cfg.FILE_SOURCE, spec.entity_name)).agg(F.count(F.lit(1)).alias("silver_rows")).select(
             F.lit(spec.entity_name).alias("entity_name"), "silver_rows")
         per_entity = n if per_entity is None else per_entity.unionByName(n)
     return per_entity.join(F.broadcast(bronze_rows)).select(

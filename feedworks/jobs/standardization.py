@@ -48,7 +48,8 @@ def entity_job(
 def _file_entity(spark: SparkSession, data_dir: str, source: str, spec_path: str) -> DataFrame:
     data = Data(spark, data_dir)
     bronze = feed_of_source(data.vendor_feed, source)
-    return entity_job(spark, data, bronze, source, data.spec(spec_path), data.zone(source))
+    spec = data.spec(spec_path)
+    return entity_job(spark, data, bronze, source, spec, data.zone(source, spec.entity_name))
 
 
 def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +78,15 @@ def standardize_zoned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_db_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers of the database source, from its typed rows."""
     data = Data(spark, data_dir)
-    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE,
-                      data.spec(cfg.DB_CUSTOMERS_SPEC), data.zone(cfg.DB_SOURCE))
+    spec = data.spec(cfg.DB_CUSTOMERS_SPEC)
+    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name))
 
 
 def standardize_db_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of the database source: typed money and times pass through."""
     data = Data(spark, data_dir)
-    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE,
-                      data.spec(cfg.DB_SALES_SPEC), data.zone(cfg.DB_SOURCE))
+    spec = data.spec(cfg.DB_SALES_SPEC)
+    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name))
 
 
 def standardize_with_mapping_spec(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,9 +119,22 @@ def spec_files_of(control: DataFrame, specs: DataFrame, source_name: str) -> lis
     return load_specs(specs, paths)
 
 
-def source_zone(rows: list[dict]) -> str | None:
-    zones = sorted({(r.get("source_timezone") or "").strip() for r in rows} - {""})
-    return zones[0] if zones else "UTC"
+def zone_of(row: dict) -> str:
+    """Time zone of a control row's local times; blank or missing means UTC."""
+    return (row.get("source_timezone") or "").strip() or "UTC"
+
+
+def entity_zone(rows: list[dict], entity_name: str | None, config_file: str | None = None) -> str:
+    """Zone of an entity: its own control row's zone, else that of the row
+    whose spec path named the file, else UTC."""
+    for r in rows:
+        if entity_name is not None and r["entity_name"] == entity_name:
+            return zone_of(r)
+    for r in rows:
+        path = (r.get("mapping_config_path") or "").strip()
+        if config_file and path and (path == config_file or (path.endswith("/") and config_file.startswith(path))):
+            return zone_of(r)
+    return "UTC"
 
 
 def standardize_source(
@@ -138,7 +151,6 @@ def standardize_source(
     run id.  A failing spec is recorded and the rest continue; nothing is
     rolled back.  Outcomes are appended to the run audit."""
     rows = source_rows(control, source_name)
-    zone = source_zone(rows)
     plugin = {r["entity_name"]: r.get("transformation_module") for r in rows}
     files = spec_files_of(control, specs, source_name)
     if not files:
@@ -151,6 +163,7 @@ def standardize_source(
             spec = EntitySpec.parse(body, path)
             if not spec.entity_name:
                 raise SpecError(f"spec {path} has no entity_name")
+            zone = entity_zone(rows, spec.entity_name, path)
             _, count = run_entity(
                 spark, bronze, spec, source_name, run, lake, zone, strict,
                 plugin.get(spec.entity_name),

@@ -2,8 +2,8 @@
 
 import pytest
 
-from feedworks.jobs import control_jobs, ingestion, reports, standardization, values
-from feedworks.jobs.reference_sql import REFERENCE_SQL
+from feedworks.jobs import control_jobs, ingestion, loads, reports, standardization, values
+from feedworks.jobs.reference_sql import REFERENCE_SQL, VALUES_SQL
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
 
@@ -36,10 +36,51 @@ JOBS = {
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if n in JOBS))
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
     out = JOBS[name](spark, folder)
     got = rows_of_spark(out, out.columns)
     want = rows_of_sql(duck(folder), REFERENCE_SQL[name], out.columns)
     assert got == want, diff(got, want)
+
+
+VALUE_JOBS = {
+    "standardize_customers": standardization.standardize_customers,
+    "standardize_db_customers": standardization.standardize_db_customers,
+    "standardize_policies": standardization.standardize_policies,
+    "standardize_sales_transactions": standardization.standardize_sales_transactions,
+    "standardize_zoned_sales": standardization.standardize_zoned_sales,
+    "standardize_db_sales": standardization.standardize_db_sales,
+    "gated_sales_load": loads.gated_sales_load,
+    "write_silver_by_period": loads.write_silver_by_period,
+    "reload_source_replace": loads.reload_source_replace,
+}
+JOBS.update({
+    "upsert_db_customers": loads.upsert_db_customers,
+    "validate_rows": loads.validate_rows,
+    "quality_gate": loads.quality_gate,
+    "duplicate_key_report": reports.duplicate_key_report,
+    "dedup_conflict_report": reports.dedup_conflict_report,
+    "bronze_silver_reconciliation": reports.bronze_silver_reconciliation,
+    "cast_failure_report": reports.cast_failure_report,
+    "ingest_db_incremental": ingestion.ingest_db_incremental,
+    "resume_incremental_after_stop": ingestion.resume_incremental_after_stop,
+    "catch_up_incremental_batches": ingestion.catch_up_incremental_batches,
+    "control_register": control_jobs.control_register,
+    "layered_environment_write": control_jobs.layered_environment_write,
+    "schema_drift_report": ingestion.schema_drift_report,
+})
+LINEAGE = ("ingestion_timestamp", "run_id")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(VALUE_JOBS))
+def test_job_values_match_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    out = VALUE_JOBS[name](spark, folder)
+    assert out.select(*LINEAGE).distinct().count() <= (2 if name == "reload_source_replace" else 1)
+    columns = [c for c in out.columns if c not in LINEAGE]
+    got = rows_of_spark(out, columns)
+    want = rows_of_sql(duck(folder), VALUES_SQL[name], columns)
+    assert got == want, diff(got, want)
