@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 CLEAN_TEXT_DROP = r"[^a-z0-9_\s@.\-]"
 
 
+# White space as Java's \s knows it: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space of every kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (no regular expression)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:

@@ -8,34 +8,47 @@ from feedworks.operators.control import source_rows
 from feedworks.operators.specs import EntitySpec, load_specs
 from feedworks.plans.standardize import entity_zone
 from feedworks.session import use_utc
-from feedworks.sources.tables import table
+from feedworks.sources.tables import spread, table
 
 
 class Data:
-    """The tables of one data folder, read lazily by name."""
+    """The tables of one data folder, read lazily by name.
+
+    Configuration lookups (control rows of a source, spec files) are small
+    and asked for repeatedly while a job is planned, so each is fetched once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         self.spark = spark
         self.folder = folder
+        self._specs: dict[str, EntitySpec] = {}
+        self._rows: dict[str, list[dict]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return table(self.spark, self.folder, name)
+        return spread(table(self.spark, self.folder, name))
 
     def spec(self, path: str) -> EntitySpec:
-        found = load_specs(self.entity_specs, [path])
-        if not found:
-            raise FileNotFoundError(f"no spec file {path}")
-        return EntitySpec.parse(found[0][1], path)
+        if path not in self._specs:
+            found = load_specs(self.entity_specs, [path])
+            if not found:
+                raise FileNotFoundError(f"no spec file {path}")
+            self._specs[path] = EntitySpec.parse(found[0][1], path)
+        return self._specs[path]
+
+    def rows(self, source_name: str) -> list[dict]:
+        if source_name not in self._rows:
+            self._rows[source_name] = source_rows(self.control_entries, source_name)
+        return self._rows[source_name]
 
     def zone(self, source_name: str, entity_name: str | None) -> str:
         """Zone of an entity's local times, from its control row."""
-        return entity_zone(source_rows(self.control_entries, source_name), entity_name)
+        return entity_zone(self.rows(source_name), entity_name)
 
     def control_row(self, source_name: str, entity_name: str) -> dict:
-        for r in source_rows(self.control_entries, source_name):
+        for r in self.rows(source_name):
             if r["entity_name"] == entity_name:
                 return r
         raise LookupError(f"no active control row for {source_name}/{entity_name}")

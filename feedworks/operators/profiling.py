@@ -15,20 +15,22 @@ def column_profile(df: DataFrame, group: Column, columns: Sequence[str], group_n
     """Per group and column: rows, NULLs, blanks (empty after trimming white
     space) and distinct non-NULL values.
 
-    The columns are unpivoted into (group, column, value) so one aggregation
-    serves all of them; the distinct count is planned as a partial
-    aggregation on (group, column, value) first, so no single task ever
-    holds all values of a column.
+    The columns are unpivoted into (group, column, value) and counted per
+    value first (a hash aggregation, combined map-side, so a value held by a
+    third of the rows costs one row per task); the second aggregation then
+    sums one row per distinct value.  No task ever holds all values of a
+    column, and no row is expanded per aggregate.
     """
     long = df.select(group.alias(group_name), *[col(c).cast("string").alias(c) for c in columns]).unpivot(
         [group_name], list(columns), "column_name", "value"
     )
-    v = F.col("value")
-    return long.groupBy(group_name, "column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(v.isNull()).alias("null_count"),
-        F.count_if(v.isNotNull() & (strip_ws(v) == "")).alias("blank_count"),
-        F.count_distinct(v).alias("distinct_count"),
+    per_value = long.groupBy(group_name, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    v, n = F.col("value"), F.col("n")
+    return per_value.groupBy(group_name, "column_name").agg(
+        F.sum(n).alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.sum(F.when(v.isNotNull() & (strip_ws(v) == ""), n)), F.lit(0)).cast("bigint").alias("blank_count"),
+        F.count(v).alias("distinct_count"),
     )
 
 
