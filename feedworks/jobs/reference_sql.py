@@ -295,8 +295,8 @@ FROM runs r
 RESUME_POSITION_SQL = f"""
 WITH sources AS (
   SELECT source_name, max({_utc_tz(_parse_ts(_ts_parts('last_processed_value')))}) AS control_mark
-  FROM control_entries WHERE active_flag AND load_type = 'incremental' AND source_name IS NOT NULL
-  GROUP BY source_name),
+  FROM control_entries WHERE active_flag AND source_name IS NOT NULL
+  GROUP BY source_name HAVING bool_or(load_type = 'incremental')),
 runs AS (SELECT source_name, run_id, {_MARK} AS mark, finished_at FROM run_log
          WHERE run_kind = 'ingest' AND status = 'SUCCESS' AND finished_at IS NOT NULL AND mark_value IS NOT NULL),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_name

@@ -67,10 +67,12 @@ def replace_source(df: DataFrame, table: str) -> int:
     return replace_partitions(df, table, ["source_name"])
 
 
-# Number of hash buckets a merged table is partitioned into; a merge rewrites
-# only the buckets its batch touches.
-MERGE_BUCKETS = 64
+# Default number of hash buckets a merged table is partitioned into; a merge
+# rewrites only the buckets its batch touches.  Size it so one bucket holds a
+# few hundred MB; the count is stored with the table and reused by later merges.
+MERGE_BUCKETS = 16
 BUCKET_COLUMN = "key_bucket"
+BUCKETS_PROPERTY = "feedworks.merge.buckets"
 
 
 def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -83,6 +85,15 @@ def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     return best.select(col(key), *[F.col(f"w.`{c}`").alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int")
+
+
+def _table_buckets(spark: SparkSession, table: str) -> int:
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return int(props.get(BUCKETS_PROPERTY, MERGE_BUCKETS))
+
+
 def merge_latest(
     spark: SparkSession, batch: DataFrame, table: str, key: str, version: Sequence[str],
     buckets: int = MERGE_BUCKETS,
@@ -90,25 +101,33 @@ def merge_latest(
     """Merge a batch into a table by key so every key holds its latest
     version: matched keys are updated, new keys inserted.
 
-    The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are read, merged and overwritten (dynamic partition
-    overwrite); the merged rows are checkpointed first so the overwrite
-    never reads the files it replaces.  Merging a batch twice changes
-    nothing, and the result does not depend on batch boundaries.
+    The table is partitioned by a hash bucket of the key.  The batch is first
+    reduced to one row per key (map-side, so a hot key costs one row per
+    task), then only the buckets it touches are read, merged and overwritten
+    (dynamic partition overwrite), each bucket written by one task.  The
+    merged rows are checkpointed first so the overwrite never reads the files
+    it replaces.  Merging a batch twice changes nothing, and the result does
+    not depend on batch boundaries.
     """
-    bucket = F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int").alias(BUCKET_COLUMN)
-    incoming = latest_per_key(batch, key, version).withColumn(BUCKET_COLUMN, bucket)
-    if not spark.catalog.tableExists(table):
-        incoming.write.format("parquet").partitionBy(BUCKET_COLUMN).saveAsTable(table)
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        buckets = _table_buckets(spark, table)
+    incoming = latest_per_key(batch, key, version)
+    if not exists:
+        out = incoming.withColumn(BUCKET_COLUMN, _bucket(key, buckets)).repartition(buckets, BUCKET_COLUMN)
+        out.write.format("parquet").partitionBy(BUCKET_COLUMN).saveAsTable(table)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
         return
-    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+    touched = [r[0] for r in incoming.select(_bucket(key, buckets).alias("b")).distinct().collect()]
     if not touched:
         return
-    current = spark.table(table).where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = latest_per_key(
-        current.select(*incoming.columns).drop(BUCKET_COLUMN).unionByName(incoming.drop(BUCKET_COLUMN)),
-        key, version,
-    ).withColumn(BUCKET_COLUMN, bucket).checkpoint(eager=True)
+    current = spark.table(table).where(F.col(BUCKET_COLUMN).isin(touched)).select(*incoming.columns)
+    merged = (
+        latest_per_key(current.unionByName(incoming), key, version)
+        .withColumn(BUCKET_COLUMN, _bucket(key, buckets))
+        .repartition(buckets, BUCKET_COLUMN)
+        .checkpoint(eager=True)
+    )
     cols = spark.table(table).columns
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
