@@ -525,6 +525,13 @@ SELECT file_path,
 FROM l
 """
 
+ORPHAN_POLICY_REPORT_SQL = f"""
+SELECT p.policy_id, p.customer_id, p.product_id, p.policy_start_date
+FROM ({STANDARDIZE_POLICIES_VALUES_SQL}) p
+WHERE p.customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM ({STANDARDIZE_CUSTOMERS_VALUES_SQL}) c WHERE c.customer_id = p.customer_id)
+"""
+
 REFERENCE_SQL = {
     "clean_text_values": CLEAN_TEXT_VALUES_SQL,
     "normalize_phones": NORMALIZE_PHONES_SQL,
@@ -565,6 +572,7 @@ REFERENCE_SQL = {
     "control_register": CONTROL_REGISTER_SQL,
     "layered_environment_write": LAYERED_ENVIRONMENT_WRITE_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
 }
 
 # SQL stating the columns a job returns apart from its run-specific lineage
