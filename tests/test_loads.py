@@ -175,3 +175,17 @@ def test_approx_quantiles_within_rank_error(spark):
             hi = sum(v <= r[name] for v in values)
             target = q * len(values)
             assert lo - 0.01 * len(values) - 1 <= target <= hi + 0.01 * len(values) + 1
+
+
+def test_registered_transform_runs_before_the_write(spark):
+    from feedworks.plans import transforms
+
+    out = loads.apply_registered_transform(spark, data_dir(SF))
+    ids = [c for c in out.columns if c.endswith("_id") and c != "run_id"]
+    assert out.count() > 0
+    for c in ids:
+        assert out.where(F.lower(F.col(c)).contains("test")).count() == 0
+    made_up = spark.createDataFrame([("a-1", "x"), ("TEST-2", "y"), (None, "z")], "policy_id string, v string")
+    assert sorted(r["v"] for r in transforms.apply(made_up, "drop_test_rows").collect()) == ["x", "z"]
+    with pytest.raises(KeyError):
+        transforms.lookup("no_such_plugin")
