@@ -11,8 +11,8 @@ columns it reads.  Each target column is built in this order:
 4. its semantic rule, if any;
 5. one cast to the declared type, NULL on failure.
 
-In strict mode a present value that any step turns into NULL raises instead,
-failing the whole entity.
+In strict mode a present value that any step turns into NULL fails the whole
+entity instead (checked in one pass before the write).
 """
 
 from __future__ import annotations
@@ -67,10 +67,8 @@ def _default_literal(value: object, dtype: T.DataType) -> Column:
     return F.lit(text).cast(dtype)
 
 
-def _strict(raw: Column, out: Column, name: str) -> Column:
-    """Raise, failing the whole job, when a present value was turned into NULL."""
-    message = F.concat(F.lit(f"strict mode: value of {name} cannot be read: "), raw.cast("string"))
-    return F.when(raw.isNotNull() & out.isNull(), F.raise_error(message)).otherwise(out)
+class StrictModeError(ValueError):
+    """Strict standardization met present values it cannot read."""
 
 
 def cast_to_declared(c: Column, dtype: T.DataType, declared: str) -> tuple[Column, T.DataType]:
@@ -108,22 +106,23 @@ def entity_columns(
     df: DataFrame,
     spec: EntitySpec,
     zone: str | None = "UTC",
-    strict: bool = False,
 ) -> list[Column]:
     """Column expressions that turn ``df`` into the spec's entity."""
-    return [c.alias(name) for name, c in entity_expressions(df, spec, zone, strict).items()]
+    return [c.alias(name) for name, c in entity_expressions(df, spec, zone).items()]
 
 
 def entity_expressions(
     df: DataFrame,
     spec: EntitySpec,
     zone: str | None = "UTC",
-    strict: bool = False,
+    with_raw: bool = False,
 ) -> dict[str, Column]:
     """Target name -> unaliased expression, in entity column order.
 
     Raises ``SpecError`` when no mapped source column exists or two sources
-    map to one target.
+    map to one target.  With ``with_raw`` each value is a pair of the
+    expression and the raw input it was read from (after defaults), for
+    targets that a rule or a declared type reads.
     """
     targets = [t for _, t in spec.column_mappings]
     dupes = sorted({t for t in targets if targets.count(t) > 1})
@@ -164,15 +163,38 @@ def entity_expressions(
             c, dtype = rule(c, dtype, zone)
         if declared is not None:
             c, dtype = cast_to_declared(c, dtype, declared)
-        if strict and (declared is not None or rule is not None):
-            c = _strict(raw, c, name)
-        out[name] = c
+        if with_raw:
+            out[name] = (c, raw if (declared is not None or rule is not None) else None)
+        else:
+            out[name] = c
     return out
 
 
+def unreadable_values(df: DataFrame, spec: EntitySpec, zone: str | None = "UTC") -> dict[str, int]:
+    """Per target column, how many present values standardization would turn
+    into NULL: one aggregation pass, evaluated before anything is written."""
+    pairs = entity_expressions(df, spec, zone, with_raw=True)
+    checks = [(name, out, raw) for name, (out, raw) in pairs.items() if raw is not None]
+    if not checks:
+        return {}
+    row = df.agg(*[F.count_if(raw.isNotNull() & out.isNull()).alias(f"c{i}")
+                   for i, (_, out, raw) in enumerate(checks)]).first()
+    return {name: int(row[f"c{i}"]) for i, (name, _, _) in enumerate(checks) if row[f"c{i}"]}
+
+
 def conform(df: DataFrame, spec: EntitySpec, zone: str | None = "UTC", strict: bool = False) -> DataFrame:
-    """Project, rename, default, clean, normalize and type ``df`` per ``spec``."""
-    return df.select(*entity_columns(df, spec, zone, strict))
+    """Project, rename, default, clean, normalize and type ``df`` per ``spec``.
+
+    In strict mode the frame is first checked in one aggregation pass and a
+    ``StrictModeError`` names every column with present values that cannot
+    be read, so the whole entity fails before any write; no task fails.
+    """
+    if strict:
+        bad = unreadable_values(df, spec, zone)
+        if bad:
+            detail = ", ".join(f"{k}: {v}" for k, v in bad.items())
+            raise StrictModeError(f"strict mode: unreadable values in spec {spec.path} ({detail})")
+    return df.select(*entity_columns(df, spec, zone))
 
 
 def add_lineage(df: DataFrame, source_name: str, run_id: str, run_ts: datetime) -> DataFrame:

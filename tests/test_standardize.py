@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import Row
 
-from feedworks.operators.conform import conform, project_and_rename
+from feedworks.operators.conform import StrictModeError, conform, project_and_rename
 from feedworks.operators.dedup import deduplicate
 from feedworks.operators.specs import EntitySpec, SpecError
 from feedworks.plans.standardize import standardize
@@ -107,8 +107,10 @@ def test_strict_mode_fails_on_unreadable_value(spark):
     spec = {"column_mappings": {"amt": "amount"}, "data_types": {"amount": "double"},
             "semantic_types": {"amount": "currency"}}
     df = frame(spark, [("(5.00)",)], "amt string")
-    with pytest.raises(Exception, match="strict mode"):
-        conform(df, EntitySpec.parse(json.dumps(spec)), strict=True).collect()
+    with pytest.raises(StrictModeError, match="amount: 1"):
+        conform(df, EntitySpec.parse(json.dumps(spec)), strict=True)
+    ok = frame(spark, [("$5",), (None,)], "amt string")
+    assert conform(ok, EntitySpec.parse(json.dumps(spec)), strict=True).count() == 2
     assert conform(df, EntitySpec.parse(json.dumps(spec))).first()["amount"] is None
 
 
