@@ -213,3 +213,20 @@ def advance_mark(spark: SparkSession, table: str, source_name: str, mark: str |
     ]
     spark.createDataFrame([tuple(r[c] for c in CONTROL_COLUMNS) for r in changed], CONTROL_SCHEMA) \
         .write.insertInto(table, overwrite=True)
+
+
+def first_config(control: DataFrame, source_name: str) -> dict:
+    """The single configuration row of a source: its first entity by name.
+
+    Raises ``ValueError`` when the source has no active row or that row
+    names no spec path, so a run never starts without specs.
+    """
+    name = (source_name or "").strip()
+    if not name:
+        raise ValueError("source_name must be a non-empty string")
+    row = first_row(control).where(F.col("source_name") == name).first()
+    if row is None or row["outcome"] == "NO_ACTIVE_ROW":
+        raise ValueError(f"no active configuration for source {name!r}")
+    if row["outcome"] == "NO_MAPPING_PATH":
+        raise ValueError(f"the configuration of source {name!r} names no mapping_config_path")
+    return source_rows(control, name)[0]

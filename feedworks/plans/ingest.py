@@ -11,7 +11,7 @@ from feedworks.operators.control import active_rows
 from feedworks.plans.run import Run, now
 from feedworks.sinks import audit
 from feedworks.sinks.lakehouse import Lakehouse
-from feedworks.sinks.writes import append_counted
+from feedworks.sinks.writes import append_counted, replace_table
 from feedworks.sources import csv_lines
 
 RUN_COLUMN = "ingest_run_id"
@@ -45,13 +45,16 @@ def ingest_files(
     columns: Sequence[str],
     run: Run,
     lake: Lakehouse,
+    replace: bool = False,
 ) -> tuple[DataFrame, int]:
     """Load one file source's landed CSV files into its bronze table.
 
     Values stay text, unchanged; columns are matched by each file's header.
     The rows are appended to the control row's target (``bronze.<source>``
     when blank), stamped with the run id, counted on the write, and the run
-    is recorded in the audit.  Returns the rows this run wrote, read back.
+    is recorded in the audit.  A full load appends by default; with
+    ``replace`` it replaces the source's bronze table instead.  Returns the
+    rows this run wrote, read back.
     """
     started = now()
     paths, target = source_paths(control, source_name)
@@ -59,9 +62,15 @@ def ingest_files(
         raise ValueError(f"source {source_name!r} has no active row with a source_path")
     table = lake.resolve_name(spark, target or f"bronze.{source_name}")
     rows = csv_lines.to_rows(lines_under(lines, paths), columns).withColumn(RUN_COLUMN, F.lit(run.run_id))
-    count = append_counted(rows, table)
+    count = replace_table(rows, table) if replace else append_counted(rows, table)
     audit.record(spark, lake, [audit.AuditEntry(
         run.run_id, source_name, "ingest", "SUCCESS", None, None, None, count, started, now(),
     )])
     written = spark.table(table).where(F.col(RUN_COLUMN) == run.run_id)
     return written.select("feed_file", "line_no", *columns), count
+
+
+def read_bronze(spark: SparkSession, lake: Lakehouse, source_name: str, run_id: str | None = None) -> DataFrame:
+    """A source's bronze table, optionally only the rows one run wrote."""
+    df = spark.table(lake.resolve_name(spark, f"bronze.{source_name}"))
+    return df if run_id is None else df.where(F.col(RUN_COLUMN) == run_id).drop(RUN_COLUMN)

@@ -17,6 +17,13 @@ def _exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _checked(table: str | None) -> str:
+    name = (table or "").strip()
+    if not name:
+        raise ValueError("a target table name must be a non-empty string")
+    return name
+
+
 def append_counted(
     df: DataFrame,
     table: str,
@@ -26,6 +33,7 @@ def append_counted(
     """Append to a catalog table, creating it on the first write, and return
     the number of rows written, counted by an observation on the write
     itself rather than a second pass."""
+    table = _checked(table)
     spark = df.sparkSession
     counted, obs = _observed(df, "append")
     if _exists(spark, table):
@@ -56,6 +64,7 @@ def replace_partitions(
     reload of one source swaps its own partition and leaves other sources'
     rows untouched (dynamic partition overwrite).
     """
+    table = _checked(table)
     spark = df.sparkSession
     if not _exists(spark, table):
         return append_counted(df, table, partition_by, fmt)
@@ -71,3 +80,16 @@ def replace_partitions(
         else:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
     return int(obs.get.get("rows", 0))
+
+
+def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
+    """Replace a table's rows (a full reload of a table one source owns),
+    creating it if absent; returns the rows written."""
+    table = _checked(table)
+    spark = df.sparkSession
+    if not _exists(spark, table):
+        return append_counted(df, table, (), fmt)
+    counted, obs = _observed(df, "reload")
+    cols = spark.table(table).columns
+    counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)
+    return int(obs.get.get("rows", 0))

@@ -189,3 +189,22 @@ def test_registered_transform_runs_before_the_write(spark):
     assert sorted(r["v"] for r in transforms.apply(made_up, "drop_test_rows").collect()) == ["x", "z"]
     with pytest.raises(KeyError):
         transforms.lookup("no_such_plugin")
+
+
+def test_full_reload_of_bronze_replaces_it(spark):
+    from feedworks.plans.ingest import ingest_files, read_bronze
+
+    d = Data(spark, data_dir(SF))
+    lake = Lakehouse.isolated(spark)
+    cols = ingestion.BRONZE_FILE_COLUMNS
+    _, first = ingest_files(spark, d.feed_lines, d.control_entries, cfg.FILE_SOURCE, cols, Run.start(), lake)
+    _, second = ingest_files(spark, d.feed_lines, d.control_entries, cfg.FILE_SOURCE, cols, Run.start(), lake,
+                             replace=True)
+    assert first == second == read_bronze(spark, lake, cfg.FILE_SOURCE).count()
+
+
+def test_blank_table_names_are_rejected(spark):
+    from feedworks.sinks.writes import append_counted
+
+    with pytest.raises(ValueError):
+        append_counted(spark.range(1), "  ")

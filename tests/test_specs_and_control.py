@@ -92,3 +92,26 @@ def test_source_rows_rejects_blank_and_unknown(spark):
         control.source_rows(ctl(spark), "  ")
     with pytest.raises(control.ConfigNotFoundError):
         control.source_rows(ctl(spark), "t")
+
+
+def test_first_config_raises_without_a_usable_row(spark):
+    import pytest
+
+    assert control.first_config(ctl(spark), "s")["entity_name"] == "e"
+    with pytest.raises(ValueError):
+        control.first_config(ctl(spark), "S")
+    with pytest.raises(ValueError):
+        control.first_config(ctl(spark), "t")
+
+
+def test_configured_reader_checks_path_before_type():
+    import pytest
+
+    from feedworks.sources.readers import UnsupportedSourceTypeError, reader_for
+
+    assert reader_for(" CSV ", " /in/ ") == ("csv", "/in/")
+    assert reader_for("db", "jdbc:derby:memory:x") == ("jdbc", "jdbc:derby:memory:x")
+    with pytest.raises(ValueError, match="source_path"):
+        reader_for("api", None)
+    with pytest.raises(UnsupportedSourceTypeError):
+        reader_for("pdf", "/in/")
