@@ -11,6 +11,11 @@ from feedworks.session import use_utc
 from feedworks.sources.tables import spread, table
 
 
+# Tables that grow with the feeds; configuration and audit tables stay small
+# and are read as they are.
+FEED_TABLES = frozenset({"vendor_feed", "db_extract"})
+
+
 class Data:
     """The tables of one data folder, read lazily by name.
 
@@ -28,7 +33,8 @@ class Data:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return spread(table(self.spark, self.folder, name))
+        df = table(self.spark, self.folder, name)
+        return spread(df) if name in FEED_TABLES else df
 
     def spec(self, path: str) -> EntitySpec:
         if path not in self._specs:

@@ -23,11 +23,6 @@ def feed_of_source(feed: DataFrame, source_name: str, path_column: str = "feed_f
     return feed.where(F.col(path_column).startswith(f"/inbox/{source_name}/"))
 
 
-# Inputs smaller than this are never spread: shuffling them costs more than
-# it saves.
-SPREAD_MIN_BYTES = 1 << 20
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the session has
     cores (a large file written as one row group) over all cores before its
@@ -35,11 +30,7 @@ def spread(df: DataFrame) -> DataFrame:
     table does, are returned unchanged, so this adds no shuffle at scale.
     Filters and column pruning still reach the scan below the repartition.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < SPREAD_MIN_BYTES:
-        return df
     return df.repartition(cores)

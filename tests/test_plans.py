@@ -37,9 +37,11 @@ def test_entity_plan_has_one_exchange_and_a_pruned_scan(spark):
 def test_conform_is_one_projection(spark):
     d = Data(spark, data_dir("sf0.001"))
     out = conform(d.vendor_feed, d.spec(cfg.CUSTOMERS_SPEC))
-    plan = plan_of(out)
-    assert "Exchange" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    out.collect()
+    plan = plan_of(out).split("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in plan
+    assert plan.count("Project [") == 1
+    assert "WholeStageCodegen" in plan
 
 
 def test_watermark_filter_reaches_the_scan(spark):
