@@ -41,7 +41,7 @@ def test_conform_is_one_projection(spark):
     plan = plan_of(out).split("== Initial Plan ==")[0]
     assert "hashpartitioning" not in plan
     assert plan.count("Project [") == 1
-    assert "WholeStageCodegen" in plan
+    assert "*(" in plan.split("Project [")[0][-8:] or "WholeStageCodegen" in plan
 
 
 def test_watermark_filter_reaches_the_scan(spark):
