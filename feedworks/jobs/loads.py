@@ -113,14 +113,16 @@ def upsert_db_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark, f"{lake.location}/checkpoints")
     table = lake.target(spark, "silver", "customer_versions")
     versions = db_customer_versions(d).select(*CUSTOMER_COLUMNS, "updated_at", "row_id", "committed_at")
-    bounds = d.db_extract.agg(F.min("committed_at").alias("lo"), F.max("committed_at").alias("hi")).first()
-    if bounds["lo"] is not None:
-        lo = F.lit(bounds["lo"])
-        span = (F.unix_micros(F.lit(bounds["hi"])) - F.unix_micros(lo)) + F.lit(1)
-        slot = F.floor((F.unix_micros(F.col("committed_at")) - F.unix_micros(lo)) * MERGE_BATCHES / span)
-        for b in range(MERGE_BATCHES):
-            batch = versions.where(slot == b).drop("committed_at")
-            loads.merge_latest(spark, batch, table, "customer_id", ("updated_at", "row_id"))
+    committed = F.col("committed_at")
+    lo, hi = d.db_extract.agg(F.min(F.unix_micros(committed)), F.max(F.unix_micros(committed))).first()
+    if lo is not None:
+        # Commit-time windows as literal bounds, so each batch's filter
+        # reaches the scan instead of every batch reading all rows.
+        edges = [lo + (hi - lo + 1) * b // MERGE_BATCHES for b in range(MERGE_BATCHES + 1)]
+        for start, end in zip(edges, edges[1:]):
+            window = (committed >= F.timestamp_micros(F.lit(start))) & (committed < F.timestamp_micros(F.lit(end)))
+            loads.merge_latest(spark, versions.where(window).drop("committed_at"), table, "customer_id",
+                               ("updated_at", "row_id"))
     return spark.table(table).select(*CUSTOMER_COLUMNS, "updated_at", "row_id")
 
 
