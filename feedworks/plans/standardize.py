@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,10 +147,17 @@ def standardize_source(
     run: Run,
     lake: Lakehouse,
     strict: bool = False,
+    persist: bool = False,
 ) -> list[EntityOutcome]:
     """Standardize every spec file of a source from one bronze frame under one
     run id.  A failing spec is recorded and the rest continue; nothing is
-    rolled back.  Outcomes are appended to the run audit."""
+    rolled back.  Outcomes are appended to the run audit.
+
+    Each entity reads only its mapped columns, so by default every entity
+    runs its own pruned scan of bronze; ``persist`` keeps bronze in memory
+    and on disk across the entities instead (worth it when bronze is
+    expensive to read, e.g. a database source) and releases it afterwards.
+    """
     rows = source_rows(control, source_name)
     plugin = {r["entity_name"]: r.get("transformation_module") for r in rows}
     files = spec_files_of(control, specs, source_name)
@@ -157,6 +165,31 @@ def standardize_source(
         raise ValueError(f"no entity spec files found for source {source_name!r}")
     outcomes: list[EntityOutcome] = []
     entries: list[audit.AuditEntry] = []
+    if persist:
+        bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _run_specs(spark, bronze, files, rows, plugin, source_name, run, lake, strict, outcomes, entries)
+    finally:
+        if persist:
+            bronze.unpersist()
+    audit.record(spark, lake, entries)
+    return outcomes
+
+
+def _run_specs(
+    spark: SparkSession,
+    bronze: DataFrame,
+    files: list[tuple[str, str | None]],
+    rows: list[dict],
+    plugin: dict,
+    source_name: str,
+    run: Run,
+    lake: Lakehouse,
+    strict: bool,
+    outcomes: list[EntityOutcome],
+    entries: list[audit.AuditEntry],
+) -> None:
+    """Run each spec file in turn, recording an outcome and an audit entry."""
     for path, body in files:
         started = now()
         try:
@@ -176,8 +209,6 @@ def standardize_source(
             run.run_id, source_name, "standardize", outcome.status, outcome.entity_name,
             path, outcome.error, outcome.record_count, started, now(),
         ))
-    audit.record(spark, lake, entries)
-    return outcomes
 
 
 def _short(exc: Exception) -> str:
