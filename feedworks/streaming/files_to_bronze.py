@@ -35,12 +35,13 @@ def relative_path(path: F.Column, root: str) -> F.Column:
 
 
 def write_micro_batch(batch: DataFrame, batch_id: int, table: str, columns: Sequence[str], root: str) -> None:
-    """Parse one micro-batch of whole files and write it to its own bronze
-    partition; a replayed batch overwrites that partition, so every line
-    lands exactly once."""
+    """Parse one micro-batch of whole files (each file's header travels with
+    its lines, so no join) and write it to its own bronze partition; a
+    replayed batch overwrites that partition, so every line lands exactly
+    once."""
     spark = batch.sparkSession
     files = batch.select(relative_path(F.col("file_path"), root).alias("file_path"), "value")
-    rows = csv_lines.to_rows(csv_lines.lines_of_files(files), columns).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    rows = csv_lines.file_rows(files, columns).withColumn(BATCH_COLUMN, F.lit(batch_id))
     if not spark.catalog.tableExists(table):
         rows.write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(table)
         return
