@@ -532,6 +532,19 @@ WHERE p.customer_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM ({STANDARDIZE_CUSTOMERS_VALUES_SQL}) c WHERE c.customer_id = p.customer_id)
 """
 
+FEED_FRESHNESS_SQL = f"""
+WITH r AS (
+  SELECT regexp_extract(feed_file, '^/inbox/([^/]+)/', 1) AS source_name,
+         TRY_CAST(NULLIF(regexp_extract(feed_file, '^/inbox/[^/]+/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1), '') AS DATE)
+           AS landed,
+         CASE WHEN starts_with(feed_file, '/inbox/quillmark_files/') THEN {_ZONED_TS.replace('transaction_date', 'r0.transaction_date')}
+              ELSE {_utc_tz(_parse_ts(_ts_parts('transaction_date')))} END AS sale_time
+  FROM vendor_feed r0)
+SELECT source_name, count(*) AS rows, max(landed) AS newest_landing, max(sale_time) AS newest_sale,
+       datediff('day', CAST(timezone('UTC', max(sale_time)) AS DATE), max(landed)) AS lag_days
+FROM r GROUP BY source_name
+"""
+
 REFERENCE_SQL = {
     "clean_text_values": CLEAN_TEXT_VALUES_SQL,
     "normalize_phones": NORMALIZE_PHONES_SQL,
@@ -573,6 +586,7 @@ REFERENCE_SQL = {
     "layered_environment_write": LAYERED_ENVIRONMENT_WRITE_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
 }
 
 # SQL stating the columns a job returns apart from its run-specific lineage

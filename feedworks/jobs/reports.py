@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions import clean_text, parse_timestamp
+from feedworks.functions import clean_text, parse_timestamp, wall_time_to_utc
 from feedworks.jobs import config as cfg
 from feedworks.jobs.common import Data
 from feedworks.operators import profiling, runlog, sketches
@@ -164,3 +164,42 @@ def orphan_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = standardize(bronze, policies_spec, d.zone(cfg.FILE_SOURCE, policies_spec.entity_name))
     return policies.join(customers.select("customer_id"), "customer_id", "left_anti").select(
         "policy_id", "customer_id", "product_id", "policy_start_date")
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file source: rows landed, the newest landing date (from the landed
+    file's folder), the newest sale time after standardization (local times
+    converted with the sales entity's zone) and the lag in days between the
+    two, to spot feeds that keep landing files but stopped carrying new
+    sales.  One scan of the feed and one aggregation per source, combined
+    map-side.
+    """
+    d = Data(spark, data_dir)
+    feed = d.vendor_feed
+    sources = [r["source_name"] for r in feed.select(source_of_feed_file().alias("source_name"))
+               .distinct().orderBy("source_name").collect()]
+    zones = {}
+    for s in sources:
+        try:
+            zones[s] = d.zone(s, "sales_transactions")
+        except LookupError:
+            zones[s] = "UTC"
+    raw = F.col("transaction_date")
+    ts = parse_timestamp(raw)
+    local = None
+    for s, zone in zones.items():
+        converted = wall_time_to_utc(ts, raw, zone)
+        local = F.when(source_of_feed_file() == s, converted) if local is None else \
+            local.when(source_of_feed_file() == s, converted)
+    sale_time = ts if local is None else local.otherwise(ts)
+    landed = F.to_date(F.regexp_extract("feed_file", r"^/inbox/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    stats = feed.select(source_of_feed_file().alias("source_name"), landed.alias("landed"),
+                        sale_time.alias("sale_time")).groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("landed").alias("newest_landing"),
+        F.max("sale_time").alias("newest_sale"),
+    )
+    return stats.select(
+        "source_name", "rows", "newest_landing", "newest_sale",
+        F.datediff("newest_landing", F.to_date("newest_sale")).alias("lag_days"),
+    )

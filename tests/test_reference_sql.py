@@ -61,6 +61,7 @@ JOBS.update({
     "layered_environment_write": control_jobs.layered_environment_write,
     "schema_drift_report": ingestion.schema_drift_report,
     "orphan_policy_report": reports.orphan_policy_report,
+    "feed_freshness": reports.feed_freshness,
 })
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if n in JOBS))
