@@ -208,3 +208,12 @@ def test_blank_table_names_are_rejected(spark):
 
     with pytest.raises(ValueError):
         append_counted(spark.range(1), "  ")
+
+
+def test_integer_watermark_compares_as_numbers(spark):
+    lake = Lakehouse.isolated(spark)
+    target = lake.target(spark, "bronze", "ids")
+    src = spark.range(1, 21).withColumnRenamed("id", "seq")
+    first = incremental.load_batch(spark, src, "ids", "seq", "9", target, Run.start(), lake)
+    assert (first.rows, first.mark) == (11, "20")
+    assert incremental.load_batch(spark, src, "ids", "seq", first.mark, target, Run.start(), lake).rows == 0
