@@ -217,3 +217,31 @@ def test_integer_watermark_compares_as_numbers(spark):
     first = incremental.load_batch(spark, src, "ids", "seq", "9", target, Run.start(), lake)
     assert (first.rows, first.mark) == (11, "20")
     assert incremental.load_batch(spark, src, "ids", "seq", first.mark, target, Run.start(), lake).rows == 0
+
+
+def test_catch_up_resumes_after_a_stop(spark):
+    d = Data(spark, data_dir(SF))
+    lake = Lakehouse.isolated(spark)
+    target = lake.target(spark, "bronze", "catch_up")
+    src = d.db_extract
+    original = incremental.save_mark
+    calls = {"n": 0}
+
+    def stop_after_three(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 4:
+            raise incremental.StopRequested("stopped after writing batch 4, before saving it")
+        return original(*args, **kwargs)
+
+    incremental.save_mark = stop_after_three
+    try:
+        with pytest.raises(incremental.StopRequested):
+            incremental.catch_up(spark, src, "db", "updated_at", "2024-06-30 23:59:59",
+                                 ingestion.CATCH_UP_WINDOW, target, Run.start(), lake)
+    finally:
+        incremental.save_mark = original
+    incremental.catch_up(spark, src, "db", "updated_at", "2024-06-30 23:59:59",
+                         ingestion.CATCH_UP_WINDOW, target, Run.start(), lake)
+    resumed = spark.table(target).select("row_id", "batch_no").collect()
+    fresh = ingestion.catch_up_incremental_batches(spark, data_dir(SF)).select("row_id", "batch_no").collect()
+    assert sorted(resumed) == sorted(fresh)
