@@ -36,6 +36,8 @@ LINEAGE_COLUMNS = ("source_name", "ingestion_timestamp", "run_id")
 _INT_TYPES = {"int": "int", "integer": "int", "bigint": "bigint", "long": "bigint",
               "smallint": "smallint", "short": "smallint", "tinyint": "tinyint", "byte": "tinyint"}
 _FLOAT_TYPES = {"double": "double", "float": "float", "real": "float"}
+_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "smallint": T.ShortType(), "tinyint": T.ByteType(),
+          "double": T.DoubleType(), "float": T.FloatType()}
 
 
 def declared_spark_type(type_name: str | None) -> str | None:
@@ -83,10 +85,10 @@ def cast_to_declared(c: Column, dtype: T.DataType, declared: str) -> tuple[Colum
         out, out_type = (c if is_text else c.cast("string")), T.StringType()
     elif target in _INT_TYPES.values():
         out = text_to_int(c, target) if is_text else c.try_cast(target)
-        out_type = T._parse_datatype_string(target)
+        out_type = _TYPES[target]
     elif target in _FLOAT_TYPES.values():
         out = (text_to_double(c).cast(target) if is_text else c.try_cast(target))
-        out_type = T._parse_datatype_string(target)
+        out_type = _TYPES[target]
     elif target == "date":
         out = text_to_date(c) if is_text else c.try_cast("date")
         out_type = T.DateType()
@@ -97,8 +99,10 @@ def cast_to_declared(c: Column, dtype: T.DataType, declared: str) -> tuple[Colum
         out = parse_flag(c) if is_text or not isinstance(dtype, T.BooleanType) else c
         out_type = T.BooleanType()
     else:
-        out_type = T._parse_datatype_string(target)
-        out = (strip_ws(c) if is_text else c).try_cast(out_type)
+        # Any other Spark type text (decimal(12,2), binary, ...): a plain
+        # cast that gives NULL when the value does not fit.
+        out = (strip_ws(c) if is_text else c).try_cast(target)
+        out_type = T.NullType()
     return out, out_type
 
 

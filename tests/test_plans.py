@@ -2,6 +2,9 @@
 keyed exchange with map-side reduction, no Python evaluation, no cross
 products."""
 
+import contextlib
+import io
+
 from feedworks.jobs import config as cfg
 from feedworks.jobs import reports
 from feedworks.jobs.common import Data
@@ -14,7 +17,11 @@ from tests.conftest import data_dir
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def sales(spark):

@@ -144,3 +144,12 @@ def test_dedup_is_independent_of_partitioning(spark):
     one = sorted(deduplicate(df.coalesce(1), ["k"]).collect())
     many = sorted(deduplicate(df.repartition(13), ["k"]).collect())
     assert one == many and len(one) == 7
+
+
+def test_other_declared_types_cast_without_error(spark):
+    spec = {"column_mappings": {"a": "amount", "b": "big"}, "data_types": {"amount": "decimal(6,2)", "big": "long"}}
+    df = frame(spark, [(" 12.5 ", "7"), ("x", "1.5"), ("12345678", None)], "a string, b string")
+    got = [(r["amount"], r["big"]) for r in conform(df, EntitySpec.parse(json.dumps(spec))).collect()]
+    from decimal import Decimal
+
+    assert got == [(Decimal("12.50"), 7), (None, None), (None, None)]
