@@ -29,12 +29,15 @@ class Data:
         self.folder = folder
         self._specs: dict[str, EntitySpec] = {}
         self._rows: dict[str, list[dict]] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        df = table(self.spark, self.folder, name)
-        return spread(df) if name in FEED_TABLES else df
+        if name not in self._tables:
+            df = table(self.spark, self.folder, name)
+            self._tables[name] = spread(df) if name in FEED_TABLES else df
+        return self._tables[name]
 
     def spec(self, path: str) -> EntitySpec:
         if path not in self._specs:

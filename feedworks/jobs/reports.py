@@ -192,7 +192,7 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
         local = F.when(source_of_feed_file() == s, converted) if local is None else \
             local.when(source_of_feed_file() == s, converted)
     sale_time = ts if local is None else local.otherwise(ts)
-    landed = F.to_date(F.regexp_extract("feed_file", r"^/inbox/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
+    landed = F.regexp_extract("feed_file", r"^/inbox/[^/]+/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
     stats = feed.select(source_of_feed_file().alias("source_name"), landed.alias("landed"),
                         sale_time.alias("sale_time")).groupBy("source_name").agg(
         F.count(F.lit(1)).alias("rows"),

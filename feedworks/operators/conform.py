@@ -65,8 +65,9 @@ def project_and_rename(df: DataFrame, mappings) -> DataFrame:
 
 
 def _default_literal(value: object, dtype: T.DataType) -> Column:
+    """A spec default as a literal of the column's type (NULL if it does not fit)."""
     text = value if isinstance(value, str) else json.dumps(value)
-    return F.lit(text).cast(dtype)
+    return F.lit(text).try_cast(dtype)
 
 
 class StrictModeError(ValueError):

@@ -9,6 +9,7 @@ from feedworks.operators import control
 
 
 def test_loader_ingestion_and_standardizer(spark, tmp_path):
+    # A landed file, control row and spec made up for this test.
     feed = tmp_path / "feed"
     feed.mkdir()
     (feed / "a.csv").write_text("cust_id,amt,when\n C-1 ,$5,2024-02-03 10:00:00\nc-1,$7,2024-02-04\n",

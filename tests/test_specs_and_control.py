@@ -3,6 +3,7 @@
 from feedworks.operators import control
 from feedworks.operators.specs import load_specs, scan_entity_specs, spec_column_map, validate_entity_specs
 
+# Spec files made up for these tests, malformed ones on purpose.
 SPECS = [
     ("/c/s/a.json", '{"entity_name": "a", "column_mappings": {"z": "p", "y": "q"}, "primary_keys": ["p"], '
                     '"default_values": {"q": "USD", "p": 1}, "data_types": {"p": "STRING"}, '
@@ -48,6 +49,7 @@ def test_folder_paths_take_only_json_files_directly_inside(spark):
     assert got == ["/c/s/B.JSON", "/c/s/a.json", "/c/s/bad.json", "/c/s/empty.json"]
 
 
+# Control rows made up for these tests: padded names, versions, inactive and blank rows.
 CONTROL = [
     ("s", "e", "csv", "/in/s/", None, "full", None, None, "/c/e.json", None, "daily", True, "v2", 0.9, None),
     ("s", " e ", "csv", "/in/s/", None, "full", None, None, "/c/e10.json", None, "daily", True, "v10", 0.9, None),

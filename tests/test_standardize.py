@@ -10,6 +10,7 @@ from feedworks.operators.dedup import deduplicate
 from feedworks.operators.specs import EntitySpec, SpecError
 from feedworks.plans.standardize import standardize
 
+# A customer spec made up for these tests, with type aliases and tags in other case.
 CUSTOMERS = json.dumps({
     "entity_name": "customers",
     "column_mappings": {"cust_id": "customer_id", "cust_name": "customer_name", "phone": "phone_number",
@@ -153,3 +154,9 @@ def test_other_declared_types_cast_without_error(spark):
     from decimal import Decimal
 
     assert got == [(Decimal("12.50"), 7), (None, None), (None, None)]
+
+
+def test_default_that_does_not_fit_its_column_is_null(spark):
+    spec = {"column_mappings": {"n": "n"}, "default_values": {"n": "not a number"}}
+    df = spark.createDataFrame([(None,), (3,)], "n int")
+    assert sorted(r["n"] is None for r in conform(df, EntitySpec.parse(json.dumps(spec))).collect()) == [False, True]
