@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,15 @@ def ingest_files(
     if not paths:
         raise ValueError(f"source {source_name!r} has no active row with a source_path")
     table = lake.resolve_name(spark, target or f"bronze.{source_name}")
-    rows = csv_lines.to_rows(lines_under(lines, paths), columns).withColumn(RUN_COLUMN, F.lit(run.run_id))
-    count = replace_table(rows, table) if replace else append_counted(rows, table)
+    landed = lines_under(lines, paths)
+    # The header rows are read once: persisted for the size check and the
+    # broadcast, released after the write.
+    heads = csv_lines.headers(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = csv_lines.to_rows(landed, columns, heads=heads).withColumn(RUN_COLUMN, F.lit(run.run_id))
+        count = replace_table(rows, table) if replace else append_counted(rows, table)
+    finally:
+        heads.unpersist()
     audit.record(spark, lake, [audit.AuditEntry(
         run.run_id, source_name, "ingest", "SUCCESS", None, None, None, count, started, now(),
     )])
