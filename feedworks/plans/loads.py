@@ -14,7 +14,7 @@ from feedworks.operators.names import col
 from feedworks.operators.quality import Rule, gate, split_valid
 from feedworks.plans.run import Run
 from feedworks.sinks.lakehouse import Lakehouse
-from feedworks.sinks.writes import append_counted, replace_partitions
+from feedworks.sinks.writes import append_counted, overwrite_partitions, replace_partitions
 
 GATE_TABLE = "quality_gates"
 GATE_SCHEMA = ("run_id string, source_name string, entity_name string, total bigint, passed bigint, "
@@ -128,13 +128,4 @@ def merge_latest(
         .repartition(buckets, BUCKET_COLUMN)
         .checkpoint(eager=True)
     )
-    cols = spark.table(table).columns
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.select(*[col(c) for c in cols]).write.insertInto(table, overwrite=True)
-    finally:
-        if prior is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    overwrite_partitions(merged, table)

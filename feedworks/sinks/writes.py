@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -69,19 +70,36 @@ def replace_partitions(
     if not _exists(spark, table):
         return append_counted(df, table, partition_by, fmt)
     counted, obs = _observed(df, "replace")
-    cols = spark.table(table).columns
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)
-    finally:
-        if prior is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    overwrite_partitions(counted, table)
     return int(obs.get.get("rows", 0))
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_overwrite_lock = threading.Lock()
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Insert into an existing partitioned table, replacing only the
+    partitions ``df`` holds rows for (columns matched by name).
+
+    Inserts into catalog tables take the overwrite mode from the session, not
+    from writer options, so the mode is switched to dynamic for this write
+    alone, under a lock, and restored afterwards.
+    """
+    spark = df.sparkSession
+    cols = spark.table(table).columns
+    with _overwrite_lock:
+        prior = spark.conf.get(_OVERWRITE_MODE, None)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            df.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)
+        finally:
+            if prior is None:
+                spark.conf.unset(_OVERWRITE_MODE)
+            else:
+                spark.conf.set(_OVERWRITE_MODE, prior)
+
+
 def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     """Replace a table's rows (a full reload of a table one source owns),
     creating it if absent; returns the rows written."""

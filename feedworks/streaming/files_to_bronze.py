@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.operators.names import col
+from feedworks.sinks.writes import overwrite_partitions
 from feedworks.sources import csv_lines
 
 BATCH_COLUMN = "stream_batch"
@@ -45,16 +45,7 @@ def write_micro_batch(batch: DataFrame, batch_id: int, table: str, columns: Sequ
     if not spark.catalog.tableExists(table):
         rows.write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(table)
         return
-    cols = spark.table(table).columns
-    prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.select(*[col(c) for c in cols]).write.insertInto(table, overwrite=True)
-    finally:
-        if prior is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
+    overwrite_partitions(rows, table)
 
 
 def start(

@@ -245,3 +245,15 @@ def test_catch_up_resumes_after_a_stop(spark):
     resumed = spark.table(target).select("row_id", "batch_no").collect()
     fresh = ingestion.catch_up_incremental_batches(spark, data_dir(SF)).select("row_id", "batch_no").collect()
     assert sorted(resumed) == sorted(fresh)
+
+
+def test_partition_overwrite_leaves_other_partitions_and_the_session_mode(spark):
+    from feedworks.sinks.writes import overwrite_partitions
+
+    lake = Lakehouse.isolated(spark)
+    table = lake.target(spark, "silver", "parts")
+    spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string").write.partitionBy("p").saveAsTable(table)
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    overwrite_partitions(spark.createDataFrame([(9, "a")], "v int, p string"), table)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == [(2, "b"), (9, "a")]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
