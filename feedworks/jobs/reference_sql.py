@@ -545,6 +545,34 @@ SELECT source_name, count(*) AS rows, max(landed) AS newest_landing, max(sale_ti
 FROM r GROUP BY source_name
 """
 
+APPLY_SEMANTIC_TAGS_SQL = f"""
+SELECT feed_file, line_no, cust_name, {_phone('phone')} AS phone, {_postal('postal')} AS postal,
+       {_flag('is_active')} AS is_active, {_currency('sales_amt')} AS sales_amt,
+       {_utc_tz(_parse_ts(_ts_parts('transaction_date')))} AS transaction_date
+FROM vendor_feed
+"""
+
+PROJECT_AND_RENAME_SQL = """
+SELECT cust_id AS customer_id, cust_name AS customer_name, phone AS phone_number, postal AS postal_code
+FROM vendor_feed WHERE starts_with(feed_file, '/inbox/quillmark_files/')
+"""
+
+_REQUIRED = ["entity_name", "column_mappings", "data_types", "default_values", "primary_keys", "semantic_types"]
+_REQ_LIST = "[" + ", ".join(f"'{r}'" for r in _REQUIRED) + "]"
+
+VALIDATE_ENTITY_SPECS_SQL = f"""
+WITH s AS (SELECT spec_path,
+                  CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_keys(body) END AS keys
+           FROM entity_specs WHERE lower(spec_path) LIKE '%.json')
+SELECT spec_path,
+       CASE WHEN keys IS NOT NULL THEN list_filter({_REQ_LIST}, lambda r: NOT list_contains(keys, r)) END AS missing,
+       CASE WHEN keys IS NULL THEN 'MALFORMED'
+            WHEN len(list_filter({_REQ_LIST}, lambda r: NOT list_contains(keys, r))) = 0 THEN 'COMPLETE'
+            ELSE 'INCOMPLETE' END AS status,
+       COALESCE(list_contains(keys, 'column_mappings') AND list_contains(keys, 'entity_name'), false) AS usable
+FROM s
+"""
+
 REFERENCE_SQL = {
     "clean_text_values": CLEAN_TEXT_VALUES_SQL,
     "normalize_phones": NORMALIZE_PHONES_SQL,
@@ -587,6 +615,9 @@ REFERENCE_SQL = {
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
     "feed_freshness": FEED_FRESHNESS_SQL,
+    "apply_semantic_tags": APPLY_SEMANTIC_TAGS_SQL,
+    "project_and_rename": PROJECT_AND_RENAME_SQL,
+    "validate_entity_specs": VALIDATE_ENTITY_SPECS_SQL,
 }
 
 # SQL stating the columns a job returns apart from its run-specific lineage
