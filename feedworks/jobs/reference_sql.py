@@ -573,6 +573,48 @@ SELECT spec_path,
 FROM s
 """
 
+_SPEC_OBJECTS = """
+SELECT spec_path, body, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN true ELSE false END AS parsed
+FROM entity_specs WHERE lower(spec_path) LIKE '%.json'
+"""
+
+
+def _member(obj: str, key: str) -> str:
+    return f"""json_extract({obj}, '$."' || replace({key}, '"', '\\"') || '"')"""
+
+
+SCAN_ENTITY_SPECS_SQL = f"""
+WITH s AS ({_SPEC_OBJECTS}),
+m AS (SELECT *, CASE WHEN parsed THEN json_extract(body, '$.column_mappings') END AS cm FROM s)
+SELECT spec_path, parsed,
+       CASE WHEN parsed THEN json_extract_string(body, '$.entity_name') END AS entity_name,
+       CASE WHEN json_type(cm) = 'OBJECT' THEN json_keys(cm) END AS mapping_sources,
+       CASE WHEN json_type(cm) = 'OBJECT'
+            THEN list_transform(json_keys(cm), lambda k: json_extract_string({_member('cm', 'k')}, '$')) END
+         AS mapping_targets,
+       CASE WHEN parsed AND json_type(json_extract(body, '$.primary_keys')) = 'ARRAY'
+            THEN CAST(json_extract_string(body, '$.primary_keys[*]') AS VARCHAR[]) END AS primary_keys
+FROM m
+"""
+
+SPEC_COLUMN_MAP_SQL = f"""
+WITH s AS ({_SPEC_OBJECTS}),
+m AS (SELECT spec_path, body, json_extract(body, '$.column_mappings') AS cm FROM s WHERE parsed),
+e AS (SELECT spec_path, body, cm, unnest(json_keys(cm)) AS source_column,
+             unnest(range(1, len(json_keys(cm)) + 1)) AS position
+      FROM m WHERE json_type(cm) = 'OBJECT'),
+t AS (SELECT *, json_extract_string({_member('cm', 'source_column')}, '$') AS target_column FROM e)
+SELECT spec_path, json_extract_string(body, '$.entity_name') AS entity_name, CAST(position AS INTEGER) AS position,
+       source_column, target_column,
+       lower(json_extract_string({_member("json_extract(body, '$.data_types')", 'target_column')}, '$')) AS data_type,
+       lower(json_extract_string({_member("json_extract(body, '$.semantic_types')", 'target_column')}, '$'))
+         AS semantic_tag,
+       CAST({_member("json_extract(body, '$.default_values')", 'target_column')} AS VARCHAR) AS default_value,
+       COALESCE(list_contains(CAST(json_extract_string(body, '$.primary_keys[*]') AS VARCHAR[]), target_column), false)
+         AS is_key
+FROM t
+"""
+
 REFERENCE_SQL = {
     "clean_text_values": CLEAN_TEXT_VALUES_SQL,
     "normalize_phones": NORMALIZE_PHONES_SQL,
@@ -618,6 +660,8 @@ REFERENCE_SQL = {
     "apply_semantic_tags": APPLY_SEMANTIC_TAGS_SQL,
     "project_and_rename": PROJECT_AND_RENAME_SQL,
     "validate_entity_specs": VALIDATE_ENTITY_SPECS_SQL,
+    "scan_entity_specs": SCAN_ENTITY_SPECS_SQL,
+    "spec_column_map": SPEC_COLUMN_MAP_SQL,
 }
 
 # SQL stating the columns a job returns apart from its run-specific lineage
