@@ -18,6 +18,15 @@ def _exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def _matching_columns(df: DataFrame, table_columns: list[str], table: str) -> list[str]:
+    """The table's columns, after checking the frame brings no column the
+    table lacks (which an insert by position would silently drop)."""
+    extra = [c for c in df.columns if c not in table_columns]
+    if extra:
+        raise ValueError(f"columns {extra} are not in table {table}")
+    return table_columns
+
+
 def _checked(table: str | None) -> str:
     name = (table or "").strip()
     if not name:
@@ -38,7 +47,7 @@ def append_counted(
     spark = df.sparkSession
     counted, obs = _observed(df, "append")
     if _exists(spark, table):
-        cols = spark.table(table).columns
+        cols = _matching_columns(df, spark.table(table).columns, table)
         counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table)
     else:
         w = counted.write.mode("append").format(fmt)
@@ -87,7 +96,7 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     alone, under a lock, and restored afterwards.
     """
     spark = df.sparkSession
-    cols = spark.table(table).columns
+    cols = _matching_columns(df, spark.table(table).columns, table)
     with _overwrite_lock:
         prior = spark.conf.get(_OVERWRITE_MODE, None)
         spark.conf.set(_OVERWRITE_MODE, "dynamic")
@@ -108,6 +117,6 @@ def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
     if not _exists(spark, table):
         return append_counted(df, table, (), fmt)
     counted, obs = _observed(df, "reload")
-    cols = spark.table(table).columns
+    cols = _matching_columns(df, spark.table(table).columns, table)
     counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)
     return int(obs.get.get("rows", 0))

@@ -257,3 +257,14 @@ def test_partition_overwrite_leaves_other_partitions_and_the_session_mode(spark)
     overwrite_partitions(spark.createDataFrame([(9, "a")], "v int, p string"), table)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(2, "b"), (9, "a")]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_append_refuses_columns_the_table_lacks(spark):
+    from feedworks.sinks.writes import append_counted
+
+    lake = Lakehouse.isolated(spark)
+    table = lake.target(spark, "bronze", "narrow")
+    assert append_counted(spark.createDataFrame([(1,)], "a int"), table) == 1
+    with pytest.raises(ValueError, match="not in table"):
+        append_counted(spark.createDataFrame([(1, 2)], "a int, b int"), table)
+    assert append_counted(spark.createDataFrame([(2,)], "a int"), table) == 1
