@@ -13,6 +13,7 @@ in the same pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -148,6 +149,7 @@ def standardize_source(
     lake: Lakehouse,
     strict: bool = False,
     persist: bool = False,
+    parallelism: int = 4,
 ) -> list[EntityOutcome]:
     """Standardize every spec file of a source from one bronze frame under one
     run id.  A failing spec is recorded and the rest continue; nothing is
@@ -157,6 +159,10 @@ def standardize_source(
     runs its own pruned scan of bronze; ``persist`` keeps bronze in memory
     and on disk across the entities instead (worth it when bronze is
     expensive to read, e.g. a database source) and releases it afterwards.
+
+    Entities are independent jobs writing their own tables, so up to
+    ``parallelism`` of them are submitted at once and share the cluster;
+    spec files naming the same entity run one after another.
     """
     rows = source_rows(control, source_name)
     plugin = {r["entity_name"]: r.get("transformation_module") for r in rows}
@@ -168,7 +174,8 @@ def standardize_source(
     if persist:
         bronze = bronze.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _run_specs(spark, bronze, files, rows, plugin, source_name, run, lake, strict, outcomes, entries)
+        _run_specs(spark, bronze, files, rows, plugin, source_name, run, lake, strict, outcomes, entries,
+                   parallelism)
     finally:
         if persist:
             bronze.unpersist()
@@ -188,26 +195,49 @@ def _run_specs(
     strict: bool,
     outcomes: list[EntityOutcome],
     entries: list[audit.AuditEntry],
+    parallelism: int = 1,
 ) -> None:
-    """Run each spec file in turn, recording an outcome and an audit entry."""
+    """Run every spec file, recording an outcome and an audit entry each, in
+    file order.  Files that do not parse fail at once; the rest are grouped
+    by entity and the groups run concurrently."""
+    results: dict[str, tuple[EntityOutcome, object, object]] = {}
+    groups: dict[str, list[tuple[str, EntitySpec]]] = {}
     for path, body in files:
         started = now()
         try:
             spec = EntitySpec.parse(body, path)
             if not spec.entity_name:
                 raise SpecError(f"spec {path} has no entity_name")
-            zone = entity_zone(rows, spec.entity_name, path)
-            _, count = run_entity(
-                spark, bronze, spec, source_name, run, lake, zone, strict,
-                plugin.get(spec.entity_name),
-            )
-            outcome = EntityOutcome(path, spec.entity_name, count, "SUCCESS")
-        except Exception as exc:  # each spec is isolated from the others
-            outcome = EntityOutcome(path, None, None, "FAILED", _short(exc))
+            groups.setdefault(spec.entity_name, []).append((path, spec))
+        except Exception as exc:  # a broken spec is recorded and skipped
+            results[path] = (EntityOutcome(path, None, None, "FAILED", _short(exc)), started, now())
+    lake.ensure(spark, "silver")
+
+    def run_group(specs: list[tuple[str, EntitySpec]]) -> None:
+        for path, spec in specs:
+            started = now()
+            try:
+                zone = entity_zone(rows, spec.entity_name, path)
+                _, count = run_entity(spark, bronze, spec, source_name, run, lake, zone, strict,
+                                      plugin.get(spec.entity_name))
+                outcome = EntityOutcome(path, spec.entity_name, count, "SUCCESS")
+            except Exception as exc:  # each spec is isolated from the others
+                outcome = EntityOutcome(path, None, None, "FAILED", _short(exc))
+            results[path] = (outcome, started, now())
+
+    workers = max(1, min(parallelism, len(groups)))
+    if workers == 1:
+        for specs in groups.values():
+            run_group(specs)
+    else:
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(run_group, groups.values()))
+    for path, _ in files:
+        outcome, started, finished = results[path]
         outcomes.append(outcome)
         entries.append(audit.AuditEntry(
             run.run_id, source_name, "standardize", outcome.status, outcome.entity_name,
-            path, outcome.error, outcome.record_count, started, now(),
+            path, outcome.error, outcome.record_count, started, finished,
         ))
 
 
