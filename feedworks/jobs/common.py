@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.operators.control import source_rows
-from feedworks.operators.specs import EntitySpec, load_specs
+from feedworks.operators.specs import EntitySpec
 from feedworks.plans.standardize import entity_zone
 from feedworks.session import use_utc
 from feedworks.sources.tables import spread, table
@@ -28,6 +28,7 @@ class Data:
         self.spark = spark
         self.folder = folder
         self._specs: dict[str, EntitySpec] = {}
+        self._bodies: dict[str, str | None] = {}
         self._rows: dict[str, list[dict]] = {}
         self._tables: dict[str, DataFrame] = {}
 
@@ -40,11 +41,15 @@ class Data:
         return self._tables[name]
 
     def spec(self, path: str) -> EntitySpec:
+        """A spec file by path; the spec files (a small configuration table)
+        are fetched together on first use."""
+        if not self._bodies:
+            self._bodies.update(
+                (r["spec_path"], r["body"]) for r in self.entity_specs.select("spec_path", "body").collect())
         if path not in self._specs:
-            found = load_specs(self.entity_specs, [path])
-            if not found:
+            if path not in self._bodies:
                 raise FileNotFoundError(f"no spec file {path}")
-            self._specs[path] = EntitySpec.parse(found[0][1], path)
+            self._specs[path] = EntitySpec.parse(self._bodies[path], path)
         return self._specs[path]
 
     def rows(self, source_name: str) -> list[dict]:
