@@ -91,3 +91,21 @@ def test_job_values_match_reference_sql(spark, name, scale):
     got = rows_of_spark(out, columns)
     want = rows_of_sql(duck(folder), VALUES_SQL[name], columns)
     assert got == want, diff(got, want)
+
+
+def test_reference_sql_does_not_depend_on_the_session_zone():
+    import datetime as dt
+
+    folder = data_dir("sf0.001")
+
+    def rows(con, sql):
+        def norm(v):
+            if isinstance(v, dt.datetime) and v.tzinfo:
+                return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            return tuple(norm(x) for x in v) if isinstance(v, list) else v
+        return sorted((tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()), key=str)
+
+    utc, pacific = duck(folder), duck(folder)
+    pacific.sql("SET TimeZone = 'America/Los_Angeles'")
+    for name, sql in REFERENCE_SQL.items():
+        assert rows(utc, sql) == rows(pacific, sql), name
