@@ -25,16 +25,18 @@ BITS = 18
 #: Rows that the weights are learned from at most, and the tasks that learn side by side.
 SAMPLE, TASKS = 12_000, 4
 #: Learning rate and regularisation of the updates, and passes over the rows.
-ALPHA, BETA, L1, L2, PASSES = 0.1, 1.0, 0.3, 1.0, 2
+ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 0.3, 0.1, 2
 
 
 def grams(text: str) -> np.ndarray:
     """Places of the words and word pairs of a text in the weights, repeats included.
-    All pairs of equal words share one place."""
+    A word that equals the one before it, or the one before that, has a place
+    that all such words share."""
     words = TOKENS.findall(text.encode())
     one = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     pair = np.where(one[:-1] == one[1:], np.uint64(1), one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:])
-    both = np.concatenate([one, pair]) * np.uint64(0xBF58476D1CE4E5B9)
+    again = np.full(np.count_nonzero(one[2:] == one[:-2]), 2, np.uint64)
+    both = np.concatenate([one, pair, again]) * np.uint64(0xBF58476D1CE4E5B9)
     return (both >> np.uint64(64 - BITS)).astype(np.int64)
 
 
