@@ -8,7 +8,7 @@ from itertools import chain, repeat
 import numpy as np
 
 #: Distinct words a worker keeps; the store starts afresh beyond them.
-MOST_WORDS = 800_000
+MOST_WORDS = 250_000
 
 
 class WordStore:
