@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ MAGIC = b"IDFILE01"
 #: A file is closed once it holds this many ids or documents.
 FILE_IDS, FILE_DOCS = 4_000_000, 100_000
 
+#: Characters to set words apart by (the first that is one id), and words between two calls of the tokenizer.
+SEPARATORS, RUN = "★♥™©|", 50
+
 
 @lru_cache(2)
 def _tokenizer(definition: str) -> tuple[WordStore, int]:
@@ -34,12 +38,29 @@ def _tokenizer(definition: str) -> tuple[WordStore, int]:
 
     library = Tokenizer.from_str(definition)
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
-        counts = np.array([len(ids) for ids in found], np.int64)
-        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
+    mark = next(c for c in SEPARATORS if len(library.encode(c, add_special_tokens=False).ids) == 1)
+    mark_id = library.encode(mark, add_special_tokens=False).ids[0]
 
-    return WordStore(encode), library.get_vocab_size()
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Calls cost more than words: plain words go in runs with the mark after
+        # each, those that hold the mark or a special token alone.
+        alone = [i for i, w in enumerate(words) if mark in w or "<|" in w]
+        runs = list(words)
+        for i in alone:
+            runs[i] = ""
+        texts = [f" {mark} ".join([*runs[i:i + RUN], ""]) for i in range(0, len(runs), RUN)]
+        flat = np.fromiter(chain.from_iterable(e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)), np.int32)
+        ends = np.flatnonzero(flat == mark_id)
+        counts = np.diff(ends, prepend=-1) - 1
+        ids = np.delete(flat, ends)
+        if alone:
+            own = [np.array(library.encode(words[i], add_special_tokens=False).ids, np.int32) for i in alone]
+            at = (np.cumsum(counts) - counts)[alone]
+            ids = np.insert(ids, np.repeat(at, [len(x) for x in own]), np.concatenate(own))
+            counts[alone] = [len(x) for x in own]
+        return ids, counts
+
+    return WordStore(encode, 500_000), library.get_vocab_size()
 
 
 def file_bytes(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> list[bytes]:
