@@ -7,10 +7,13 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
+from feedworks.sinks.lakehouse import Lakehouse
+
 from feedworks.jobs import control_jobs, ingestion, loads, reports, standardization, values
 
 JOB_MODULES = (standardization, ingestion, loads, reports, values, control_jobs)
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'feedworks list'")
     spark = SparkSession.builder.appName(f"feedworks-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    job = jobs[args.job]
+    tables = {"lake": Lakehouse()} if "lake" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data_dir, **tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

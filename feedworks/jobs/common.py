@@ -8,12 +8,7 @@ from feedworks.operators.control import source_rows
 from feedworks.operators.specs import EntitySpec
 from feedworks.plans.standardize import entity_zone
 from feedworks.session import use_utc
-from feedworks.sources.tables import spread, table
-
-
-# Tables that grow with the feeds; configuration and audit tables stay small
-# and are read as they are.
-FEED_TABLES = frozenset({"vendor_feed", "db_extract"})
+from feedworks.sources.tables import table
 
 
 class Data:
@@ -36,8 +31,7 @@ class Data:
         if name.startswith("_"):
             raise AttributeError(name)
         if name not in self._tables:
-            df = table(self.spark, self.folder, name)
-            self._tables[name] = spread(df) if name in FEED_TABLES else df
+            self._tables[name] = table(self.spark, self.folder, name)
         return self._tables[name]
 
     def spec(self, path: str) -> EntitySpec:

@@ -31,12 +31,12 @@ def _sales(d: Data) -> DataFrame:
     return conform(bronze, spec, d.zone(cfg.FILE_SOURCE, spec.entity_name))
 
 
-def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_rows(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Standardized sales checked against the row rules; rejected rows are
     routed with their failed rules to the quarantine table."""
     d = Data(spark, data_dir)
     checked = with_rule_results(_sales(d), SALES_RULES)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     loads.quarantine_rejected(checked, lake.target(spark, "quarantine", SALES_ENTITY))
     return checked.select("product_id", "transaction_date", "sales_amount", "failed_rules", "valid")
 
@@ -48,11 +48,11 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate(_sales(d), GATE_RULES, threshold, SALES_ENTITY)
 
 
-def gated_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_sales_load(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Sales written to silver only when they pass the quality gate; failing
     rows quarantined.  Returns what reached silver."""
     d = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     run = Run.start()
     spec = d.spec(cfg.SALES_SPEC)
     threshold = d.control_row(cfg.FILE_SOURCE, SALES_ENTITY)["data_quality_threshold"]
@@ -68,10 +68,10 @@ def gated_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).where(F.col("run_id") == run.run_id).select(*columns)
 
 
-def write_silver_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_silver_by_period(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Standardized sales written partitioned by record year and month."""
     d = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
     spec = d.spec(cfg.SALES_SPEC)
     out = standardize_entity(bronze, spec, cfg.FILE_SOURCE, Run.start(), d.zone(cfg.FILE_SOURCE, spec.entity_name))
@@ -80,11 +80,11 @@ def write_silver_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*out.columns, "record_year", "record_month")
 
 
-def reload_source_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_source_replace(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """A shared customer table loaded from two sources, then the file source
     reloaded twice in replace mode: only its own rows are replaced."""
     d = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     files = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
     file_spec, db_spec = d.spec(cfg.CUSTOMERS_SPEC), d.spec(cfg.DB_CUSTOMERS_SPEC)
     file_zone = d.zone(cfg.FILE_SOURCE, file_spec.entity_name)
@@ -105,11 +105,11 @@ def db_customer_versions(d: Data) -> DataFrame:
     return rows.select(*values, "updated_at", "row_id", "committed_at")
 
 
-def upsert_db_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_db_customers(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Database customer versions merged by key in commit-time batches, so
     each customer holds its latest version."""
     d = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     ensure_checkpoint_dir(spark, f"{lake.location}/checkpoints")
     table = lake.target(spark, "silver", "customer_versions")
     versions = db_customer_versions(d).select(*CUSTOMER_COLUMNS, "updated_at", "row_id", "committed_at")
@@ -126,11 +126,11 @@ def upsert_db_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table).select(*CUSTOMER_COLUMNS, "updated_at", "row_id")
 
 
-def apply_registered_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_registered_transform(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Entities of the zoned source whose control row names a transformation
     get it applied before their write; returns the rows written."""
     d = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     out = None
     from feedworks.operators.control import source_rows
     from feedworks.operators.specs import EntitySpec, load_specs

@@ -45,48 +45,48 @@ def entity_job(
     return out
 
 
-def _file_entity(spark: SparkSession, data_dir: str, source: str, spec_path: str) -> DataFrame:
+def _file_entity(spark: SparkSession, data_dir: str, source: str, spec_path: str, lake: Lakehouse | None = None) -> DataFrame:
     data = Data(spark, data_dir)
     bronze = feed_of_source(data.vendor_feed, source)
     spec = data.spec(spec_path)
-    return entity_job(spark, data, bronze, source, spec, data.zone(source, spec.entity_name))
+    return entity_job(spark, data, bronze, source, spec, data.zone(source, spec.entity_name), lake=lake)
 
 
-def standardize_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_customers(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Customers of the file source: cleaned names and ids, digits-only phones,
     compact postal codes, flags, lineage; one row per customer id."""
-    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.CUSTOMERS_SPEC)
+    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.CUSTOMERS_SPEC, lake=lake)
 
 
-def standardize_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_policies(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Policies of the file source: cleaned identifiers and UTC start dates."""
-    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.POLICIES_SPEC)
+    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.POLICIES_SPEC, lake=lake)
 
 
-def standardize_sales_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_sales_transactions(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Sales of the file source: parsed money and times, defaulted currency and
     quantity; one row per (product, transaction time)."""
-    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.SALES_SPEC)
+    return _file_entity(spark, data_dir, cfg.FILE_SOURCE, cfg.SALES_SPEC, lake=lake)
 
 
-def standardize_zoned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_zoned_sales(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Sales of a source that sends local wall times: converted from the
     source's zone to UTC before deduplication."""
-    return _file_entity(spark, data_dir, cfg.ZONED_FILE_SOURCE, cfg.ZONED_SALES_SPEC)
+    return _file_entity(spark, data_dir, cfg.ZONED_FILE_SOURCE, cfg.ZONED_SALES_SPEC, lake=lake)
 
 
-def standardize_db_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_db_customers(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Customers of the database source, from its typed rows."""
     data = Data(spark, data_dir)
     spec = data.spec(cfg.DB_CUSTOMERS_SPEC)
-    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name))
+    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name), lake=lake)
 
 
-def standardize_db_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_db_sales(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Sales of the database source: typed money and times pass through."""
     data = Data(spark, data_dir)
     spec = data.spec(cfg.DB_SALES_SPEC)
-    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name))
+    return entity_job(spark, data, data.db_extract, cfg.DB_SOURCE, spec, data.zone(cfg.DB_SOURCE, spec.entity_name), lake=lake)
 
 
 def standardize_with_mapping_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +96,11 @@ def standardize_with_mapping_spec(spark: SparkSession, data_dir: str) -> DataFra
     return standardize(data.vendor_feed, data.spec(cfg.MAPPING_SPEC), "UTC")
 
 
-def standardize_source_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_source_run(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every spec file of the file source under one run id; failing specs are
     reported and do not stop the others."""
     data = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     bronze = feed_of_source(data.vendor_feed, cfg.FILE_SOURCE)
     outcomes = standardize_source(
         spark, bronze, data.control_entries, data.entity_specs, cfg.FILE_SOURCE, Run.start(), lake
@@ -108,12 +108,12 @@ def standardize_source_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_frame(spark, outcomes)
 
 
-def strict_mode_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_mode_standardize(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each file-source entity standardized in strict mode: an entity with a
     value that does not fit its declared type fails as a whole instead of
     nulling it.  Reports per spec whether it was written and, if not, why."""
     data = Data(spark, data_dir)
-    lake = Lakehouse.isolated(spark)
+    lake = lake or Lakehouse.isolated(spark)
     bronze = feed_of_source(data.vendor_feed, cfg.FILE_SOURCE)
     outcomes = standardize_source(
         spark, bronze, data.control_entries, data.entity_specs, cfg.FILE_SOURCE,

@@ -19,24 +19,6 @@ CONTROL_SCHEMA = (
     "config_version string, data_quality_threshold double, source_timezone string"
 )
 CONTROL_COLUMNS = tuple(part.strip().split(" ")[0] for part in CONTROL_SCHEMA.split(","))
-# Column comments of the control table.
-CONTROL_COMMENTS = {
-    "source_name": "Name of the data source; several entities may share it.",
-    "entity_name": "Entity (business table) cut from the source.",
-    "source_type": "Kind of source system: csv, parquet or db.",
-    "source_path": "Folder, file or connection the source is read from.",
-    "target_table": "Bronze table the source is loaded into.",
-    "load_type": "Load strategy: full or incremental.",
-    "watermark_column": "Column whose high-water mark drives incremental loads.",
-    "last_processed_value": "Last processed watermark value, stored as text.",
-    "mapping_config_path": "Entity spec file, or a folder of spec files ending in '/'.",
-    "transformation_module": "Registered transformation applied before the write.",
-    "schedule_type": "Schedule the source runs on, for an outside scheduler.",
-    "active_flag": "Whether this configuration row is active.",
-    "config_version": "Version tag of the configuration row (v1, v2, v10...).",
-    "data_quality_threshold": "Share of rows that must pass validation for a write.",
-    "source_timezone": "Zone of the source's zone-less local times.",
-}
 SUPPORTED_READERS = {"csv": "csv", "parquet": "parquet", "db": "jdbc"}
 
 
@@ -50,15 +32,7 @@ def create_control_table(spark: SparkSession, table: str) -> None:
     db = table.rsplit(".", 1)[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    cols = []
-    for part in CONTROL_SCHEMA.split(","):
-        name, typ = part.strip().split(" ")
-        comment = CONTROL_COMMENTS[name].replace("'", "\\'")
-        cols.append(f"{name} {typ.upper()} COMMENT '{comment}'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(cols)}) USING parquet "
-        "COMMENT 'Execution metadata of the ingestion and standardization runs'"
-    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({CONTROL_SCHEMA}) USING parquet")
 
 
 def register_control_rows(rows: DataFrame, table: str) -> DataFrame:

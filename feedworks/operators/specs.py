@@ -101,8 +101,10 @@ def is_json_path(path_col=None):
 
 
 def _object_keys(body):
-    # NULL unless the body is a well-formed JSON object.
-    return F.json_object_keys(body)
+    # NULL unless the body is one JSON object. The parser stops at the end of
+    # the object, so a body must also be the only element of an array.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone & F.rtrim(F.regexp_replace(body, r"\s+$", "")).endswith("}"), F.json_object_keys(body))
 
 
 _SPEC_SCHEMA = (

@@ -66,13 +66,14 @@ def entity_table(spark: SparkSession, lake: Lakehouse, entity_name: str) -> str:
 
 
 def write_entity(
-    df: DataFrame, spark: SparkSession, lake: Lakehouse, entity_name: str, replace: bool = False
+    df: DataFrame, spark: SparkSession, lake: Lakehouse, entity_name: str, replaced: str | None = None
 ) -> int:
     """Write entity rows to ``silver.<entity>``, partitioned by source so
-    sources can share the table and one source can be reloaded alone."""
+    sources can share the table.  ``replaced`` names a source whose rows the
+    new ones replace, also when there are none; otherwise they are appended."""
     table = entity_table(spark, lake, entity_name)
-    if replace:
-        return replace_partitions(df, table, ["source_name"])
+    if replaced is not None:
+        return replace_partitions(df, table, ["source_name"], reloaded=replaced)
     return append_counted(df, table, ["source_name"])
 
 
@@ -109,7 +110,7 @@ def run_entity(
     if not spec.entity_name:
         raise SpecError(f"spec {spec.path} has no entity_name")
     out = standardize_entity(bronze, spec, source_name, run, zone, strict, transform)
-    count = write_entity(out, spark, lake, spec.entity_name, replace)
+    count = write_entity(out, spark, lake, spec.entity_name, source_name if replace else None)
     return read_written(spark, lake, spec.entity_name, out.columns, source_name, run.run_id), count
 
 

@@ -19,18 +19,6 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC_ZONE)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder the cluster names for lineage cuts and stream checkpoints.
-
-    Taken from ``spark.checkpoint.dir``; raises when the cluster names none,
-    since a machine-local folder would not survive the loss of an executor.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return root.rstrip("/")
-
-
 def new_run_id() -> str:
     """Identifier stamped on every row and audit entry of one run."""
     return str(uuid.uuid4())

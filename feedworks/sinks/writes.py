@@ -57,18 +57,12 @@ def append_counted(
     return int(obs.get.get("rows", 0))
 
 
-def write_partitioned(
-    df: DataFrame, table: str, partition_by: Sequence[str], fmt: str = "parquet"
-) -> int:
-    """Append partitioned by the given columns (NULLs go to the default
-    partition) and return the written row count."""
-    return append_counted(df, table, partition_by, fmt)
-
-
 def replace_partitions(
-    df: DataFrame, table: str, partition_by: Sequence[str], fmt: str = "parquet"
+    df: DataFrame, table: str, partition_by: Sequence[str], fmt: str = "parquet",
+    reloaded: str | None = None,
 ) -> int:
-    """Overwrite only the partitions ``df`` holds rows for.
+    """Overwrite only the partitions ``df`` holds rows for, and ``reloaded``,
+    the value of the one partition column whose rows are replaced even by none.
 
     Used for sources sharing a table partitioned by ``source_name``: a full
     reload of one source swaps its own partition and leaves other sources'
@@ -80,7 +74,11 @@ def replace_partitions(
         return append_counted(df, table, partition_by, fmt)
     counted, obs = _observed(df, "replace")
     overwrite_partitions(counted, table)
-    return int(obs.get.get("rows", 0))
+    rows = int(obs.get.get("rows", 0))
+    if not rows and reloaded is not None:
+        value = reloaded.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_by[0]} = '{value}')")
+    return rows
 
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"

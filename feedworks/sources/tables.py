@@ -21,16 +21,3 @@ def feed_of_source(feed: DataFrame, source_name: str, path_column: str = "feed_f
     """Bronze rows of one file source (its files sit under ``/inbox/<source>/``).
     The prefix test is pushed down to the Parquet scan."""
     return feed.where(F.col(path_column).startswith(f"/inbox/{source_name}/"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has
-    cores (a large file written as one row group) over all cores before its
-    per-row work.  Inputs that already arrive in many splits, as any large
-    table does, are returned unchanged, so this adds no shuffle at scale.
-    Filters and column pruning still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

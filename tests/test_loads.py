@@ -11,6 +11,7 @@ from feedworks.jobs.common import Data
 from feedworks.operators.quality import NON_NEGATIVE_AMOUNT
 from feedworks.plans import loads as load_plans
 from feedworks.plans.run import Run
+from feedworks.sinks import writes
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sources import incremental
 from tests.conftest import data_dir
@@ -268,3 +269,28 @@ def test_append_refuses_columns_the_table_lacks(spark):
     with pytest.raises(ValueError, match="not in table"):
         append_counted(spark.createDataFrame([(1, 2)], "a int, b int"), table)
     assert append_counted(spark.createDataFrame([(2,)], "a int"), table) == 1
+
+
+def test_reload_without_rows_clears_that_source_only(spark):
+    table = Lakehouse.isolated(spark).target(spark, "silver", "shared")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, source_name string")
+    writes.replace_partitions(rows, table, ["source_name"])
+    assert writes.replace_partitions(rows.where("id = 0"), table, ["source_name"], reloaded="a") == 0
+    assert [tuple(r) for r in spark.table(table).collect()] == [(2, "b")]
+
+
+def test_without_a_mark_every_row_is_loaded(spark):
+    rows = spark.createDataFrame([(1, None), (2, 5)], "id int, version int")
+    assert incremental.above(rows, "version", None).count() == 2
+    assert incremental.above(rows, "version", None, "9").count() == 1
+
+
+def test_second_incremental_run_adds_nothing(spark):
+    lake = Lakehouse.isolated(spark)
+    folder = data_dir("sf0.001")
+    assert ingestion.ingest_db_incremental(spark, folder, lake).count() > 0
+    target = next(t for t in spark.catalog.listTables(lake.ensure(spark, "bronze")))
+    name = f"{lake.ensure(spark, 'bronze')}.{target.name}"
+    before = spark.table(name).count()
+    ingestion.ingest_db_incremental(spark, folder, lake)
+    assert spark.table(name).count() == before

@@ -1,5 +1,6 @@
 """Spec scans and control-table operators over small made-up tables."""
 
+from feedworks.operators import specs as specs_module
 from feedworks.operators import control
 from feedworks.operators.specs import load_specs, scan_entity_specs, spec_column_map, validate_entity_specs
 
@@ -117,3 +118,11 @@ def test_configured_reader_checks_path_before_type():
         reader_for("api", None)
     with pytest.raises(UnsupportedSourceTypeError):
         reader_for("pdf", "/in/")
+
+
+def test_text_after_a_spec_object_is_malformed(spark):
+    body = '{"entity_name": "x", "column_mappings": {"a": "b"}}'
+    bodies = [body, body + " \n", body + " junk", body + "}", body + "]", body + body, body + "," + body]
+    frame = spark.createDataFrame([(f"{i}.json", b) for i, b in enumerate(bodies)], "spec_path string, body string")
+    parsed = {r.spec_path: r.parsed for r in specs_module.scan_entity_specs(frame).collect()}
+    assert [parsed[f"{i}.json"] for i in range(len(bodies))] == [True, True, False, False, False, False, False]
