@@ -7,10 +7,12 @@ and its place in the ids, then all ids as 16- or 32-bit little-endian integers.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from feedworks.llm.key_index import KeyIndex, fingerprints, mixed
 from feedworks.llm.shared import saved, shared_folder, text_groups, tokenizer_file
-from feedworks.llm.word_store import WordStore
+from feedworks.llm.word_store import WordStore, gathered
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 MAGIC = b"IDFILE01"
 #: A file is closed once it holds this many ids or documents.
@@ -30,35 +35,57 @@ FILE_IDS, FILE_DOCS = 4_000_000, 100_000
 
 #: Characters to set words apart by (the first that is one id), and words between two calls of the tokenizer.
 SEPARATORS, RUN = "★♥™©|", 50
+#: Words of these letters, closed by at most one of these marks, may skip the steps before the model.
+LETTERS = [chr(c) for c in range(0x41, 0x180) if chr(c).isalpha()]
+MARKS = ".,;:!?"
+
+
+def _plain_forms(library: Tokenizer) -> dict[str, str]:
+    """What the model sees for each letter and mark, where the tokenizer turns
+    letters one by one, keeps them together and parts marks from them; else nothing."""
+    def pieces(text: str) -> list[str]:
+        text = library.normalizer.normalize_str(text) if library.normalizer else text
+        return [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(text)] if library.pre_tokenizer else []
+
+    forms = {c: pieces(c) for c in [*LETTERS, *MARKS]}
+    forms = {c: p[0] for c, p in forms.items() if len(p) == 1}
+    letters = [c for c in LETTERS if c in forms]
+    whole = "".join(forms[c] for c in letters)
+    back = "".join(forms[c] for c in reversed(letters))
+    parted = all(m in forms and pieces("".join(letters) + m) == [whole, forms[m]] for m in MARKS)
+    return forms if parted and pieces("".join(reversed(letters))) == [back] else {}
 
 
 @lru_cache(2)
 def _tokenizer(definition: str) -> tuple[WordStore, int]:
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     library = Tokenizer.from_str(definition)
-
+    model_only = Tokenizer(library.model)
+    model_only.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     mark = next(c for c in SEPARATORS if len(library.encode(c, add_special_tokens=False).ids) == 1)
     mark_id = library.encode(mark, add_special_tokens=False).ids[0]
+    forms = _plain_forms(library)
+    mark_form = library.pre_tokenizer.pre_tokenize_str(mark)[0][0] if forms else ""
+    table = str.maketrans({c: f" {form}" if c in MARKS else form for c, form in forms.items()})
+    plain = re.compile(f"[{''.join(c for c in LETTERS if c in forms)}]+[{MARKS}]?" if forms else "(?!)")
+
+    def in_runs(tokenizer: Tokenizer, words: list[str], mark: str) -> tuple[np.ndarray, np.ndarray]:
+        # Calls cost more than words, so words go in runs with the mark after each.
+        texts = [f" {mark} ".join([*words[i:i + RUN], ""]) for i in range(0, len(words), RUN)]
+        flat = np.fromiter(chain.from_iterable(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int32)
+        ends = np.flatnonzero(flat == mark_id)
+        return np.delete(flat, ends), np.diff(ends, prepend=-1) - 1
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Calls cost more than words: plain words go in runs with the mark after
-        # each, those that hold the mark or a special token alone.
-        alone = [i for i, w in enumerate(words) if mark in w or "<|" in w]
-        runs = list(words)
-        for i in alone:
-            runs[i] = ""
-        texts = [f" {mark} ".join([*runs[i:i + RUN], ""]) for i in range(0, len(runs), RUN)]
-        flat = np.fromiter(chain.from_iterable(e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)), np.int32)
-        ends = np.flatnonzero(flat == mark_id)
-        counts = np.diff(ends, prepend=-1) - 1
-        ids = np.delete(flat, ends)
-        if alone:
-            own = [np.array(library.encode(words[i], add_special_tokens=False).ids, np.int32) for i in alone]
-            at = (np.cumsum(counts) - counts)[alone]
-            ids = np.insert(ids, np.repeat(at, [len(x) for x in own]), np.concatenate(own))
-            counts[alone] = [len(x) for x in own]
-        return ids, counts
+        kinds = np.fromiter((0 if plain.fullmatch(w) else 2 if mark in w or "<|" in w else 1 for w in words), np.int8, len(words))
+        short, usual, alone = ([words[i] for i in np.flatnonzero(kinds == k)] for k in range(3))
+        own = [library.encode(w, add_special_tokens=False).ids for w in alone]  # these hold the mark or a special token
+        done = [in_runs(model_only, [w.translate(table) for w in short], mark_form), in_runs(library, usual, mark),
+                (np.fromiter(chain.from_iterable(own), np.int32), np.fromiter(map(len, own), np.int64))]
+        flat, counts = (np.concatenate(x) for x in zip(*done))
+        place = np.argsort(np.argsort(kinds, kind="stable"))
+        return gathered(flat, (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
 
     return WordStore(encode, 500_000), library.get_vocab_size()
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 #: Distinct words a worker keeps; the store starts afresh beyond them.
 MOST_WORDS = 250_000
@@ -32,23 +33,28 @@ class WordStore:
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of texts given as words, and where each text ends in them."""
-        words = list(chain.from_iterable(texts))
+        met = pa.array(list(chain.from_iterable(texts)), pa.string()).dictionary_encode()
+        words = met.dictionary.to_numpy(zero_copy_only=False).tolist()
         codes = self._codes(words)
         new = np.flatnonzero(codes < 0)
         if len(new) and len(self._index) > self._most:
             self._clear()
             new = np.arange(len(words))
         if len(new):
-            missing = [words[i] for i in new]
-            fresh = list(dict.fromkeys(missing))
+            fresh = [words[i] for i in new]
             ids, counts = self._encode(fresh)
-            self._index.update(zip(fresh, range(len(self._index), len(self._index) + len(fresh))))
+            codes[new] = np.arange(len(self._index), len(self._index) + len(fresh))
+            self._index.update(zip(fresh, codes[new].tolist()))
             self._ids = np.concatenate([self._ids, ids])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
-            codes[new] = self._codes(missing)
+        codes = codes[met.indices.to_numpy()]
         starts = self._ends[codes]
         counts = self._ends[codes + 1] - starts
-        ends = np.cumsum(counts)
-        flat = self._ids[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
         last = np.cumsum([len(t) for t in texts])
-        return flat, np.concatenate([[0], ends])[last]
+        return gathered(self._ids, starts, counts), np.concatenate([[0], np.cumsum(counts)])[last]
+
+
+def gathered(flat: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and lengths, one after another."""
+    ends = np.cumsum(counts)
+    return flat[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
