@@ -13,7 +13,6 @@ from feedworks.operators.quality import HAS_TRANSACTION_DATE, NON_NEGATIVE_AMOUN
 from feedworks.plans import loads
 from feedworks.plans.run import Run
 from feedworks.plans.standardize import key_columns, run_entity, standardize_entity
-from feedworks.session import ensure_checkpoint_dir
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sources.tables import feed_of_source
 
@@ -110,7 +109,6 @@ def upsert_db_customers(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     each customer holds its latest version."""
     d = Data(spark, data_dir)
     lake = lake or Lakehouse.isolated(spark)
-    ensure_checkpoint_dir(spark, f"{lake.location}/checkpoints")
     table = lake.target(spark, "silver", "customer_versions")
     versions = db_customer_versions(d).select(*CUSTOMER_COLUMNS, "updated_at", "row_id", "committed_at")
     committed = F.col("committed_at")

@@ -170,25 +170,6 @@ def source_rows(control: DataFrame, source_name: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def advance_mark(spark: SparkSession, table: str, source_name: str, mark: str | None) -> None:
-    """Store a source's new watermark in its incremental control rows.
-
-    The control table holds tens of rows and Parquet cannot update in place,
-    so its rows are read, changed and written back whole.
-    """
-    if mark is None:
-        return
-    rows = spark.table(table).collect()
-    changed = [
-        r.asDict() | {"last_processed_value": mark}
-        if r["source_name"] == source_name and (r["load_type"] or "") == "incremental"
-        else r.asDict()
-        for r in rows
-    ]
-    spark.createDataFrame([tuple(r[c] for c in CONTROL_COLUMNS) for r in changed], CONTROL_SCHEMA) \
-        .write.insertInto(table, overwrite=True)
-
-
 def first_config(control: DataFrame, source_name: str) -> dict:
     """The single configuration row of a source: its first entity by name.
 

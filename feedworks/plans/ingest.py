@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,21 @@ from feedworks.sources import csv_lines
 RUN_COLUMN = "ingest_run_id"
 
 
-def source_paths(control: DataFrame, source_name: str) -> tuple[list[str], str | None]:
-    """Distinct trimmed source paths of a source's active rows (each read
-    once even when several entities share it) and its bronze target."""
+def source_paths(control: DataFrame, source_name: str) -> dict[str, list[str]]:
+    """Trimmed source paths of a source's active rows by bronze target
+    (``bronze.<source>`` where the rows name none). A path that several
+    entities share is read once, into the first target that they name."""
     name = (source_name or "").strip()
     if not name:
         raise ValueError("source_name must be a non-empty string")
-    rows = active_rows(control, source_name).select("source_path", "target_table").collect()
-    paths = sorted({(r["source_path"] or "").strip() for r in rows} - {""})
-    targets = sorted({(r["target_table"] or "").strip() for r in rows} - {""})
-    return paths, (targets[0] if targets else None)
+    named: dict[str, set[str]] = {}
+    for row in active_rows(control, source_name).select("source_path", "target_table").collect():
+        if path := (row["source_path"] or "").strip():
+            named.setdefault(path, set()).add((row["target_table"] or "").strip())
+    targets: dict[str, list[str]] = {}
+    for path in sorted(named):
+        targets.setdefault(min(named[path] - {""}, default=f"bronze.{source_name}"), []).append(path)
+    return targets
 
 
 def lines_under(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -51,31 +57,35 @@ def ingest_files(
     """Load one file source's landed CSV files into its bronze table.
 
     Values stay text, unchanged; columns are matched by each file's header.
-    The rows are appended to the control row's target (``bronze.<source>``
-    when blank), stamped with the run id, counted on the write, and the run
-    is recorded in the audit.  A full load appends by default; with
+    The rows are appended to their control row's target (``bronze.<source>``
+    when blank), which is partitioned by the run id, counted on the write, and
+    the run is recorded in the audit.  A full load appends by default; with
     ``replace`` it replaces the source's bronze table instead.  Returns the
     rows this run wrote, read back.
     """
-    started = now()
-    paths, target = source_paths(control, source_name)
-    if not paths:
+    targets = source_paths(control, source_name)
+    if not targets:
         raise ValueError(f"source {source_name!r} has no active row with a source_path")
-    table = lake.resolve_name(spark, target or f"bronze.{source_name}")
-    landed = lines_under(lines, paths)
-    # The header rows are read once: persisted for the size check and the
-    # broadcast, released after the write.
-    heads = csv_lines.headers(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = csv_lines.to_rows(landed, columns, heads=heads).withColumn(RUN_COLUMN, F.lit(run.run_id))
-        count = replace_table(rows, table) if replace else append_counted(rows, table)
-    finally:
-        heads.unpersist()
-    audit.record(spark, lake, [audit.AuditEntry(
-        run.run_id, source_name, "ingest", "SUCCESS", None, None, None, count, started, now(),
-    )])
-    written = spark.table(table).where(F.col(RUN_COLUMN) == run.run_id)
-    return written.select("feed_file", "line_no", *columns), count
+    written, total = [], 0
+    for target, paths in targets.items():
+        started = now()
+        table = lake.resolve_name(spark, target)
+        landed = lines_under(lines, paths)
+        # The header rows are read once: persisted for the size check and the
+        # broadcast, released after the write.
+        heads = csv_lines.headers(landed).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = csv_lines.to_rows(landed, columns, heads=heads).withColumn(RUN_COLUMN, F.lit(run.run_id))
+            write = replace_table if replace else append_counted
+            count = write(rows, table, [RUN_COLUMN])
+        finally:
+            heads.unpersist()
+        audit.record(spark, lake, [audit.AuditEntry(
+            run.run_id, source_name, "ingest", "SUCCESS", None, None, None, count, started, now(),
+        )])
+        total += count
+        written.append(spark.table(table).where(F.col(RUN_COLUMN) == run.run_id).select("feed_file", "line_no", *columns))
+    return reduce(DataFrame.unionByName, written), total
 
 
 def read_bronze(spark: SparkSession, lake: Lakehouse, source_name: str, run_id: str | None = None) -> DataFrame:

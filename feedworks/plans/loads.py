@@ -3,6 +3,7 @@ source replacement and key-wise merges."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from feedworks.operators.names import col
 from feedworks.operators.quality import Rule, gate, split_valid
 from feedworks.plans.run import Run
 from feedworks.sinks.lakehouse import Lakehouse
-from feedworks.sinks.writes import append_counted, overwrite_partitions
+from feedworks.sinks.writes import append_counted, ensure_table, staged
 
 GATE_TABLE = "quality_gates"
 GATE_SCHEMA = ("run_id string, source_name string, entity_name string, total bigint, passed bigint, "
@@ -32,10 +33,11 @@ def gated_write(
     run: Run,
     lake: Lakehouse,
 ) -> tuple[dict, int]:
-    """Evaluate the gate first (one aggregation pass); write only when it
-    passes: valid rows deduplicated to ``silver.<entity>``, rejected rows
+    """Evaluate the gate first; write only when it passes: valid rows deduplicated to ``silver.<entity>``, rejected rows
     with their failed rules to ``quarantine.<entity>``.  The gate's figures
-    go to the audit either way.  Returns the gate row and rows written."""
+    go to the audit either way.  The conformed rows are staged, so the feed is
+    read and conformed once.  Returns the gate row and rows written."""
+    conformed = staged(conformed)
     verdict = gate(conformed, rules, threshold, entity_name).first().asDict()
     figures = spark.createDataFrame(
         [(run.run_id, source_name, entity_name, verdict["total"], verdict["passed"],
@@ -58,16 +60,15 @@ def quarantine_rejected(checked: DataFrame, table: str) -> int:
 
 
 def write_by_period(df: DataFrame, column: str, table: str) -> int:
-    """Write rows partitioned by the record year and month of ``column``."""
-    return append_counted(with_periods(df, column), table, ["record_year", "record_month"])
+    """Write rows partitioned by the record year and month of ``column``.
+    Rows of a month are brought together first, large months in several
+    parts, so the files follow the data and not tasks times months."""
+    periods = ["record_year", "record_month"]
+    rows = with_periods(df, column).hint("rebalance", *(F.col(c) for c in periods))
+    return append_counted(rows, table, periods)
 
 
-# Default number of hash buckets a merged table is partitioned into; a merge
-# rewrites only the buckets its batch touches.  Size it so one bucket holds a
-# few hundred MB; the count is stored with the table and reused by later merges.
-MERGE_BUCKETS = 16
-BUCKET_COLUMN = "key_bucket"
-BUCKETS_PROPERTY = "feedworks.merge.buckets"
+LOG_PROPERTY = "feedworks.versions"
 
 
 def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -80,47 +81,44 @@ def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame
     return best.select(col(key), *[F.col(f"w.`{c}`").alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int")
+def _versions(spark: SparkSession, view: str) -> str:
+    """The table of versions behind a merged view."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {view}").collect() if spark.catalog.tableExists(view) else []
+    return {r["key"]: r["value"] for r in rows}.get(LOG_PROPERTY, f"{view}_versions")
 
 
-def _table_buckets(spark: SparkSession, table: str) -> int:
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return int(props.get(BUCKETS_PROPERTY, MERGE_BUCKETS))
+def _show_latest(spark: SparkSession, view: str, versions: str, columns: Sequence[str], key: str, version: Sequence[str]) -> None:
+    """Let ``view`` show the latest version per key (as ``latest_per_key``) of a table."""
+    rest = [c for c in columns if c != key and c not in version]
+    order = ", ".join([f"`{v}` IS NOT NULL, `{v}`" for v in version] + [f"`{c}`" for c in rest])
+    row = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"""CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{LOG_PROPERTY}' = '{versions}') AS
+        SELECT latest.* FROM (SELECT max_by(struct({row}), struct({order})) AS latest FROM {versions} GROUP BY `{key}`)""")
 
 
-def merge_latest(
-    spark: SparkSession, batch: DataFrame, table: str, key: str, version: Sequence[str],
-    buckets: int = MERGE_BUCKETS,
-) -> None:
-    """Merge a batch into a table by key so every key holds its latest
-    version: matched keys are updated, new keys inserted.
+def merge_latest(spark: SparkSession, batch: DataFrame, table: str, key: str, version: Sequence[str]) -> None:
+    """Merge a batch by key, so that ``table`` shows the latest version of every key.
 
-    The table is partitioned by a hash bucket of the key.  The batch is first
+    ``table`` is a view over a table of versions. A merge appends the batch,
     reduced to one row per key (map-side, so a hot key costs one row per
-    task), then only the buckets it touches are read, merged and overwritten
-    (dynamic partition overwrite), each bucket written by one task.  The
-    merged rows are checkpointed first so the overwrite never reads the files
-    it replaces.  Merging a batch twice changes nothing, and the result does
-    not depend on batch boundaries.
+    task), and rewrites nothing. Merging a batch twice changes nothing shown,
+    the result does not depend on batch boundaries, and a merge stopped at any
+    point can be run again. See ``compact`` for versions that pile up.
     """
-    exists = spark.catalog.tableExists(table)
-    if exists:
-        buckets = _table_buckets(spark, table)
     incoming = latest_per_key(batch, key, version)
-    if not exists:
-        out = incoming.withColumn(BUCKET_COLUMN, _bucket(key, buckets)).repartition(buckets, BUCKET_COLUMN)
-        out.write.format("parquet").partitionBy(BUCKET_COLUMN).saveAsTable(table)
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{buckets}')")
-        return
-    touched = [r[0] for r in incoming.select(_bucket(key, buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    current = spark.table(table).where(F.col(BUCKET_COLUMN).isin(touched)).select(*incoming.columns)
-    merged = (
-        latest_per_key(current.unionByName(incoming), key, version)
-        .withColumn(BUCKET_COLUMN, _bucket(key, buckets))
-        .repartition(buckets, BUCKET_COLUMN)
-        .checkpoint(eager=True)
-    )
-    overwrite_partitions(merged, table)
+    versions = _versions(spark, table)
+    ensure_table(spark, versions, incoming.schema)
+    if not spark.catalog.tableExists(table):
+        _show_latest(spark, table, versions, incoming.columns, key, version)
+    append_counted(incoming, versions)
+
+
+def compact(spark: SparkSession, table: str, key: str, version: Sequence[str]) -> str:
+    """Write the latest versions of a merged ``table`` to a new table and let
+    it show that one. Run it between merges. Returns the earlier table of
+    versions, which is no longer read and left for its owner to drop."""
+    before, latest = _versions(spark, table), spark.table(table)
+    versions = f"{table}_versions_{uuid.uuid4().hex[:10]}"
+    append_counted(latest, versions)
+    _show_latest(spark, table, versions, latest.columns, key, version)
+    return before

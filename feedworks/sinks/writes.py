@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from feedworks.session import ensure_checkpoint_dir
 
 
 def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
@@ -14,8 +18,27 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Create the table without rows if it is absent.
+
+    Writes only ever insert, so a first write that is stopped leaves a table
+    that the next run can fill, not files that block its creation.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {fmt}{parts}")
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` written to the session's checkpoint folder and read
+    back, so that several writes from them compute them once."""
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
+    folder = f"{root.rstrip('/')}/staged-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _matching_columns(df: DataFrame, table_columns: list[str], table: str) -> list[str]:
@@ -46,14 +69,9 @@ def append_counted(
     table = _checked(table)
     spark = df.sparkSession
     counted, obs = _observed(df, "append")
-    if _exists(spark, table):
-        cols = _matching_columns(df, spark.table(table).columns, table)
-        counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table)
-    else:
-        w = counted.write.mode("append").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.saveAsTable(table)
+    ensure_table(spark, table, df.schema, partition_by, fmt)
+    cols = _matching_columns(df, spark.table(table).columns, table)
+    counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table)
     return int(obs.get.get("rows", 0))
 
 
@@ -70,8 +88,7 @@ def replace_partitions(
     """
     table = _checked(table)
     spark = df.sparkSession
-    if not _exists(spark, table):
-        return append_counted(df, table, partition_by, fmt)
+    ensure_table(spark, table, df.schema, partition_by, fmt)
     counted, obs = _observed(df, "replace")
     overwrite_partitions(counted, table)
     rows = int(obs.get.get("rows", 0))
@@ -107,13 +124,12 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
                 spark.conf.set(_OVERWRITE_MODE, prior)
 
 
-def replace_table(df: DataFrame, table: str, fmt: str = "parquet") -> int:
+def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> int:
     """Replace a table's rows (a full reload of a table one source owns),
     creating it if absent; returns the rows written."""
     table = _checked(table)
     spark = df.sparkSession
-    if not _exists(spark, table):
-        return append_counted(df, table, (), fmt)
+    ensure_table(spark, table, df.schema, partition_by, fmt)
     counted, obs = _observed(df, "reload")
     cols = _matching_columns(df, spark.table(table).columns, table)
     counted.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(table, overwrite=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.sinks.writes import overwrite_partitions
+from feedworks.sinks.writes import ensure_table, overwrite_partitions
 from feedworks.sources import csv_lines
 
 BATCH_COLUMN = "stream_batch"
@@ -42,9 +42,7 @@ def write_micro_batch(batch: DataFrame, batch_id: int, table: str, columns: Sequ
     spark = batch.sparkSession
     files = batch.select(relative_path(F.col("file_path"), root).alias("file_path"), "value")
     rows = csv_lines.file_rows(files, columns).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    if not spark.catalog.tableExists(table):
-        rows.write.format("parquet").partitionBy(BATCH_COLUMN).saveAsTable(table)
-        return
+    ensure_table(spark, table, rows.schema, [BATCH_COLUMN])
     overwrite_partitions(rows, table)
 
 

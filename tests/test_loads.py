@@ -92,8 +92,8 @@ def test_merge_is_idempotent_and_independent_of_batches(spark):
                                  | F.col("updated_at").isNull()))
     for part in late_first:
         load_plans.merge_latest(spark, part, split, key, order)
-    a = sorted(spark.table(whole).drop("key_bucket").collect())
-    b = sorted(spark.table(split).drop("key_bucket").collect())
+    a = sorted(spark.table(whole).collect())
+    b = sorted(spark.table(split).collect())
     assert a == b and len(a) == versions.select(key).distinct().count()
 
 
@@ -294,3 +294,57 @@ def test_second_incremental_run_adds_nothing(spark):
     before = spark.table(name).count()
     ingestion.ingest_db_incremental(spark, folder, lake)
     assert spark.table(name).count() == before
+
+
+def test_merge_appends_only_the_batch_and_compacts(spark):
+    table = Lakehouse.isolated(spark).target(spark, "silver", "merged")
+    rows = lambda *r: spark.createDataFrame(r, "id string, name string, version int")
+    load_plans.merge_latest(spark, rows(("a", "x", 1), ("b", None, None), (None, "n", 1)), table, "id", ["version"])
+    load_plans.merge_latest(spark, rows(("a", "y", 2), ("a", "old", 0)), table, "id", ["version"])
+    want = {("a", "y", 2), ("b", None, None), (None, "n", 1)}
+    assert spark.table(f"{table}_versions").count() == 4
+    assert {tuple(r) for r in spark.table(table).collect()} == want
+    assert load_plans.compact(spark, table, "id", ["version"]) == f"{table}_versions"
+    load_plans.merge_latest(spark, rows(("b", "z", 1)), table, "id", ["version"])
+    assert {tuple(r) for r in spark.table(table).collect()} == want - {("b", None, None)} | {("b", "z", 1)}
+
+
+def test_catch_up_and_incremental_loads_share_table_and_mark(spark):
+    lake = Lakehouse.isolated(spark)
+    target = lake.target(spark, "bronze", "shared_marks")
+    at = lambda *days: spark.createDataFrame([(d,) for d in days], "d int").select(
+        "d", F.expr("timestamp'2024-01-01' + make_dt_interval(d)").alias("at"))
+    catch_up = lambda rows: incremental.catch_up(spark, rows, "s", "at", "2024-01-01 00:00:00",
+                                                 ingestion.CATCH_UP_WINDOW, target, Run.start(), lake)
+    catch_up(at(1, 2))
+    assert incremental.load_incremental(spark, at(1, 2, 3), "s", "at", None, target, Run.start(), lake).rows == 1
+    catch_up(at(1, 2, 3, 4))
+    assert sorted(r["d"] for r in spark.table(target).collect()) == [1, 2, 3, 4]
+
+
+def test_a_stopped_first_write_can_be_repeated(spark):
+    table = Lakehouse.isolated(spark).target(spark, "bronze", "stopped")
+    with pytest.raises(Exception, match="made to fail"):
+        writes.append_counted(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).cast("long").alias("id")), table)
+    assert writes.append_counted(spark.range(9), table) == 9 == spark.table(table).count()
+
+
+def test_files_go_to_the_target_of_their_own_control_row(spark):
+    from feedworks.plans.ingest import source_paths
+
+    rows = [("s", "/in/a", "bronze.one", True), ("s", "/in/b", None, True), ("s", "/in/a", " ", True)]
+    control = spark.createDataFrame(rows, "source_name string, source_path string, target_table string, active_flag boolean")
+    assert source_paths(control, "s") == {"bronze.one": ["/in/a"], "bronze.s": ["/in/b"]}
+
+
+def test_gated_load_reads_the_feed_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        reads.add(1)
+        return float(x)
+
+    rows = spark.range(5).select(F.col("id"), counted("id").alias("sales_amount"))
+    _, written = load_plans.gated_write(spark, rows, ["id"], [NON_NEGATIVE_AMOUNT], 0.5, "gated", "s", Run.start(), Lakehouse.isolated(spark))
+    assert (written, reads.value) == (5, 5)
