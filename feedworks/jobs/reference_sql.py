@@ -10,7 +10,7 @@ lacks the vertical tab, so white space is written out.
 WS = r"[ \t\n\x0B\f\r]"
 
 
-def _clean(x: str) -> str:
+def clean(x: str) -> str:
     return f"regexp_replace(lower(trim({x}, ' ')), '[^a-z0-9_ \\t\\n\\x0B\\f\\r@.\\-]', '', 'g')"
 
 
@@ -89,7 +89,7 @@ def _distinct(*cols: tuple[str, str]) -> str:
 
 
 CLEAN_TEXT_VALUES_SQL = f"""
-SELECT raw, {_clean('raw')} AS cleaned
+SELECT raw, {clean('raw')} AS cleaned
 FROM ({_distinct(('vendor_feed', 'cust_name'))})
 """
 
@@ -171,8 +171,8 @@ def _date_of_text(x: str) -> str:
 
 STANDARDIZE_WITH_MAPPING_SPEC_SQL = f"""
 WITH rows AS (
-  SELECT {_clean('prod_id')} AS product_id,
-         {_clean('sub_category')} AS subcategory,
+  SELECT {clean('prod_id')} AS product_id,
+         {clean('sub_category')} AS subcategory,
          {_currency("COALESCE(sales_amt, '0')")} AS sales_amount,
          {_date_of_text('transaction_date')} AS date
   FROM vendor_feed)
@@ -249,7 +249,7 @@ FROM (SELECT source_name, entity_name, typ, path,
 
 KEY_COLLISION_REPORT_SQL = f"""
 SELECT cleaned_key, count(DISTINCT cust_id) AS raw_variants, count(*) AS rows
-FROM (SELECT cust_id, {_clean('cust_id')} AS cleaned_key FROM vendor_feed
+FROM (SELECT cust_id, {clean('cust_id')} AS cleaned_key FROM vendor_feed
       WHERE starts_with(feed_file, '/inbox/fernhill_files/'))
 WHERE cleaned_key IS NOT NULL
 GROUP BY cleaned_key HAVING count(DISTINCT cust_id) > 1
@@ -323,8 +323,8 @@ _FILE_ROWS = "FROM vendor_feed WHERE starts_with(feed_file, '/inbox/fernhill_fil
 _ZONED_ROWS = "FROM vendor_feed WHERE starts_with(feed_file, '/inbox/quillmark_files/')"
 
 CUSTOMER_ROWS_SQL = f"""
-SELECT {_clean('cust_id')} AS customer_id, {_clean('cust_name')} AS customer_name,
-       {_phone(_clean('phone'))} AS phone_number, {_postal(_clean('postal'))} AS postal_code,
+SELECT {clean('cust_id')} AS customer_id, {clean('cust_name')} AS customer_name,
+       {_phone(clean('phone'))} AS phone_number, {_postal(clean('postal'))} AS postal_code,
        {_flag('is_active')} AS is_active
 {_FILE_ROWS}
 """
@@ -334,8 +334,8 @@ STANDARDIZE_CUSTOMERS_VALUES_SQL = _first_per_key(
     CUSTOMER_ROWS_SQL, "customer_id", "customer_name, phone_number, postal_code, is_active", _CUSTOMER_COLS)
 
 DB_CUSTOMER_ROWS_SQL = f"""
-SELECT {_clean('cust_id')} AS customer_id, {_clean('cust_name')} AS customer_name,
-       {_phone(_clean('phone'))} AS phone_number, {_postal(_clean('postal'))} AS postal_code,
+SELECT {clean('cust_id')} AS customer_id, {clean('cust_name')} AS customer_name,
+       {_phone(clean('phone'))} AS phone_number, {_postal(clean('postal'))} AS postal_code,
        {_flag('is_active')} AS is_active, updated_at, row_id
 FROM db_extract
 """
@@ -350,7 +350,7 @@ SELECT {_CUSTOMER_COLS}, updated_at, row_id FROM (
 """
 
 STANDARDIZE_POLICIES_VALUES_SQL = _first_per_key(f"""
-SELECT {_clean('policy_id')} AS policy_id, {_clean('cust_id')} AS customer_id, {_clean('product_id')} AS product_id,
+SELECT {clean('policy_id')} AS policy_id, {clean('cust_id')} AS customer_id, {clean('product_id')} AS product_id,
        CAST({_parse_ts(_ts_parts('start_date'))} AS DATE) AS policy_start_date
 {_FILE_ROWS}""", "policy_id", "customer_id, product_id, policy_start_date",
     "policy_id, customer_id, product_id, policy_start_date")
@@ -361,7 +361,7 @@ _SALES_COLS = ("product_id, product_category, sales_amount, transaction_date, tr
 
 def _sales_rows(where: str, ts: str) -> str:
     return f"""
-SELECT {_clean('prod_id')} AS product_id, sub_category AS product_category,
+SELECT {clean('prod_id')} AS product_id, sub_category AS product_category,
        {_currency('sales_amt')} AS sales_amount, {ts} AS transaction_date,
        CAST(NULL AS VARCHAR) AS transaction_id, CAST(NULL AS VARCHAR) AS customer_id,
        'usd' AS currency, 1 AS quantity
@@ -379,12 +379,51 @@ STANDARDIZE_ZONED_SALES_VALUES_SQL = _first_per_key(
     _sales_rows(_ZONED_ROWS, _ZONED_TS), "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
 
 STANDARDIZE_DB_SALES_VALUES_SQL = _first_per_key(f"""
-SELECT {_clean('prod_id')} AS product_id, sub_category AS product_category,
+SELECT {clean('prod_id')} AS product_id, sub_category AS product_category,
        CAST(sales_amt AS DOUBLE) AS sales_amount, transaction_date,
        CAST(NULL AS VARCHAR) AS transaction_id, CAST(NULL AS VARCHAR) AS customer_id,
        'usd' AS currency, 1 AS quantity
 FROM db_extract""", "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
 
+BUILD_GOLD_MONTHLY_SALES_SQL = f"""
+SELECT CAST(year(timezone('UTC', transaction_date)) AS INTEGER) AS record_year,
+       CAST(month(timezone('UTC', transaction_date)) AS INTEGER) AS record_month,
+       {clean('product_category')} AS product_category, currency, count(*) AS sales, sum(sales_amount) AS total_amount
+FROM ({STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL} UNION ALL {STANDARDIZE_ZONED_SALES_VALUES_SQL}
+      UNION ALL {STANDARDIZE_DB_SALES_VALUES_SQL})
+GROUP BY ALL
+"""
+
+BUILD_CUSTOMER_HISTORY_SQL = f"""
+WITH versions AS (SELECT *, struct_pack(a := customer_name, b := phone_number, c := postal_code, d := is_active) AS state
+  FROM ({DB_CUSTOMER_ROWS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY row_id DESC) = 1),
+starts AS (SELECT * FROM versions
+  WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w)
+SELECT {_CUSTOMER_COLS}, updated_at AS valid_from, lead(updated_at) OVER w AS valid_to,
+       lead(updated_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at NULLS FIRST)
+"""
+
+RECOVER_MISSED_DB_ROWS_SQL = f"""
+SELECT * FROM db_extract d WHERE EXISTS (
+  SELECT 1 FROM run_log WHERE source_name = 'larkspur_db' AND run_kind = 'ingest' AND status = 'SUCCESS'
+    AND mark_value IS NOT NULL AND {_MARK} >= d.updated_at AND started_at < d.committed_at)
+"""
+
+_DAILY_SALES = " UNION ALL ".join(
+    f"SELECT '{source}', CAST(timezone('UTC', transaction_date) AS DATE), 0, 1 FROM ({sql}) WHERE transaction_date IS NOT NULL"
+    for source, sql in (("fernhill_files", STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL),
+                        ("quillmark_files", STANDARDIZE_ZONED_SALES_VALUES_SQL)))
+ENTITY_FRESHNESS_BY_DAY_SQL = f"""
+SELECT source_name, day, sum(landed) AS rows_landed, sum(dated) AS sales_dated FROM (
+  SELECT split_part(feed_file, '/', 3) AS source_name, CAST(split_part(feed_file, '/', 4) AS DATE) AS day, 1 AS landed, 0 AS dated
+  FROM vendor_feed WHERE split_part(feed_file, '/', 3) IN ('fernhill_files', 'quillmark_files')
+  UNION ALL {_DAILY_SALES})
+GROUP BY ALL
+"""
+
 GATED_SALES_LOAD_VALUES_SQL = _first_per_key(
     f"SELECT * FROM ({SALES_ROWS_SQL}) WHERE sales_amount >= 0",
     "product_id, transaction_date", "product_category, sales_amount", _SALES_COLS)
@@ -458,8 +497,8 @@ def _present(x: str) -> str:
 
 CAST_FAILURE_REPORT_SQL = f"""
 WITH r AS (
-  SELECT {_present('phone')} AS p1, {_phone(_clean('phone'))} IS NULL AS n1,
-         {_present('postal')} AS p2, {_postal(_clean('postal'))} IS NULL AS n2,
+  SELECT {_present('phone')} AS p1, {_phone(clean('phone'))} IS NULL AS n1,
+         {_present('postal')} AS p2, {_postal(clean('postal'))} IS NULL AS n2,
          {_present('is_active')} AS p3, ({_flag('is_active')}) IS NULL AS n3,
          {_present('start_date')} AS p4, {_parse_ts(_ts_parts('start_date'))} IS NULL AS n4,
          {_present('sales_amt')} AS p5, ({_currency('sales_amt')}) IS NULL AS n5,
@@ -662,6 +701,10 @@ REFERENCE_SQL = {
     "validate_entity_specs": VALIDATE_ENTITY_SPECS_SQL,
     "scan_entity_specs": SCAN_ENTITY_SPECS_SQL,
     "spec_column_map": SPEC_COLUMN_MAP_SQL,
+    "build_gold_monthly_sales": BUILD_GOLD_MONTHLY_SALES_SQL,
+    "build_customer_history": BUILD_CUSTOMER_HISTORY_SQL,
+    "recover_missed_db_rows": RECOVER_MISSED_DB_ROWS_SQL,
+    "entity_freshness_by_day": ENTITY_FRESHNESS_BY_DAY_SQL,
 }
 
 # SQL stating the columns a job returns apart from its run-specific lineage

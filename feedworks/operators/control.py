@@ -134,15 +134,20 @@ def duplicate_control_keys(control: DataFrame) -> DataFrame:
     )
 
 
+def read_outcome(kind: Column, path: Column) -> Column:
+    """Whether a source of this trimmed, lower-cased type and trimmed path can be read."""
+    return (
+        F.when(path.isNull() | (path == ""), "BLANK_PATH")
+        .when(kind.isNull() | ~kind.isin(*SUPPORTED_READERS), "UNSUPPORTED_TYPE")
+        .otherwise("OK")
+    )
+
+
 def resolve_readers(control: DataFrame) -> DataFrame:
     """Which reader and path each control row needs, or why it cannot be read."""
     typ = F.lower(F.trim(F.col("source_type")))
     path = F.trim(F.col("source_path"))
-    outcome = (
-        F.when(path.isNull() | (path == ""), "BLANK_PATH")
-        .when(typ.isNull() | ~typ.isin(*SUPPORTED_READERS), "UNSUPPORTED_TYPE")
-        .otherwise("OK")
-    )
+    outcome = read_outcome(typ, path)
     reader = F.lit(None).cast("string")
     for t, r in SUPPORTED_READERS.items():
         reader = F.when(typ == t, F.lit(r)).otherwise(reader)

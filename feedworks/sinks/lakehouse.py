@@ -94,27 +94,28 @@ def environment_tables(sources: DataFrame, layer: str = "bronze") -> DataFrame:
     )
 
 
-def write_layered(
-    spark: SparkSession, df: DataFrame, environment: str, layer: str, source_name: str,
-    lake: Lakehouse | None = None,
-) -> str:
-    """Append a source's rows to its table of an environment's layer,
-    creating the schema before the first write; returns the table name.
+def environment_target(spark: SparkSession, name: str, lake: Lakehouse | None = None) -> str:
+    """The table to write for ``<catalog>.<layer>.<table>``, its schema created.
 
     When the environment's catalog is not configured in the session (plain
     local Spark has only its session catalog), the catalog and layer become
     one database, ``<catalog>_<layer>``, of the session catalog.
     """
-    from feedworks.sinks.writes import append_counted
-
-    full = environment_table(environment, layer, source_name)
-    catalog = ENVIRONMENT_CATALOGS[environment]
+    catalog, layer, table = name.split(".", 2)
     if spark.conf.get(f"spark.sql.catalog.{catalog}", None):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {catalog}.{layer}")
-        table = full
-    else:
-        lake = lake or Lakehouse()
-        db = lake.ensure(spark, f"{catalog}_{layer}")
-        table = f"{db}.{source_name}"
+        return name
+    return f"{(lake or Lakehouse()).ensure(spark, f'{catalog}_{layer}')}.{table}"
+
+
+def write_layered(
+    spark: SparkSession, df: DataFrame, environment: str, layer: str, source_name: str,
+    lake: Lakehouse | None = None,
+) -> str:
+    """Append a source's rows to its table of an environment's layer,
+    creating the schema before the first write; returns the table name."""
+    from feedworks.sinks.writes import append_counted
+
+    table = environment_target(spark, environment_table(environment, layer, source_name), lake)
     append_counted(df, table)
     return table

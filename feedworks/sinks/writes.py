@@ -31,14 +31,19 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {fmt}{parts}")
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """The rows of ``df`` written to the session's checkpoint folder and read
-    back, so that several writes from them compute them once."""
+def stage(df: DataFrame) -> str:
+    """Write ``df`` to a new folder below the session's checkpoint folder; returns its path."""
     spark = df.sparkSession
     root = ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     folder = f"{root.rstrip('/')}/staged-{uuid.uuid4()}"
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return folder
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` written to the session's checkpoint folder and read
+    back, so that several writes from them compute them once."""
+    return df.sparkSession.read.schema(df.schema).parquet(stage(df))
 
 
 def _matching_columns(df: DataFrame, table_columns: list[str], table: str) -> list[str]:

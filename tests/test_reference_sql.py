@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedworks.jobs import control_jobs, ingestion, loads, reports, standardization, values
+from feedworks.jobs import control_jobs, ingestion, loads, reports, standardization, values, warehouse
 from feedworks.jobs.reference_sql import REFERENCE_SQL, VALUES_SQL
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
@@ -67,7 +67,13 @@ JOBS.update({
     "validate_entity_specs": control_jobs.validate_entity_specs,
     "scan_entity_specs": control_jobs.scan_entity_specs,
     "spec_column_map": control_jobs.spec_column_map,
+    "build_gold_monthly_sales": warehouse.build_gold_monthly_sales,
+    "build_customer_history": warehouse.build_customer_history,
+    "recover_missed_db_rows": warehouse.recover_missed_db_rows,
+    "entity_freshness_by_day": warehouse.entity_freshness_by_day,
 })
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in REFERENCE_SQL if n in JOBS))
 def test_job_matches_reference_sql(spark, name, scale):
