@@ -150,11 +150,11 @@ def test_approx_distinct_keys_within_five_percent(spark):
            for r in reports.approx_distinct_keys(spark, data_dir(SF)).collect()}
     con = duckdb.connect()
     con.sql(f"CREATE VIEW vendor_feed AS SELECT * FROM read_parquet('{data_dir(SF)}/vendor_feed.parquet')")
-    from feedworks.jobs.reference_sql import _clean, _parse_ts, _ts_parts
+    from feedworks.jobs.reference_sql import clean, _parse_ts, _ts_parts
     sql = f"""SELECT regexp_extract(feed_file, '^/inbox/([^/]+)/', 1) AS s,
-                 count(DISTINCT {_clean('cust_id')}), count(DISTINCT {_clean('policy_id')}),
-                 count(DISTINCT CASE WHEN {_clean('prod_id')} IS NOT NULL AND {_parse_ts(_ts_parts('transaction_date'))}
-                       IS NOT NULL THEN ({_clean('prod_id')}, {_parse_ts(_ts_parts('transaction_date'))}) END)
+                 count(DISTINCT {clean('cust_id')}), count(DISTINCT {clean('policy_id')}),
+                 count(DISTINCT CASE WHEN {clean('prod_id')} IS NOT NULL AND {_parse_ts(_ts_parts('transaction_date'))}
+                       IS NOT NULL THEN ({clean('prod_id')}, {_parse_ts(_ts_parts('transaction_date'))}) END)
               FROM vendor_feed GROUP BY 1"""
     for s, c, p, st in con.sql(sql).fetchall():
         for entity, n in (("customers", c), ("policies", p), ("sales_transactions", st)):
