@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
 
+from feedworks.llm import html_text
 from feedworks.llm.shared import add_columns, saved
 
 SLOTS = 1 << 16
@@ -139,14 +140,29 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", declared
                         F.coalesce(F.col("best.p") >= LEAST, F.lit(False)).alias("accepted"))
 
 
+#: The language in the start tag of a page, past any other attributes.
+PAGE_LANGUAGE = (r"""(?i)<html(?=[\s/])(?:[\s/]*+(?!lang\s*=)[^\s=<>/"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'<>]*+))?+)*+"""
+                 r"""[\s/]*+lang\s*=\s*["']?\s*([a-z]+)""")
+
+
 def page_evidence(url: str = "url", html: str = "html") -> dict[str, Column]:
     """What a web page says of its language besides its text, as arguments of :func:`identify`."""
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z]+://([^/:?#]+)", 1))
-    return {"declared": F.regexp_extract(html, r"(?i)<html[^>]{0,500}?\slang=[\"']?([a-z]+)", 1), "host": host,
+    return {"declared": F.regexp_extract(html, PAGE_LANGUAGE, 1), "host": host,
             "suffix": F.substring_index(host, ".", -1)}
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its language, how sure that is, and whether it is accepted."""
+    """Per document and per web page: its language, how sure that is, and whether it is accepted.
+
+    A row has either a ``doc_id`` or a ``page_id``. Pages are judged by their
+    main text, the language of their markup, their host and its suffix.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return identify(docs, fit(docs), declared=F.col("lang"), host=F.col("source"), keep=["doc_id"])
+    docs = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    pages = pages.select("page_id", "url", "html", *(c.alias(name) for name, c in page_evidence().items()))
+    texts = saved(html_text.extract(pages, keep=["page_id", "declared", "host", "suffix"]))
+    rows = docs.unionByName(texts, allowMissingColumns=True)
+    return identify(rows, fit(rows, declared="declared"), declared=F.col("declared"), host=F.col("host"), suffix=F.col("suffix"),
+                    keep=["doc_id", "page_id"])

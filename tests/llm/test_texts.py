@@ -81,6 +81,24 @@ def test_language_by_text_markup_and_host(spark):
 def test_page_evidence(spark):
     pages = spark.createDataFrame([("https://WWW.a.example.de:80/x", '<html class="x" lang="de-AT">')], "url string, html string")
     assert tuple(pages.select(*language.page_evidence().values()).first()) == ("de", "www.a.example.de", "de")
+    tags = ['<html data-x="%s" lang=fr>' % ("a > b " * 200), "<html xml:lang='es' title='x lang=en' LANG = 'de'>", "<html><p lang='de'>", "<html " * 50_000]
+    pages = spark.createDataFrame([(i, "", t) for i, t in enumerate(tags)], "i int, url string, html string")
+    found = pages.select("i", language.page_evidence()["declared"].alias("declared")).collect()
+    assert [r.declared for r in sorted(found)] == ["fr", "de", "", ""]
+
+
+def test_languages_of_documents_and_pages(spark, tmp_path):
+    english, german = "the house and the garden of this town", "das haus und der garten von dieser stadt"
+    docs = [(i, (english, german)[i % 2], ("en", "de")[i % 2], "books") for i in range(40)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    page = "<html lang='{}'><body><article><p>{}</p></article></body></html>"
+    pages = [(i, f"http://h{i}.example.de/", page.format("de", german)) for i in range(20)]
+    pages += [(20, "http://new.example.de/", page.format("", "ok")), (21, "http://new.example.com/", page.format("en", "ok")), (22, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = language.document_languages(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.language for r in rows if r.doc_id is not None} == {i: ("en", "de")[i % 2] for i in range(40)}
+    got = {r.page_id: r.language for r in rows if r.page_id is not None}
+    assert got == {**{i: "de" for i in range(21)}, 21: "en", 22: None}  # suffix and markup decide the short pages
 
 
 PAGE = """<html><head><title>T</title></head><body><header>Site</header><nav><ul><li><a href="/">Menu</a></ul></nav>
