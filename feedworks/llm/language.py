@@ -18,8 +18,8 @@ from feedworks.llm import html_text
 from feedworks.llm.shared import add_columns, saved
 
 SLOTS = 1 << 16
-#: Languages that are told apart at most (the most declared), and texts of each that models are fitted on.
-LANGUAGES, SAMPLE = 64, 256
+#: Texts of each language that its model is fitted on, at most.
+SAMPLE = 256
 #: Overlapping trigrams repeat evidence; their log-likelihood counts by this factor.
 TEXT_WEIGHT = 1 / 3
 #: Probability that a declared language is right, and documents that a parent prior counts for.
@@ -27,6 +27,8 @@ TRUST, PARENT = 0.9, 20.0
 #: A text is rejected when its best language is less probable than this.
 LEAST = 0.6
 CHUNK = 1 << 20
+#: Log-likelihoods that are looked up at once.
+LOOKUPS = 1 << 22
 
 
 def _trigrams(text: str):
@@ -48,18 +50,25 @@ class LanguageModel:
         if not any(map(str.isalpha, text)):
             return None
         total = np.zeros(len(self.languages))
+        step = max(1, LOOKUPS // len(self.languages))
         for codes in _trigrams(text):
-            total += self.table[codes].sum(0, dtype=float)
+            for at in range(0, len(codes), step):
+                total += self.table[codes[at:at + step]].sum(0, dtype=float)
         return (total - total.max()).tolist()
 
 
+def language_name(declared: Column | str) -> Column:
+    """A declared language without its region or script: ``en`` for en-US and en_gb. Private names (x-...) stay whole."""
+    name = F.lower(F.trim(declared))
+    return F.when(name.rlike("^[ix][-_]"), name).otherwise(F.regexp_extract(name, "^[^-_]*", 0))
+
+
 def fit(docs: DataFrame, text: str = "text", declared: str = "lang") -> LanguageModel:
-    """Trigram models of the most declared languages, from at most SAMPLE texts of each."""
-    name, by = F.lower(F.trim(declared)), F.xxhash64(text)
+    """Trigram models of all declared languages, from at most SAMPLE texts of each."""
+    name, by = language_name(declared), F.xxhash64(text)
     known = docs.where((name != "") & F.col(text).isNotNull())
-    top = known.groupBy(name.alias("language")).count().orderBy(F.desc("count"), "language").limit(LANGUAGES)
     slots = known.groupBy(name.alias("language"), F.pmod(by, F.lit(SAMPLE)).alias("slot")).agg(F.min(by).alias("hash"))
-    chosen = F.broadcast(slots.join(F.broadcast(top), "language").select("language", "hash"))  # LANGUAGES * SAMPLE rows
+    chosen = F.broadcast(slots.select("language", "hash"))  # SAMPLE rows a language
     texts = known.select(name.alias("language"), by.alias("hash"), F.col(text).alias("text")).join(chosen, ["language", "hash"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
@@ -75,29 +84,23 @@ def fit(docs: DataFrame, text: str = "text", declared: str = "lang") -> Language
     return LanguageModel([r.language for r in rows], np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32).copy())
 
 
-def _posterior(parts: list[Column]) -> list[Column]:
-    """Probabilities from log-odds that were summed per language."""
-    largest = F.greatest(*parts) if len(parts) > 1 else parts[0]
-    powers = [F.exp(p - largest) for p in parts]
-    return [p / sum(powers[1:], powers[0]) for p in powers]
-
-
 def host_priors(scored: DataFrame, host: Column, suffix: Column, n: int) -> DataFrame:
     """Per host (with its address suffix) the ``prior`` of each of n languages, from the likelihoods of its texts.
 
     Each text counts by its own probabilities. Null hosts and suffixes are groups of their own.
     """
-    shares = _posterior([F.col("likelihoods")[i] * TEXT_WEIGHT for i in range(n)])
-    hosts = saved(scored.where("likelihoods is not null").groupBy(host.alias("host"), suffix.alias("suffix"))
-                  .agg(*(F.sum(s).alias(f"n{i}") for i, s in enumerate(shares))))
-    counts = [f"n{i}" for i in range(n)]
-    whole = hosts.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in counts)).first()
-    overall = [(x + 1) / (sum(whole) + n) for x in whole]
-    smooth = lambda parents: [(F.col(c) + PARENT * p) / (sum(F.col(x) for x in counts) + PARENT) for c, p in zip(counts, parents)]
-    suffixes = hosts.groupBy("suffix").agg(*(F.sum(c).alias(c) for c in counts))
-    suffixes = suffixes.select(F.col("suffix").alias("parent"), F.array(*smooth(map(F.lit, overall))).alias("above"))
+    powers = F.transform("likelihoods", lambda x: F.exp(x * TEXT_WEIGHT))
+    known = scored.where("likelihoods is not null").select(host.alias("host"), suffix.alias("suffix"), powers.alias("powers"))
+    known = known.withColumn("whole", F.aggregate("powers", F.lit(0.0), lambda a, x: a + x))
+    sums = lambda of: F.array(*(F.sum(of(i)) for i in range(n))).alias("counts")
+    hosts = saved(known.groupBy("host", "suffix").agg(sums(lambda i: F.col("powers")[i] / F.col("whole")), F.count("*").alias("size")))
+    added = sums(lambda i: F.col("counts")[i]), F.sum("size").alias("size")
+    counts, size = hosts.agg(*added).first()
+    overall = F.array(*(F.lit(((x or 0.0) + 1) / ((size or 0) + n)) for x in counts))
+    smooth = lambda parent: F.zip_with("counts", parent, lambda c, p: (c + PARENT * p) / (F.col("size") + PARENT))
+    suffixes = hosts.groupBy("suffix").agg(*added).select(F.col("suffix").alias("parent"), smooth(overall).alias("above"))
     joined = hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("parent")))
-    return joined.select("host", "suffix", F.array(*smooth([F.col("above")[i] for i in range(n)])).alias("prior"))
+    return joined.select("host", "suffix", smooth(F.col("above")).alias("prior"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", declared: Column | None = None,
@@ -119,7 +122,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", declared
     def compute(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([model.likelihoods(t.as_py() or "") for t in texts], pa.list_(pa.float64()))]
 
-    evidence = F.struct(F.lower(F.trim(declared)).alias("declared"), host.alias("host"), suffix.alias("suffix")).alias("evidence")
+    evidence = F.struct(language_name(declared).alias("declared"), host.alias("host"), suffix.alias("suffix")).alias("evidence")
     packed = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"), evidence)
     field = StructField("likelihoods", ArrayType(DoubleType()))
     scored = add_columns(packed, ["text"], [field], compute, ["row", "evidence"])
@@ -128,16 +131,17 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", declared
     slim = scored if keep is not None and text not in keep else add_columns(packed.select("text", "evidence"), ["text"], [field], compute, ["evidence"])
     priors = saved(host_priors(slim, F.col("evidence.host"), F.col("evidence.suffix"), n))
     joined = scored.join(priors, F.col("evidence.host").eqNullSafe(F.col("host")) & F.col("evidence.suffix").eqNullSafe(F.col("suffix")), "left")
-    said = F.col("evidence.declared")
     names = F.array(*map(F.lit, model.languages))
-    logs = []
-    for i, language in enumerate(model.languages):
-        agrees = F.when(said == language, np.log(TRUST)).otherwise(np.log((1 - TRUST) / max(1, n - 1)))
-        logs.append(F.col("likelihoods")[i] * TEXT_WEIGHT + F.when(F.array_contains(names, said), agrees).otherwise(0.0) + F.log(F.col("prior")[i]))
-    best = F.array_max(F.array(*(F.struct(p.alias("p"), F.lit(x).alias("language")) for p, x in zip(_posterior(logs), model.languages))))
-    found = joined.select("row", F.when(F.col("likelihoods").isNotNull(), best).alias("best"))
-    return found.select("row.*", F.col("best.language").alias("language"), F.coalesce("best.p", F.lit(0.0)).alias("confidence"),
-                        F.coalesce(F.col("best.p") >= LEAST, F.lit(False)).alias("accepted"))
+    bonus = float(np.log(TRUST) - np.log((1 - TRUST) / max(1, n - 1)))  # of the declared language over each other one
+    fused = F.zip_with("likelihoods", "prior", lambda x, p: x * TEXT_WEIGHT + F.log(p))
+    logs = joined.select("row", fused.alias("logs"), F.array_position(names, F.col("evidence.declared")).alias("said"))
+    logs = logs.withColumn("logs", F.transform("logs", lambda x, i: x + F.when(i + 1 == F.col("said"), bonus).otherwise(0.0)))
+    best = logs.withColumn("most", F.array_max("logs"))
+    sure = 1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("most")))
+    named = F.element_at(names, F.array_position("logs", F.col("most")).cast("int"))
+    found = best.select("row", F.when(F.col("logs").isNotNull(), named).alias("language"),
+                        F.coalesce(sure, F.lit(0.0)).alias("confidence"))
+    return found.select("row.*", "language", "confidence", (F.col("confidence") >= LEAST).alias("accepted"))
 
 
 #: The language in the start tag of a page, past any other attributes.

@@ -78,6 +78,19 @@ def test_language_by_text_markup_and_host(spark):
     assert nothing.count() == 0
 
 
+def test_every_declared_language_is_told_apart(spark):
+    # Made-up languages, each with its own words; the last are declared least and by region.
+    rng = random.Random(5)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)] for _ in range(90)]
+    declared = lambda i, k: f"l{i:02}" if i < 80 else (f"L{i:02}-AA", f"l{i:02}_bb")[k % 2]
+    rows = [(i, " ".join(rng.choices(words[i], k=20)), declared(i, k)) for i in range(90) for k in range(4 if i < 80 else 2)]
+    docs = spark.createDataFrame(rows, "i int, text string, lang string")
+    model = language.fit(docs)
+    assert model.languages == [f"l{i:02}" for i in range(90)]
+    found = language.identify(docs, model, declared=F.col("lang")).collect()
+    assert len(found) == len(rows) and all(r.language == f"l{r.i:02}" and r.accepted for r in found)
+
+
 def test_page_evidence(spark):
     pages = spark.createDataFrame([("https://WWW.a.example.de:80/x", '<html class="x" lang="de-AT">')], "url string, html string")
     assert tuple(pages.select(*language.page_evidence().values()).first()) == ("de", "www.a.example.de", "de")
