@@ -37,6 +37,8 @@ AROUND_WORDS = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup promo promoted recommended "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them whose parts may hold more text than the article.
+TALK_WORDS = frozenset("comment comments disqus replies respond".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -47,15 +49,17 @@ ENDS = {"li": ("li", "p"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)
 SCOPES = frozenset("table ul ol dl article section div main body".split())
 
 
-def _around(attributes: str) -> bool:
-    """Whether its attributes mark an element as no part of the text."""
+def _around(attributes: str) -> str:
+    """How its attributes mark an element as no part of the text: ``surely``, by words
+    of its class or id (``talk`` for readers' comments, else ``words``), or not at all."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if found.get("role", "").lower() in AROUND_ROLES or found.get("aria-hidden", "").lower() == "true":
-        return True
+        return "surely"
     if re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"\shidden(?=[\s/=]|$)", " " + attributes):
-        return True
+        return "surely"
     names = re.sub(r"([a-z])([A-Z])", r"\1 \2", found.get("class", "") + " " + found.get("id", ""))
-    return not AROUND_WORDS.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    words = AROUND_WORDS.intersection(re.split(r"[^a-z]+", names.lower()))
+    return "" if not words else "words" if words - TALK_WORDS else "talk"
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -64,13 +68,47 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in found.split()})])
 
 
-def blocks(html: str) -> Iterator[tuple[str, str, int]]:
+def blocks(html: str) -> list[tuple[str, str, int]]:
     """The text blocks of a page in order: path of the containers around each, text, and characters of it in links.
 
-    Menus, adverts, forms, comments and the like are left out. White space is
-    collapsed and character references are decoded.
+    Menus, adverts, forms, comments and the like are left out. An element that
+    only its class or id marks as such stays if it holds the article. White
+    space is collapsed and character references are decoded.
     """
-    open_: list[tuple[str, str, bool]] = []  # tag, path, left out
+    parts: list[tuple[str, tuple[int, ...]]] = []
+    found = list(_all_blocks(html, parts))
+    beside = {i for i, (kind, _) in enumerate(parts) if kind != "article"}
+    if not beside:
+        return [b[:3] for b in found]
+    held, whole, plain = [0] * len(parts), 0, 0
+    talk = {i for i, (kind, _) in enumerate(parts) if kind == "talk"}
+    for _, text, links, around in found:
+        size = max(0, len(text) - links)
+        whole += size
+        plain += size * beside.isdisjoint(around)
+        for i in around:
+            held[i] += size
+    # The article with most text, unless it is a small card or a reader's comment beside the text.
+    articles = [i for i, (kind, around) in enumerate(parts)
+                if kind == "article" and held[i] and held[i] * (4 if talk.isdisjoint(around) else 1) >= plain]
+    article = max(articles, key=lambda i: (held[i], i), default=None)
+    stays = set() if article is None else {article, *parts[article][1]}
+    for i, (kind, around) in enumerate(parts):
+        if kind == "article" or kind == "words" and 2 * held[i] > whole and (article is None or article in around):
+            stays.add(i)
+    for left in (stays, stays | talk, range(len(parts))):  # a page does not lose all its text
+        if kept := [b[:3] for b in found if all(i in left for i in b[3])]:
+            return kept
+    return []
+
+
+def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+    """The blocks with those that classes and ids mark as no part of the text.
+
+    Elements so marked, and articles, are added to ``marked``: their kind and the
+    places there of those around them. Each block ends with the places around it.
+    """
+    open_: list[tuple[str, str, bool, tuple[int, ...]]] = []  # tag, path, left out, places in marked
     parts: list[str] = []
     linked, at, end = 0, 0, len(html)
     path, out, links = "", False, False
@@ -80,7 +118,7 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
         text, in_links = " ".join(unescape("".join(parts)).split()), linked
         parts, linked = [], 0
         if text:
-            yield path, text, in_links
+            yield path, text, in_links, open_[-1][3] if open_ else ()
 
     while at < end:
         tag = MARKUP.search(html, at)
@@ -112,10 +150,17 @@ def blocks(html: str) -> Iterator[tuple[str, str, int]]:
                     if open_[i][0] in SCOPES:
                         break
                 out = bool(open_) and open_[-1][2]
-            around = out or name in LEFT_OUT or (name == "header" and not any(x[0] in WHOLE for x in open_)) or (
-                len(tag[3]) > 1 and name not in WHOLE and _around(tag[3]))
-            above = open_[-1][1] if open_ else ""
-            open_.append((name, f"{above}/{_step(name, tag[3])}" if name in CONTAINERS else above, around))
+            around = out or name in LEFT_OUT or (name == "header" and not any(x[0] in WHOLE for x in open_))
+            above, places = (open_[-1][1], open_[-1][3]) if open_ else ("", ())
+            kind = _around(tag[3]) if len(tag[3]) > 1 and not around else ""
+            if name in WHOLE:
+                kind = "article" if name in ("article", "main") and not kind else ""
+            if kind == "surely":
+                around = True
+            elif kind and not around:
+                marked.append((kind, places))
+                places = (*places, len(marked) - 1)
+            open_.append((name, f"{above}/{_step(name, tag[3])}" if name in CONTAINERS else above, around, places))
             if name in RAW:
                 close = re.compile(f"</{name}", re.I).search(html, at)
                 at = close.start() if close else end
@@ -145,7 +190,7 @@ def container_scores(html: str) -> dict[str, float]:
 
 def main_text(html: str, path: str | None) -> str:
     """The blocks within the container ``path``; where the page has no such container, within its own best one."""
-    found = list(blocks(html))
+    found = blocks(html)
     within = lambda p: "\n".join(t for where, t, _ in found if where == p or where.startswith(p + "/"))
     text = within(path) if path else ""
     if not text and found:

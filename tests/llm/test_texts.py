@@ -130,6 +130,18 @@ def test_main_text_without_its_surroundings(spark):
     assert html_text.extract(pages.limit(0)).count() == 0
 
 
+def test_class_words_do_not_drop_the_article():
+    text, other = "A sentence of the article. " * 9, "Something else. " * 3
+    read = lambda html: html_text.main_text(html, None)
+    for around in ('class="has-sidebar"', 'class="no-sidebar"', 'id="content-with-nav"', 'class="comments-open"'):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div {around}><{tag}><p>{text}</p></{tag}><div class="sidebar">{other}</div></div></body>'
+            assert read(page) == text.strip()
+    card = f'<div class="related"><article><p>{other}</p></article></div>'
+    talk = f'<div id="comments"><article class="comment"><p>{text * 5}</p></article></div>'
+    assert read(f"<body><div><p>{text}</p>{card}{talk}</div></body>") == text.strip()
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(i, "big" if i % 10 else ("small" if i % 20 else None), 100 + i % 7, "x") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n int, position string")
