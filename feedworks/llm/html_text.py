@@ -2,7 +2,8 @@
 
 Pages of one host share a layout. Every page scores its containers by the text
 they hold outside links; the scores are added up per host and generalised path
-of tags and classes, and each page is then read through the best path of its host.
+of tags and classes. The best path is widened to the outermost container that adds
+only parts of the article, such as its heading, and the host's pages are read through it.
 """
 
 from __future__ import annotations
@@ -10,11 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from feedworks.llm.shared import add_columns, saved
 
@@ -44,6 +48,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTAINERS = frozenset("article body div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Open elements that a new one ends: an item ends the item before it, a block ends a paragraph.
 ENDS = {"li": ("li", "p"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 SCOPES = frozenset("table ul ol dl article section div main body".split())
@@ -68,8 +73,9 @@ def _step(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in found.split()})])
 
 
-def blocks(html: str) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order: path of the containers around each, text, and characters of it in links.
+def blocks(html: str) -> list[tuple[str, str, int, str]]:
+    """The text blocks of a page in order: path of the containers around each, text, characters of it in links,
+    and whether it is a ``heading``, in the header of the ``site``, or neither.
 
     Menus, adverts, forms, comments and the like are left out. An element that
     only its class or id marks as such stays if it holds the article. White
@@ -79,10 +85,10 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
     found = list(_all_blocks(html, parts))
     beside = {i for i, (kind, _) in enumerate(parts) if kind != "article"}
     if not beside:
-        return [b[:3] for b in found]
+        return [b[:4] for b in found]
     held, whole, plain = [0] * len(parts), 0, 0
     talk = {i for i, (kind, _) in enumerate(parts) if kind == "talk"}
-    for _, text, links, around in found:
+    for _, text, links, _, around in found:
         size = max(0, len(text) - links)
         whole += size
         plain += size * beside.isdisjoint(around)
@@ -97,12 +103,12 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
         if kind == "article" or kind == "words" and 2 * held[i] > whole and (article is None or article in around):
             stays.add(i)
     for left in (stays, stays | talk, range(len(parts))):  # a page does not lose all its text
-        if kept := [b[:3] for b in found if all(i in left for i in b[3])]:
+        if kept := [b[:4] for b in found if all(i in left for i in b[4])]:
             return kept
     return []
 
 
-def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterator[tuple[str, str, int, tuple[int, ...]]]:
+def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterator[tuple[str, str, int, str, tuple[int, ...]]]:
     """The blocks with those that classes and ids mark as no part of the text.
 
     Elements so marked, and articles, are added to ``marked``: their kind and the
@@ -118,7 +124,10 @@ def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterato
         text, in_links = " ".join(unescape("".join(parts)).split()), linked
         parts, linked = [], 0
         if text:
-            yield path, text, in_links, open_[-1][3] if open_ else ()
+            tags = [x[0] for x in open_]
+            outer = next((t for t in tags if t in ("header", "article", "main")), "")
+            kind = "site" if outer == "header" else "" if HEADINGS.isdisjoint(tags) else "heading"
+            yield path, text, in_links, kind, open_[-1][3] if open_ else ()
 
     while at < end:
         tag = MARKUP.search(html, at)
@@ -169,14 +178,14 @@ def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterato
     yield from flush()
 
 
-def container_scores(html: str) -> dict[str, float]:
-    """For each container path of a page, the share of the page's text that it holds, favouring the innermost.
+def container_scores(found: list[tuple[str, str, int, str]]) -> dict[str, float]:
+    """For each container path of a page's blocks, the share of the page's text that it holds, favouring the innermost.
 
     Text in links counts against a container.
     """
     scores: dict[str, float] = {}
     held: dict[str, int] = {}
-    for path, text, links in blocks(html):
+    for path, text, links, _ in found:
         held[path] = held.get(path, 0) + len(text) - 2 * links
     for path, weight in held.items():
         steps = path.split("/")
@@ -188,17 +197,64 @@ def container_scores(html: str) -> dict[str, float]:
     return {k: s / whole for k, s in scores.items()}
 
 
+def own_texts(found: list[tuple[str, str, int, str]]) -> dict[str, tuple[int, bool, bool]]:
+    """For each path with text of its own: a checksum of that text, whether it is all
+    headings, and whether it is no part of an article (mostly links, or the site's header)."""
+    own: dict[str, list[tuple[str, str, int, str]]] = {}
+    for block in found:
+        own.setdefault(block[0], []).append(block)
+    return {
+        path: (crc32("\n".join(b[1] for b in held).encode("utf-8", "replace")), all(b[3] == "heading" for b in held),
+               any(b[3] == "site" for b in held) or 2 * sum(b[2] for b in held) > sum(len(b[1]) for b in held))
+        for path, held in own.items()
+    }
+
+
+def widened(path: str, found: list[tuple[str, str, int, str]]) -> str:
+    """The outermost container around ``path`` that adds only parts of the article, as far as one page shows it:
+    no links, no site header, and directly in the body only headings."""
+    steps, least = path.split("/"), 1
+    for other, (_, heading, foreign) in own_texts(found).items():
+        shared = len(commonprefix([steps, other.split("/")]))
+        if shared < len(steps) and (foreign or not heading and steps[shared - 1].split(".")[0] in ("", "body")):
+            least = max(least, shared + 1)
+    return "/".join(steps[:least])
+
+
 def main_text(html: str, path: str | None) -> str:
-    """The blocks within the container ``path``; where the page has no such container, within its own best one."""
+    """The blocks within the container ``path`` (empty: the whole page); where the page has no such container, within its own best one."""
     found = blocks(html)
-    within = lambda p: "\n".join(t for where, t, _ in found if where == p or where.startswith(p + "/"))
-    text = within(path) if path else ""
+    within = lambda p: "\n".join(t for where, t, *_ in found if where == p or where.startswith(p + "/"))
+    text = within(path) if path is not None else ""
     if not text and found:
-        scores = container_scores(html)
-        text = within(max(scores, key=scores.get)) if scores else "\n".join(t for _, t, _ in found)
+        scores = container_scores(found)
+        text = within(widened(max(scores, key=scores.get), found) if scores else "")
     return text
 
 
+def host_paths(votes: DataFrame) -> DataFrame:
+    """Per ``host`` the container ``path`` with the best score, widened by the parts of the article around it.
+
+    ``votes`` has a row per page and path: ``score``, and of the path's own text ``sum``, ``heading`` and
+    ``foreign`` as in :func:`own_texts`. Text that stays the same while the host's pages differ is no part
+    of an article; nor is text in the body that is not seen to differ, unless it is a heading. Paths on
+    less than a twentieth of the pages do not hold the others back.
+    """
+    paths = saved(votes.groupBy("host", "path").agg(
+        F.sum("score").alias("score"), F.count("sum").alias("n"), (F.min("sum") != F.max("sum")).alias("differs"),
+        F.min("heading").alias("heading"), (F.avg(F.col("foreign").cast("int")) > 0.5).alias("foreign")))
+    best = paths.groupBy("host").agg(F.max(F.struct("score", "path"))["path"].alias("best"), F.max("differs").alias("differ"), F.max("n").alias("pages"))
+    steps = F.split("best", "/")
+    shared = F.array_position(F.zip_with(steps, F.split("path", "/"), lambda a, b: a.eqNullSafe(b)), False).cast("int") - 1
+    # Paths that leave the best one before its end; for the others nothing is shared in this sense.
+    around = paths.join(best, "host").withColumn("shared", F.when((shared > 0) & (shared < F.size(steps)), shared))
+    in_body = F.element_at(steps, F.col("shared")).rlike(r"^(body)?(\.|$)")
+    same = ~F.col("differs") & ((F.col("differ") & (F.col("n") > 1)) | (in_body & ~F.col("heading")))
+    stops = (F.col("n") * 20 >= F.col("pages")) & (F.col("n") > 0) & (F.col("foreign") | same)
+    least = F.coalesce(F.max(F.when(stops, F.col("shared") + 1)), F.lit(1))
+    return around.groupBy("host", "best").agg(least.alias("least")).select("host", F.array_join(F.slice(steps, 1, F.col("least")), "/").alias("path"))
+
+
 def extract(pages: DataFrame, html: str = "html", url: str = "url", keep: list[str] | None = None) -> DataFrame:
     """``pages`` with their main ``text``, read through the container path that their host's pages agree on.
 
@@ -207,15 +263,19 @@ def extract(pages: DataFrame, html: str = "html", url: str = "url", keep: list[s
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z]+://([^/:?#]+)", 1)), F.lit(""))
     kept = [c for c in (pages.columns if keep is None else keep) if c != "text"]
-    vote = StructType([StructField("path", StringType()), StructField("score", DoubleType())])
+    vote = StructType.fromDDL("path string, score double, sum long, heading boolean, foreign boolean")
+
+    def page_votes(page: str) -> list[dict]:
+        found = blocks(page)
+        scores, own = container_scores(found), own_texts(found)
+        none = (None, None, None)
+        return [dict(zip(vote.names, (p, scores.get(p), *own.get(p, none)))) for p in {**scores, **own}] if scores else []
 
-    def scores(column: pa.Array) -> list[pa.Array]:
-        rows = [[{"path": p, "score": s} for p, s in container_scores(x.as_py() or "").items()] for x in column]
-        return [pa.array(rows, pa.list_(pa.struct([("path", pa.string()), ("score", pa.float64())])))]
+    def count(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([page_votes(x.as_py() or "") for x in column], to_arrow_type(ArrayType(vote)))]
 
-    scored = add_columns(pages.select(host.alias("host"), F.col(html).alias("html")), ["html"], [StructField("votes", ArrayType(vote))], scores, ["host"])
-    votes = scored.select("host", F.explode("votes").alias("v")).groupBy("host", "v.path").agg(F.sum("v.score").alias("score"))
-    best = saved(votes.groupBy("host").agg(F.max(F.struct("score", "path")).alias("best")).select("host", "best.path"))
+    scored = add_columns(pages.select(host.alias("host"), F.col(html).alias("html")), ["html"], [StructField("votes", ArrayType(vote))], count, ["host"])
+    best = saved(host_paths(scored.select("host", F.inline("votes"))))
     packed = pages.select(F.struct(*kept).alias("row"), host.alias("host"), F.col(html).alias("html")).join(best, "host", "left")
 
     def read(column: pa.Array, paths: pa.Array) -> list[pa.Array]:

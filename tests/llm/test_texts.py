@@ -142,6 +142,21 @@ def test_class_words_do_not_drop_the_article():
     assert read(f"<body><div><p>{text}</p>{card}{talk}</div></body>") == text.strip()
 
 
+def test_titles_and_parts_beside_the_longest_one_stay(spark):
+    layouts = [
+        '<div class="wrap"><div class="line">Call us now</div><div class="post"><h1>{t}</h1><div class="body"><p>{x}</p></div></div></div>',
+        "<header>Site</header><main><h1>{t}</h1><article><p>{x}</p></article></main><div>Imprint</div>",
+        '<div class="post"><div class="head">{t}</div><div class="body">{x}</div></div><div class="end">Imprint</div>',
+        '<h1>{t}</h1><div class="body">{x}</div>',
+    ]
+    want = {(k, i): (f"Title {i}", f"Sentence {i} of the article. " * 40) for k in range(4) for i in range(3)}
+    rows = [(k, i, f"http://h{k}.example/{i}", f"<html><body>{layouts[k].format(t=t, x=x)}</body></html>") for (k, i), (t, x) in want.items()]
+    pages = spark.createDataFrame(rows, "k int, i int, url string, html string")
+    got = {(r.k, r.i): r.text for r in html_text.extract(pages).collect()}
+    assert got == {key: f"{t}\n{x.strip()}" for key, (t, x) in want.items()}
+    assert [html_text.main_text(r[3], None) for r in rows if r[0]] == [got[r[:2]] for r in rows if r[0]]
+
+
 def test_mix_reaches_its_weights(spark):
     rows = [(i, "big" if i % 10 else ("small" if i % 20 else None), 100 + i % 7, "x") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n int, position string")
