@@ -27,16 +27,17 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Raise small sources: every document is used at least once, those of small
-    sources up to twice, in the order of the mix within each file."""
-    mixed = mixing.mix(docs, F.col("source"), mixing.words(F.col("text")), repeats=mixing.REPEATS)
-    return mixed.sortWithinPartitions("position").select(docs.columns)
+    """Raise sources of few tokens: every document is used at least once, those of small
+    sources up to twice, in the order of the mix within each file. The texts are
+    encoded here, once each, and go on as piece ids."""
+    ids = saved(pieces.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id", "lang", "source"]))
+    mixed = mixing.mix(ids, F.col("source"), pieces.count("ids"), repeats=mixing.REPEATS)
+    return mixed.sortWithinPartitions("position").select(ids.columns)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, with the number of ids of each."""
-    ids = pieces.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id", "lang", "source"])
-    return ids.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    """The piece ids of each text of the mix, with their number."""
+    return docs.withColumn("n_tokens", pieces.count("ids"))
 
 
 STAGES = [

@@ -14,7 +14,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.shared import saved
+from feedworks.llm import pieces
+from feedworks.llm.shared import saved, tokenizer_file
 
 #: Tokens that a block holds on average.
 BLOCK_TOKENS = 100_000
@@ -24,11 +25,6 @@ TRIED, STEPS = 31, 4
 REPEATS = 2.0
 
 
-def words(text: Column) -> Column:
-    """Size of a text in words, counted by its spaces."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1
-
-
 def find_exponent(sources: DataFrame, entropy: float | None = None, repeats: float | None = None) -> float:
     """The largest exponent in 0..1 whose mix has at least ``entropy`` (as a part
     of that of equal shares), or the smallest whose sources are each passed over
@@ -96,8 +92,12 @@ def mix(docs: DataFrame, source: Column, tokens: Column, entropy: float | None =
     return used.select("row.*", "source_weight", "pass", "position")
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all documents in which no source is repeated more than twice as often as another."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sized = docs.select("doc_id", "source", words(F.col("text")).alias("n_words"))
-    return mix(sized, F.col("source"), F.col("n_words"), repeats=REPEATS)
+def source_mix(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The mix of all documents in which no source is repeated more than twice as often as another, by tokens.
+
+    ``tokenizers`` is the folder of the model file (default: TOKENIZER_DIR).
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
+    ids = pieces.encode(docs, tokenizer_file("piece_bpe_32k.model", tokenizers), keep=["doc_id", "source"])
+    sized = saved(ids.select("doc_id", "source", pieces.count("ids").alias("n_tokens")))
+    return mix(sized, F.col("source"), F.col("n_tokens"), repeats=REPEATS)

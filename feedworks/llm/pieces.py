@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
@@ -210,6 +210,11 @@ def encode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", ke
     return add_columns(df, [text], [StructField(ids, BinaryType())], compute, keep)
 
 
+def count(ids: str) -> Column:
+    """Number of piece ids in a column of the format of :func:`encode`."""
+    return (F.length(ids) / 4).cast("long")
+
+
 def decode(df: DataFrame, model: bytes, ids: str = "ids", text: str = "decoded", keep: list[str] | None = None) -> DataFrame:
     """``df`` with the text of its piece ids (the format of :func:`encode`); null ids give an empty text."""
 
@@ -229,6 +234,6 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     out = decode(encode(docs, model, keep=["doc_id"]), model)
     return out.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        "doc_id", count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -168,3 +168,10 @@ def test_mix_reaches_its_weights(spark):
     half = mixing.mix(docs, F.col("source"), F.col("n"), entropy=0.9, budget=300_000).agg(F.sum("n")).first()[0]
     assert half == pytest.approx(300_000, rel=0.01)
     assert mixing.mix(docs.limit(0), F.col("source"), F.col("n"), repeats=2.0).count() == 0
+
+
+def test_texts_without_spaces_count_by_their_tokens(spark, tmp_path):
+    rows = [(i, "語の間に空白がない文" * 30, "ja") for i in range(20)] + [(i, "some words of a text " * 5, "en") for i in range(20, 40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    weights = {r.source: r.source_weight for r in mixing.source_mix(spark, str(tmp_path)).select("source", "source_weight").distinct().collect()}
+    assert weights["ja"] > weights["en"]
