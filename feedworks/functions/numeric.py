@@ -32,3 +32,11 @@ def text_to_int(c: Column, type_name: str = "int") -> Column:
     """Trimmed text as sign and digits within the integer type's range, else NULL."""
     t = strip_ws(c)
     return F.when(t.rlike(_INT_TEXT), t.try_cast(type_name))
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of double amounts as decimals, so the order of the rows cannot change its
+    last digits. Amounts too large for that are added as they are."""
+    exact = c.try_cast("decimal(28,6)")
+    small, large = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), c))
+    return F.coalesce(small + large, small, large)

@@ -7,6 +7,8 @@ Spec files are rows of the ``entity_specs`` table keyed by ``spec_path``.
 FILE_SOURCE = "fernhill_files"
 ZONED_FILE_SOURCE = "quillmark_files"
 DB_SOURCE = "larkspur_db"
+# A file source that always delivers all its rows, one file per day and entity.
+EXTRACT_SOURCE = "tarnholt_full"
 
 # Entity specs of each source.
 CUSTOMERS_SPEC = "/config/fernhill_files/customers.json"

@@ -388,7 +388,8 @@ FROM db_extract""", "product_id, transaction_date", "product_category, sales_amo
 BUILD_GOLD_MONTHLY_SALES_SQL = f"""
 SELECT CAST(year(timezone('UTC', transaction_date)) AS INTEGER) AS record_year,
        CAST(month(timezone('UTC', transaction_date)) AS INTEGER) AS record_month,
-       {clean('product_category')} AS product_category, currency, count(*) AS sales, sum(sales_amount) AS total_amount
+       {clean('product_category')} AS product_category, currency, count(*) AS sales,
+       CAST(sum(CAST(sales_amount AS DECIMAL(28, 6))) AS DOUBLE) AS total_amount
 FROM ({STANDARDIZE_SALES_TRANSACTIONS_VALUES_SQL} UNION ALL {STANDARDIZE_ZONED_SALES_VALUES_SQL}
       UNION ALL {STANDARDIZE_DB_SALES_VALUES_SQL})
 GROUP BY ALL

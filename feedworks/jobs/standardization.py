@@ -3,6 +3,8 @@ source run."""
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,24 @@ from feedworks.jobs import config as cfg
 from feedworks.jobs.common import Data
 from feedworks.operators.conform import entity_columns
 from feedworks.operators.specs import EntitySpec
-from feedworks.plans.run import Run
+from feedworks.plans.run import Run, now
 from feedworks.plans.standardize import (
+    OUTCOME_SCHEMA,
     outcomes_frame,
     run_entity,
     standardize,
+    standardize_all,
+    standardize_entity,
     standardize_source,
 )
 from feedworks.sinks import audit
+from feedworks.sinks.absent import append_absent
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sources.tables import feed_of_source
 
+# Buckets of the sales table, by product and time.
+SALES_BUCKETS = 8
+
 
 def entity_job(
     spark: SparkSession,
@@ -108,6 +117,40 @@ def standardize_source_run(spark: SparkSession, data_dir: str, lake: Lakehouse |
     return outcomes_frame(spark, outcomes)
 
 
+def standardize_active_sources(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Every entity of every active source in one run, each source read once.
+
+    Failing specs and sources are reported and do not stop the others."""
+    data = Data(spark, data_dir)
+    bronze = lambda source: data.db_extract if source == cfg.DB_SOURCE else feed_of_source(data.vendor_feed, source)
+    found = standardize_all(spark, data.control_entries, data.entity_specs, bronze, Run.start(), lake or Lakehouse.isolated(spark))
+    return spark.createDataFrame([(source, *astuple(o)) for source, o in found], f"source_name string, {OUTCOME_SCHEMA}")
+
+
+def standardize_new_landings(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Sales of the files landed in each month, added to silver if it lacks them.
+
+    One run per month and source. Returns silver with the month whose run added each sale."""
+    data = Data(spark, data_dir)
+    lake = lake or Lakehouse.isolated(spark)
+    table = lake.target(spark, "silver", "sales_transactions")
+    sources = {cfg.FILE_SOURCE: data.spec(cfg.SALES_SPEC), cfg.ZONED_FILE_SOURCE: data.spec(cfg.ZONED_SALES_SPEC)}
+    month = F.regexp_extract("feed_file", r"^/inbox/[^/]+/([0-9]{4}-[0-9]{2})-", 1)
+    landed = data.vendor_feed.where(month != "").select(month.alias("month")).distinct().orderBy("month")
+    for month in (r["month"] for r in landed.collect()):  # a row per month
+        run = Run.start()
+        for source, spec in sources.items():
+            rows = feed_of_source(data.vendor_feed, source, landed=f"{month}-")
+            sales = standardize_entity(rows, spec, source, run, data.zone(source, spec.entity_name))
+            count = append_absent(sales, table, spec.primary_keys, source, SALES_BUCKETS)
+            audit.record(spark, lake, [audit.AuditEntry(run.run_id, source, "standardize", "SUCCESS", spec.entity_name, spec.path,
+                                                        record_count=count, started_at=run.run_ts, finished_at=now(), mark_value=f"{month}-01")])
+    runs = spark.table(lake.table("audit", audit.AUDIT_TABLE)).where("run_kind = 'standardize'").groupBy("run_id").agg(
+        F.max("mark_value").try_cast("date").alias("run_month"))
+    silver = spark.table(table).where(F.col("source_name").isin(*sources))
+    return silver.join(runs, "run_id", "left").select(*silver.columns, "run_month")
+
+
 def strict_mode_standardize(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each file-source entity standardized in strict mode: an entity with a
     value that does not fit its declared type fails as a whole instead of

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions import clean_text
+from feedworks.functions.numeric import exact_sum
 from feedworks.jobs import config as cfg
 from feedworks.jobs.common import Data
 from feedworks.jobs.ingestion import DB_COLUMNS, bronze_of_database
@@ -16,6 +17,7 @@ from feedworks.jobs.loads import CUSTOMER_COLUMNS, db_customer_versions
 from feedworks.operators import runlog
 from feedworks.operators.conform import with_periods
 from feedworks.operators.history import change_periods
+from feedworks.operators.linking import link_records
 from feedworks.plans.erasure import erase_keys
 from feedworks.plans.run import Run
 from feedworks.plans.standardize import standardize
@@ -31,11 +33,21 @@ SALES_SPECS = {
 }
 
 
+CUSTOMER_SPECS = {
+    cfg.FILE_SOURCE: cfg.CUSTOMERS_SPEC,
+    cfg.ZONED_FILE_SOURCE: cfg.ZONED_CUSTOMERS_SPEC,
+    cfg.DB_SOURCE: cfg.DB_CUSTOMERS_SPEC,
+}
+
+
+def bronze_rows(d: Data, source_name: str) -> DataFrame:
+    return d.db_extract if source_name == cfg.DB_SOURCE else feed_of_source(d.vendor_feed, source_name)
+
+
 def standardized_sales(d: Data, source_name: str) -> DataFrame:
     """The standardized sales of one source, one row per sale."""
     spec = d.spec(SALES_SPECS[source_name])
-    bronze = d.db_extract if source_name == cfg.DB_SOURCE else feed_of_source(d.vendor_feed, source_name)
-    return standardize(bronze, spec, d.zone(source_name, spec.entity_name))
+    return standardize(bronze_rows(d, source_name), spec, d.zone(source_name, spec.entity_name))
 
 
 def build_gold_monthly_sales(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
@@ -48,13 +60,32 @@ def build_gold_monthly_sales(spark: SparkSession, data_dir: str, lake: Lakehouse
         with_periods(sales, "transaction_date")
         .withColumn("product_category", clean_text(F.col("product_category")))
         .groupBy("record_year", "record_month", "product_category", "currency")
-        .agg(F.count(F.lit(1)).alias("sales"), F.sum("sales_amount").cast("double").alias("total_amount"))
+        .agg(F.count(F.lit(1)).alias("sales"), exact_sum(F.col("sales_amount").cast("double")).alias("total_amount"))
     )
     table = lake.target(spark, "gold", "monthly_sales")
     replace_table(monthly, table)
     return spark.table(table)
 
 
+def link_customers_across_sources(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Customers that several vendors hold under their own keys, with one master key per person.
+
+    They agree on the postal code, and on the phone number or the name."""
+    d = Data(spark, data_dir)
+    columns = ("customer_id", "customer_name", "phone_number", "postal_code")
+    customers = []
+    for source, path in CUSTOMER_SPECS.items():
+        spec = d.spec(path)
+        found = standardize(bronze_rows(d, source), spec, d.zone(source, spec.entity_name)).select(*columns)
+        customers.append(found.where("customer_id <> ''").withColumn("source_name", F.lit(source)))
+    links = link_records(staged(reduce(DataFrame.unionByName, customers)), ("source_name", "customer_id"),
+                         [("postal_code", "phone_number"), ("postal_code", "customer_name")])
+    table = (lake or Lakehouse.isolated(spark)).target(spark, "gold", "customer_links")
+    replace_table(links.select("source_name", "customer_id", F.col("master_source_name").alias("master_source"),
+                               F.col("master_customer_id").alias("master_id"), "members"), table)
+    return spark.table(table)
+
+
 def build_customer_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each database customer's periods of unchanged standardized values."""
     d = Data(spark, data_dir)

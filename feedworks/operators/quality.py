@@ -1,4 +1,4 @@
-"""Row rules, valid/rejected split and the quality gate."""
+"""Rules on rows and between rows, valid/rejected split and the quality gate."""
 
 from __future__ import annotations
 
@@ -25,6 +25,46 @@ NON_NEGATIVE_AMOUNT = Rule("non_negative_amount", "sales_amount >= 0")
 HAS_TRANSACTION_DATE = Rule("has_transaction_date", "transaction_date IS NOT NULL")
 
 
+@dataclass(frozen=True)
+class Unique:
+    """No two rows agree on ``columns``. All rows of a repeated value fail, and so
+    do those whose last column is NULL or empty."""
+
+    name: str
+    columns: Sequence[str]
+
+
+@dataclass(frozen=True)
+class References:
+    """Some row of ``known`` has the same ``columns``. Rows whose last column is NULL or empty fail."""
+
+    name: str
+    columns: Sequence[str]
+    known: DataFrame
+
+
+def check_between_rows(df: DataFrame, rules: Sequence[Unique | References]) -> DataFrame:
+    """Add ``failed_rules``, the names of the rules that a row fails, in rule order.
+
+    Each rule is one aggregation and one join. A uniqueness rule joins the
+    repeated values alone, and a reference rule the distinct known values. So a
+    value that much of the table shares is a single row on the other side, and
+    adaptive execution can split the rows that look for it.
+    """
+    passed = [f"_rule{i}" for i in range(len(rules))]
+    for rule, flag in zip(rules, passed):
+        keys = list(rule.columns)
+        if isinstance(rule, Unique):
+            found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        else:
+            found = rule.known.select(*keys).distinct()
+        df = df.join(found.withColumn(flag, F.lit(True)), keys, "left")
+        good = F.col(flag).isNull() if isinstance(rule, Unique) else F.col(flag).isNotNull()
+        df = df.withColumn(flag, good & F.coalesce(F.col(keys[-1]) != "", F.lit(False)))
+    names = F.array(*[F.when(~F.col(flag), F.lit(r.name)) for r, flag in zip(rules, passed)]).cast("array<string>")
+    return df.withColumn("failed_rules", F.filter(names, lambda x: x.isNotNull())).drop(*passed)
+
+
 def failed_rules(rules: Sequence[Rule]) -> Column:
     """Names of the rules a row fails, in rule order (empty when none)."""
     names = F.array(*[F.when(~r.passes(), F.lit(r.name)) for r in rules]) if rules else F.array()

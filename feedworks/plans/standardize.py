@@ -12,7 +12,7 @@ in the same pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,9 +20,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.operators.conform import LINEAGE_COLUMNS, add_lineage, conform
-from feedworks.operators.control import source_rows
+from feedworks.operators.conform import LINEAGE_COLUMNS, add_lineage, conform, entity_columns
+from feedworks.operators.control import by_entity, source_rows
 from feedworks.operators.dedup import deduplicate
+from feedworks.operators.entities import entities_together
 from feedworks.operators.names import resolve
 from feedworks.operators.quality import Rule, gate, split_valid
 from feedworks.operators.specs import EntitySpec, SpecError, load_specs
@@ -30,7 +31,7 @@ from feedworks.plans import transforms
 from feedworks.plans.run import Run, now
 from feedworks.sinks import audit
 from feedworks.sinks.lakehouse import Lakehouse
-from feedworks.sinks.writes import append_counted, replace_partitions
+from feedworks.sinks.writes import append_counted, replace_partitions, shared_columns
 
 
 def standardize(
@@ -242,6 +243,72 @@ def _run_specs(
         ))
 
 
+def named_specs(rows: list[dict], specs: DataFrame) -> dict[str, tuple[str | None, dict]]:
+    """``{file: (body, control row)}`` of a source's spec files, with the first row by
+    entity that names each. A file that is named but absent has no body."""
+    found: dict[str, tuple[str | None, dict]] = {}
+    for row in sorted(rows, key=lambda r: r["entity_name"]):
+        path = (row["mapping_config_path"] or "").strip()
+        if path:
+            files = load_specs(specs, [path]) or ([] if path.endswith("/") else [(path, None)])
+            for file, body in files:
+                found.setdefault(file, (body, row))
+    return found
+
+
+def standardize_all(
+    spark: SparkSession, control: DataFrame, specs: DataFrame, bronze: Callable[[str], DataFrame], run: Run, lake: Lakehouse,
+) -> list[tuple[str, EntityOutcome]]:
+    """Standardize every entity of every active source into the shared silver tables under one run id.
+
+    ``bronze`` gives a source's rows by its name; they are read once for all its
+    entities. A spec or source that fails is recorded and the rest continue. A
+    source without rows or spec files has one failed outcome without a file.
+    Outcomes are appended to the run audit, source by source.
+    """
+    outcomes = []
+    names = by_entity(control).select("source_name").distinct().orderBy("source_name").collect()  # configuration
+    for name in (r["source_name"] for r in names):
+        started = now()
+        try:
+            found = _standardize_together(spark, bronze(name), source_rows(control, name), specs, name, run, lake)
+        except Exception as exc:  # each source is isolated from the others
+            found = [EntityOutcome(None, None, None, "FAILED", _short(exc))]
+        audit.record(spark, lake, [audit.AuditEntry(run.run_id, name, "standardize", o.status, o.entity_name, o.config_file,
+                                                    o.error, o.record_count, started, now()) for o in found])
+        outcomes += [(name, o) for o in found]
+    return outcomes
+
+
+def _standardize_together(
+    spark: SparkSession, bronze: DataFrame, rows: list[dict], specs: DataFrame, source_name: str, run: Run, lake: Lakehouse,
+) -> list[EntityOutcome]:
+    files = named_specs(rows, specs)
+    if not files:
+        raise ValueError(f"no entity spec files found for source {source_name!r}")
+    if bronze.isEmpty():
+        raise ValueError(f"source {source_name!r} has no bronze rows")
+    plugin = {r["entity_name"]: r.get("transformation_module") for r in rows}
+    outcomes, usable = {}, []
+    for path, (body, row) in files.items():
+        try:
+            spec = EntitySpec.parse(body, path)
+            if not spec.entity_name:
+                raise SpecError(f"spec {path} has no entity_name")
+            entity_columns(bronze, spec, zone_of(row))  # raises for a spec that does not fit the source
+            usable.append((spec, zone_of(row)))
+        except Exception as exc:  # each spec is isolated from the others
+            outcomes[path] = EntityOutcome(path, None, None, "FAILED", _short(exc))
+    for (spec, _), rows_of_spec in zip(usable, entities_together(bronze, usable) if usable else []):
+        try:
+            out = transforms.apply(add_lineage(rows_of_spec, source_name, run.run_id, run.run_ts), plugin.get(spec.entity_name))
+            out = shared_columns(out, entity_table(spark, lake, spec.entity_name), ["source_name"])
+            outcomes[spec.path] = EntityOutcome(spec.path, spec.entity_name, write_entity(out, spark, lake, spec.entity_name), "SUCCESS")
+        except Exception as exc:
+            outcomes[spec.path] = EntityOutcome(spec.path, None, None, "FAILED", _short(exc))
+    return [outcomes[path] for path in sorted(outcomes)]
+
+
 def _short(exc: Exception) -> str:
     text = f"{type(exc).__name__}: {exc}"
     return text.splitlines()[0][:500]

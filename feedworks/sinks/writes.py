@@ -18,8 +18,10 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Create the table without rows if it is absent.
+def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = (), fmt: str = "parquet",
+                 buckets: tuple[Sequence[str], int] | None = None) -> None:
+    """Create the table without rows if it is absent. ``buckets`` names columns
+    by which its rows are dealt into a number of buckets, for joins by them.
 
     Writes only ever insert, so a first write that is stopped leaves a table
     that the next run can fill, not files that block its creation.
@@ -28,7 +30,20 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {fmt}{parts}")
+    dealt = f" CLUSTERED BY ({', '.join(f'`{c}`' for c in buckets[0])}) INTO {buckets[1]} BUCKETS" if buckets else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING {fmt}{parts}{dealt}")
+
+
+def shared_columns(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """``df`` with the columns of a table that several sources share: those that
+    ``df`` lacks are NULL, and those that the table lacks are added to it."""
+    spark = df.sparkSession
+    ensure_table(spark, table, df.schema, partition_by)
+    known = spark.table(table).schema
+    new = [f for f in df.schema if f.name not in known.names]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+    return df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in known if f.name not in df.columns})
 
 
 def stage(df: DataFrame) -> str:

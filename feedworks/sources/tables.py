@@ -17,7 +17,8 @@ def source_of_feed_file(path_col=None):
     return F.regexp_extract(c, r"^/inbox/([^/]+)/", 1)
 
 
-def feed_of_source(feed: DataFrame, source_name: str, path_column: str = "feed_file") -> DataFrame:
-    """Bronze rows of one file source (its files sit under ``/inbox/<source>/``).
-    The prefix test is pushed down to the Parquet scan."""
-    return feed.where(F.col(path_column).startswith(f"/inbox/{source_name}/"))
+def feed_of_source(feed: DataFrame, source_name: str, path_column: str = "feed_file", landed: str = "") -> DataFrame:
+    """Bronze rows of one file source (its files sit under ``/inbox/<source>/<day>/``),
+    from files whose landing day begins with ``landed``. The prefix test is pushed
+    down to the Parquet scan."""
+    return feed.where(F.col(path_column).startswith(f"/inbox/{source_name}/{landed}"))

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.sinks.writes import ensure_table, overwrite_partitions
-from feedworks.sources import csv_lines
+from feedworks.sources import csv_lines, file_lines
 
 BATCH_COLUMN = "stream_batch"
 
 
-def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of whole files ``(file_path, value)``.
+def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of lines ``(file_path, split, line)``.
 
-    The text source has a fixed schema, so nothing is inferred; each file is
-    one row, read whole so its header and line numbers stay together.
+    The text source has a fixed schema, so nothing is inferred. A file arrives
+    whole in one micro-batch, large ones read by many tasks.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.options(**file_lines.TEXT_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(landing).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return file_lines.split_lines(reader.text(landing))
 
 
 def relative_path(path: F.Column, root: str) -> F.Column:
@@ -35,13 +34,12 @@ def relative_path(path: F.Column, root: str) -> F.Column:
 
 
 def write_micro_batch(batch: DataFrame, batch_id: int, table: str, columns: Sequence[str], root: str) -> None:
-    """Parse one micro-batch of whole files (each file's header travels with
-    its lines, so no join) and write it to its own bronze partition; a
-    replayed batch overwrites that partition, so every line lands exactly
-    once."""
+    """Parse one micro-batch of files by their own headers and write it to its
+    own bronze partition; a replayed batch overwrites that partition, so every
+    line lands exactly once."""
     spark = batch.sparkSession
-    files = batch.select(relative_path(F.col("file_path"), root).alias("file_path"), "value")
-    rows = csv_lines.file_rows(files, columns).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    lines = file_lines.number_lines(batch.withColumn("file_path", relative_path(F.col("file_path"), root)))
+    rows = csv_lines.to_rows(lines, columns).withColumns({"line_no": F.col("line_no").cast("int"), BATCH_COLUMN: F.lit(batch_id)})
     ensure_table(spark, table, rows.schema, [BATCH_COLUMN])
     overwrite_partitions(rows, table)
 
@@ -58,7 +56,7 @@ def start(
     """Start the landing-folder stream into ``table``.  With
     ``available_now`` it processes what has landed and stops; the checkpoint
     records which files were taken, so a restart resumes after them."""
-    stream = landed_files(spark, landing, max_files_per_trigger)
+    stream = landed_lines(spark, landing, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
         lambda b, i: write_micro_batch(b, i, table, columns, landing)
     ).option("checkpointLocation", checkpoint)
