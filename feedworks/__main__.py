@@ -14,9 +14,9 @@ from pyspark.sql import SparkSession
 
 from feedworks.sinks.lakehouse import Lakehouse
 
-from feedworks.jobs import control_jobs, ingestion, loads, reports, standardization, values, warehouse
+from feedworks.jobs import control_jobs, extracts, ingestion, loads, reports, standardization, values, warehouse
 
-JOB_MODULES = (standardization, ingestion, loads, reports, values, control_jobs, warehouse)
+JOB_MODULES = (standardization, ingestion, loads, reports, values, control_jobs, warehouse, extracts)
 
 
 def available_jobs() -> dict:

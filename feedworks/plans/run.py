@@ -23,3 +23,8 @@ class Run:
 
 def now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def short_error(failure: Exception) -> str:
+    """The first line of an error, for a run's report."""
+    return f"{type(failure).__name__}: {failure}".splitlines()[0][:500]

@@ -28,7 +28,7 @@ from feedworks.operators.names import resolve
 from feedworks.operators.quality import Rule, gate, split_valid
 from feedworks.operators.specs import EntitySpec, SpecError, load_specs
 from feedworks.plans import transforms
-from feedworks.plans.run import Run, now
+from feedworks.plans.run import Run, now, short_error
 from feedworks.sinks import audit
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sinks.writes import append_counted, replace_partitions, shared_columns
@@ -212,7 +212,7 @@ def _run_specs(
                 raise SpecError(f"spec {path} has no entity_name")
             groups.setdefault(spec.entity_name, []).append((path, spec))
         except Exception as exc:  # a broken spec is recorded and skipped
-            results[path] = (EntityOutcome(path, None, None, "FAILED", _short(exc)), started, now())
+            results[path] = (EntityOutcome(path, None, None, "FAILED", short_error(exc)), started, now())
     lake.ensure(spark, "silver")
 
     def run_group(specs: list[tuple[str, EntitySpec]]) -> None:
@@ -224,7 +224,7 @@ def _run_specs(
                                       plugin.get(spec.entity_name))
                 outcome = EntityOutcome(path, spec.entity_name, count, "SUCCESS")
             except Exception as exc:  # each spec is isolated from the others
-                outcome = EntityOutcome(path, None, None, "FAILED", _short(exc))
+                outcome = EntityOutcome(path, None, None, "FAILED", short_error(exc))
             results[path] = (outcome, started, now())
 
     workers = max(1, min(parallelism, len(groups)))
@@ -273,7 +273,7 @@ def standardize_all(
         try:
             found = _standardize_together(spark, bronze(name), source_rows(control, name), specs, name, run, lake)
         except Exception as exc:  # each source is isolated from the others
-            found = [EntityOutcome(None, None, None, "FAILED", _short(exc))]
+            found = [EntityOutcome(None, None, None, "FAILED", short_error(exc))]
         audit.record(spark, lake, [audit.AuditEntry(run.run_id, name, "standardize", o.status, o.entity_name, o.config_file,
                                                     o.error, o.record_count, started, now()) for o in found])
         outcomes += [(name, o) for o in found]
@@ -298,22 +298,17 @@ def _standardize_together(
             entity_columns(bronze, spec, zone_of(row))  # raises for a spec that does not fit the source
             usable.append((spec, zone_of(row)))
         except Exception as exc:  # each spec is isolated from the others
-            outcomes[path] = EntityOutcome(path, None, None, "FAILED", _short(exc))
+            outcomes[path] = EntityOutcome(path, None, None, "FAILED", short_error(exc))
     for (spec, _), rows_of_spec in zip(usable, entities_together(bronze, usable) if usable else []):
         try:
             out = transforms.apply(add_lineage(rows_of_spec, source_name, run.run_id, run.run_ts), plugin.get(spec.entity_name))
             out = shared_columns(out, entity_table(spark, lake, spec.entity_name), ["source_name"])
             outcomes[spec.path] = EntityOutcome(spec.path, spec.entity_name, write_entity(out, spark, lake, spec.entity_name), "SUCCESS")
         except Exception as exc:
-            outcomes[spec.path] = EntityOutcome(spec.path, None, None, "FAILED", _short(exc))
+            outcomes[spec.path] = EntityOutcome(spec.path, None, None, "FAILED", short_error(exc))
     return [outcomes[path] for path in sorted(outcomes)]
 
 
-def _short(exc: Exception) -> str:
-    text = f"{type(exc).__name__}: {exc}"
-    return text.splitlines()[0][:500]
-
-
 OUTCOME_SCHEMA = "config_file string, entity_name string, record_count bigint, status string, error string"
 
 

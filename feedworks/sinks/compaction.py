@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.sources.tables import path_of_file
+
 #: Bytes below which a file is small, and how much goes into a packed one.
 SMALL, PACKED = 64 << 20, 256 << 20
 #: How the catalog names the partition of rows without a value.
@@ -69,7 +71,7 @@ def _pack(rows: DataFrame, scattered: DataFrame, partitions: Sequence[str], fold
 def _point(spark: SparkSession, table: str, partitions: Sequence[str], folder: str) -> None:
     """Let the catalog read every partition written to ``folder`` from there."""
     packed = spark.read.schema(spark.table(table).schema).parquet(folder)
-    place = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("place")
+    place = F.regexp_replace(path_of_file(), "/[^/]*$", "").alias("place")
     for *values, place in packed.select(*(F.col(c).cast("string") for c in partitions), place).distinct().collect():
         spec = ", ".join(f"`{c}` = {_quoted(NO_VALUE if v is None else v)}" for c, v in zip(partitions, values))
         spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {_quoted(place)}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def path_of_file() -> Column:
+    """Path of the file that a row was read from, as it is written on disk; the
+    column that Spark offers is encoded like a URL."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def source_of_feed_file(path_col=None):
     """Source name of a landed file: the folder after ``/inbox/``."""
     c = F.col("feed_file") if path_col is None else path_col

@@ -117,12 +117,15 @@ def test_validation_partitions_rows(spark):
 
 
 def test_source_run_isolates_the_broken_spec(spark):
-    out = {r["config_file"]: r for r in standardization.standardize_source_run(spark, data_dir(SF)).collect()}
+    lake = Lakehouse.isolated(spark)
+    out = {r["config_file"]: r for r in standardization.standardize_source_run(spark, data_dir(SF), lake).collect()}
     assert out["/config/fernhill_files/broken.json"]["status"] == "FAILED"
     assert out["/config/fernhill_files/broken.json"]["entity_name"] is None
     assert "/config/fernhill_files/notes.txt" not in out
     ok = {r["entity_name"] for r in out.values() if r["status"] == "SUCCESS"}
     assert ok == {"customers", "policies", "sales_transactions"}
+    for r in out.values():
+        assert r["entity_name"] is None or r["record_count"] == spark.table(lake.table("silver", r["entity_name"])).count() > 0
 
 
 def test_refresh_rejects_blank_source(spark):
@@ -131,18 +134,21 @@ def test_refresh_rejects_blank_source(spark):
 
 
 def test_refresh_end_to_end(spark):
-    out = ingestion.refresh_source_end_to_end(spark, data_dir(SF)).collect()
-    assert out[0]["stage"] == "ingest" and out[0]["status"] == "SUCCESS" and out[0]["record_count"] > 0
+    lake = Lakehouse.isolated(spark)
+    out = ingestion.refresh_source_end_to_end(spark, data_dir(SF), lake=lake).collect()
+    assert out[0]["stage"] == "ingest" and out[0]["status"] == "SUCCESS"
+    for r in out:
+        table = lake.table("silver", r["entity_name"]) if r["entity_name"] else lake.table("bronze", cfg.FILE_SOURCE)
+        assert r["status"] == "FAILED" or r["record_count"] == spark.table(table).count() > 0
     assert {r["status"] for r in out[1:]} == {"SUCCESS", "FAILED"}
 
 
 def test_strict_mode_fails_whole_entities_with_bad_values(spark):
-    out = {r["entity_name"] or r["config_file"]: r["status"]
-           for r in standardization.strict_mode_standardize(spark, data_dir(SF)).collect()}
-    plain = {r["entity_name"] or r["config_file"]: r["status"]
-             for r in standardization.standardize_source_run(spark, data_dir(SF)).collect()}
-    assert "FAILED" in out.values()
-    assert sum(v == "SUCCESS" for v in out.values()) <= sum(v == "SUCCESS" for v in plain.values())
+    lake = Lakehouse.isolated(spark)
+    out = {r["config_file"].rsplit("/", 1)[1]: r for r in standardization.strict_mode_standardize(spark, data_dir(SF), lake).collect()}
+    for name, column in {"customers.json": "is_active", "policies.json": "policy_start_date", "sales_transactions.JSON": "sales_amount"}.items():
+        assert out[name].status == "FAILED" and column in out[name].error
+        assert not spark.catalog.tableExists(lake.table("silver", name.split(".")[0]))
 
 
 def test_approx_distinct_keys_within_five_percent(spark):

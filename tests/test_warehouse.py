@@ -5,9 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedworks.operators.control import conform_control
 from feedworks.operators.history import change_periods
 from feedworks.operators.runlog import missed_by_runs
 from feedworks.plans import erasure
+from feedworks.plans.load_sources import load_sources
+from feedworks.plans.run import Run
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sinks.writes import append_counted
 from feedworks.sources.readers import read_csv_files
@@ -61,3 +64,18 @@ def test_csv_values_follow_each_files_header(spark, tmp_path):
     rows = read_csv_files(spark, str(tmp_path))
     assert {(r["id"], r["name"]) for r in rows.collect()} == {("1", "ann"), ("2", "bob")}
     assert read_csv_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_sources_that_cannot_be_read_do_not_stop_the_others(spark, tmp_path):
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "x.parquet").write_bytes(b"PAR1 no footer here")
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "x.csv").write_text("id\n7\n", encoding="utf-8")
+    rows = [("a_corrupt", "parquet", "/bad"), ("b_absent", "db", "jdbc:derby:memory:nowhere"), ("c_good", "csv", "/good")]
+    control = conform_control(spark.createDataFrame([(*r, True) for r in rows], "source_name string, source_type string, source_path string, active_flag boolean"))
+    lake, driver = Lakehouse.isolated(spark), {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    out = load_sources(spark, control, "dev", ["id"], lambda url: spark.read.jdbc(url, "T", properties=driver), Run.start(), lake, str(tmp_path))
+    assert {r.source_name: (r.outcome, r.record_count) for r in out.collect()} == {
+        "a_corrupt": ("UNREADABLE", None), "b_absent": ("UNREADABLE", None), "c_good": ("OK", 1)}
+    log = {r.source_name: (r.status, r.error) for r in spark.table(lake.table("audit", "run_log")).collect()}
+    assert log["c_good"] == ("SUCCESS", None) and all(log[s][0] == "FAILED" and log[s][1] for s in ("a_corrupt", "b_absent"))
