@@ -3,6 +3,7 @@ words nearby adjust their score. All of it is built from Spark SQL functions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ KINDS = [
     Kind("local_phone", r"(?<![+0-9A-Za-z.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z-])", 0.3, "phone|tel|call|fax|mobile"),
 ]
 CONTEXT, RAISE, LEAST_SCORE = 40, 0.3, 0.5
+#: No more matches than this lie within CONTEXT characters.
+BEFORE = 8
+NO_SPANS = "array<struct<start:int,order:int,kind:string,end:int,score:double>>"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -64,29 +68,59 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _no_spans() -> Column:
+    return F.array().cast(NO_SPANS)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _groups(items: Column) -> Column:
+    """An array as arrays of about the square root of its length.
+
+    Spark copies an array to add an element. So totals are carried from group to
+    group, and elements are added within one, which keeps texts with very many
+    matches fast."""
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size), lambda first: F.slice(items, first, size))
+
+
+def _carried(totals: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What has been carried to each of ``totals``, from 0, and beyond the last."""
+    start = F.array(F.lit(0))
+    return F.aggregate(totals, start, lambda sums, x: F.concat(sums, F.array(step(F.element_at(sums, -1), x))))
+
+
 def _spans(text: Column, found: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind; ``found`` holds all matches of its pattern in order."""
-    between = F.split(text, kind.pattern, -1)
-    widths = F.zip_with(found, between, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
-    empty = F.array().cast("array<struct<start:int,match:string>>")
+    pairs = F.zip_with(found, F.split(text, kind.pattern, -1), lambda m, gap: F.struct(m.alias("match"), gap.alias("gap")))
+
+    def score(all_of_them: Column, x: Column, i: Column) -> Column:
+        earlier = [F.get(all_of_them, i - back) for back in range(BEFORE, 0, -1)]  # null before the first
+        before = F.concat_ws("", *(part for y in earlier for part in (F.right(y["gap"], F.lit(CONTEXT)), y["match"])))
+        near = F.right(F.concat(before, F.right(x["gap"], F.lit(CONTEXT))), F.lit(CONTEXT))
+        return F.least(F.lit(kind.score) + F.when(near.rlike(f"(?i){kind.words}"), RAISE).otherwise(0.0), F.lit(1.0))
+
+    def scored(matches: Column) -> Column:
+        return F.transform(matches, lambda x, i: F.struct(
+            F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("width"),
+            F.when(_confirmed(kind.name, x["match"]), score(matches, x, i)).alias("score")))
 
     def place(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
-        spans = F.concat(state["spans"], F.array(F.struct(start.alias("start"), x["match"].alias("match"))))
-        return F.struct((start + F.length(x["match"])).alias("at"), spans.alias("spans"))
-
-    matches = F.filter(widths, lambda x: x["match"].isNotNull())
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda s: s["spans"])
-    good = F.filter(placed, lambda x: _confirmed(kind.name, x["match"]))
+        end = start + x["width"]
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"), end.alias("end"), x["score"].alias("score"))
+        spans = F.when(x["score"] >= LEAST_SCORE, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
-    def scored(x: Column) -> Column:
-        first = F.greatest(x["start"] - CONTEXT, F.lit(0))
-        near = F.substring(text, first + 1, x["start"] - first)
-        score = F.lit(kind.score) + F.when(near.rlike(f"(?i){kind.words}"), RAISE).otherwise(0.0)
-        return F.struct(x["start"].alias("start"), F.lit(order).alias("order"), F.lit(kind.name).alias("kind"),
-                        (x["start"] + F.length(x["match"])).alias("end"), F.least(score, F.lit(1.0)).alias("score"))
+    def placed(groups: Column) -> Column:
+        lengths = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), lambda total, x: total + x["gap"] + x["width"]))
+        inside = lambda group, at: F.aggregate(group, F.struct(at.alias("at"), _no_spans().alias("spans")), place, lambda state: state["spans"])
+        return F.flatten(F.zip_with(groups, F.slice(_carried(lengths, lambda a, b: a + b), F.lit(1), F.size(groups)), inside))
 
-    return F.filter(F.transform(good, scored), lambda x: x["score"] >= LEAST_SCORE)
+    return _let(_let(F.filter(pairs, lambda x: x["match"].isNotNull()), scored), lambda x: _let(_groups(x), placed))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:
@@ -99,28 +133,41 @@ def find_personal_data(docs: DataFrame, text: str = "text", spans: str = "spans"
     """
     prefix = "_" * (1 + max(map(len, docs.columns)))  # no column of docs starts like this
     whole = F.coalesce(F.col(text), F.lit(""))
-    none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int,score:double>>")
     need = {"email": F.contains(whole, F.lit("@"))}
     found = {k.name: F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0)) for k in KINDS}
     rows = docs.withColumns({prefix + n: F.when(need.get(n, F.lit(True)), x).otherwise(F.array().cast("array<string>")) for n, x in found.items()})
-    parts = [F.when(F.size(prefix + k.name) > 0, _spans(whole, F.col(prefix + k.name), i, k)).otherwise(none) for i, k in enumerate(KINDS)]
-    return rows.withColumn(spans, F.array_sort(F.concat(*parts))).drop(*(prefix + k.name for k in KINDS))
+    parts = [F.when(F.size(prefix + k.name) > 0, _spans(whole, F.col(prefix + k.name), i, k)).otherwise(_no_spans()) for i, k in enumerate(KINDS)]
+    return rows.withColumn(spans, F.sort_array(F.concat(*parts))).drop(*(prefix + k.name for k in KINDS))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle
     brackets, as ``<EMAIL>``; of overlapping spans the first names the place."""
     prefix = "_" * (1 + max(map(len, docs.columns)))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(state: Column, span: Column) -> Column:
         label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, label))).otherwise(state["parts"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+        before = F.substring(state["text"], state["at"] + 1, span["start"] - state["first"] - state["at"])
+        fresh = span["start"] - state["first"] >= state["at"]
+        return F.struct(state["text"].alias("text"), state["first"].alias("first"), F.greatest(state["at"], span["end"] - state["first"]).alias("at"),
+                        F.when(fresh, F.concat(state["parts"], F.array(before, label))).otherwise(state["parts"]).alias("parts"))
+
+    def cleaned(groups: Column) -> Column:
+        last = F.transform(groups, lambda group: F.array_max(F.transform(group, lambda span: span["end"])))
+
+        def whole(ends: Column) -> Column:
+            def piece(group: Column, i: Column) -> Column:
+                first, end = F.get(ends, i), F.get(ends, i + 1)
+                state = F.struct(F.substring(text, first + 1, end - first).alias("text"), first.alias("first"), F.lit(0).alias("at"),
+                                 F.array().cast("array<string>").alias("parts"))
+                return F.aggregate(group, state, cut, lambda s: F.array_join(s["parts"], ""))
+
+            end = F.element_at(ends, -1)
+            return F.concat(F.array_join(F.transform(groups, piece), ""), F.substring(text, end + 1, F.length(text)))
+
+        return _let(_carried(last, F.greatest), whole)
 
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    clean = F.when(F.size(prefix) > 0, F.aggregate(prefix, start, cut, rest)).otherwise(F.col(text))
+    clean = _let(F.col(prefix), lambda spans: F.when(F.size(spans) > 0, _let(_groups(spans), cleaned)).otherwise(F.col(text)))
     return find_personal_data(docs, text, prefix).withColumn(text, clean).drop(prefix)
 
 
