@@ -41,6 +41,11 @@ AROUND_WORDS = frozenset(
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup promo promoted recommended "
     "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of what such a part holds.
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content header icon icons inner item items left link links list "
+    "main module page panel post posts region right row section site slot stories story text title top unit wrap wrapper".split()
+)
 #: Those of them whose parts may hold more text than the article.
 TALK_WORDS = frozenset("comment comments disqus replies respond".split())
 BLOCKS = frozenset(
@@ -54,17 +59,23 @@ ENDS = {"li": ("li", "p"), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)
 SCOPES = frozenset("table ul ol dl article section div main body".split())
 
 
-def _around(attributes: str) -> str:
-    """How its attributes mark an element as no part of the text: ``surely``, by words
-    of its class or id (``talk`` for readers' comments, else ``words``), or not at all."""
+def _around(tag: str, attributes: str) -> str:
+    """How its attributes mark an element as no part of the text: ``surely``, by words of
+    its class or id (``talk`` for readers' comments, else ``words``), or not at all.
+    The sign is ``weak`` if all such names have other words too, as ``social-history``
+    has, or if they belong to a heading or paragraph."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     if found.get("role", "").lower() in AROUND_ROLES or found.get("aria-hidden", "").lower() == "true":
         return "surely"
     if re.search(r"display\s*:\s*none", found.get("style", "")) or re.search(r"\shidden(?=[\s/=]|$)", " " + attributes):
         return "surely"
-    names = re.sub(r"([a-z])([A-Z])", r"\1 \2", found.get("class", "") + " " + found.get("id", ""))
-    words = AROUND_WORDS.intersection(re.split(r"[^a-z]+", names.lower()))
-    return "" if not words else "words" if words - TALK_WORDS else "talk"
+    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", found.get("class", "") + " " + found.get("id", ""))
+    named = [set(re.findall("[a-z]+", name)) for name in names.lower().split()]
+    words = AROUND_WORDS.intersection(set().union(*named))
+    if not words or not words - TALK_WORDS:
+        return "talk" if words else ""
+    clear = any(name & AROUND_WORDS and name <= AROUND_WORDS | PLAIN_WORDS for name in named)
+    return "words" if clear and tag != "p" and tag not in HEADINGS else "weak"
 
 
 def _step(tag: str, attributes: str) -> str:
@@ -78,15 +89,15 @@ def blocks(html: str) -> list[tuple[str, str, int, str]]:
     and whether it is a ``heading``, in the header of the ``site``, or neither.
 
     Menus, adverts, forms, comments and the like are left out. An element that
-    only its class or id marks as such stays if it holds the article. White
-    space is collapsed and character references are decoded.
+    only its class or id marks as such stays if it holds the article, or if the sign
+    is weak and it lies in the article and is not mostly links. White space is collapsed and character references are decoded.
     """
     parts: list[tuple[str, tuple[int, ...]]] = []
     found = list(_all_blocks(html, parts))
     beside = {i for i, (kind, _) in enumerate(parts) if kind != "article"}
     if not beside:
         return [b[:4] for b in found]
-    held, whole, plain = [0] * len(parts), 0, 0
+    held, linked, whole, plain = [0] * len(parts), [0] * len(parts), 0, 0
     talk = {i for i, (kind, _) in enumerate(parts) if kind == "talk"}
     for _, text, links, _, around in found:
         size = max(0, len(text) - links)
@@ -94,13 +105,16 @@ def blocks(html: str) -> list[tuple[str, str, int, str]]:
         plain += size * beside.isdisjoint(around)
         for i in around:
             held[i] += size
+            linked[i] += min(links, len(text))
     # The article with most text, unless it is a small card or a reader's comment beside the text.
     articles = [i for i, (kind, around) in enumerate(parts)
                 if kind == "article" and held[i] and held[i] * (4 if talk.isdisjoint(around) else 1) >= plain]
     article = max(articles, key=lambda i: (held[i], i), default=None)
     stays = set() if article is None else {article, *parts[article][1]}
     for i, (kind, around) in enumerate(parts):
-        if kind == "article" or kind == "words" and 2 * held[i] > whole and (article is None or article in around):
+        inside = article in around
+        large = kind in ("words", "weak") and 2 * held[i] > whole and (article is None or inside)
+        if kind == "article" or large or kind == "weak" and inside and held[i] >= linked[i]:
             stays.add(i)
     for left in (stays, stays | talk, range(len(parts))):  # a page does not lose all its text
         if kept := [b[:4] for b in found if all(i in left for i in b[4])]:
@@ -161,7 +175,7 @@ def _all_blocks(html: str, marked: list[tuple[str, tuple[int, ...]]]) -> Iterato
                 out = bool(open_) and open_[-1][2]
             around = out or name in LEFT_OUT or (name == "header" and not any(x[0] in WHOLE for x in open_))
             above, places = (open_[-1][1], open_[-1][3]) if open_ else ("", ())
-            kind = _around(tag[3]) if len(tag[3]) > 1 and not around else ""
+            kind = _around(name, tag[3]) if len(tag[3]) > 1 and not around else ""
             if name in WHOLE:
                 kind = "article" if name in ("article", "main") and not kind else ""
             if kind == "surely":

@@ -4,7 +4,6 @@ Arrow batches with columns added."""
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -21,20 +20,25 @@ GROUP_CHARS = 2_000_000
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name below the cluster's checkpoint folder, which the driver
-    and all executors can reach. Sessions that name none (local runs) get a
-    temporary one."""
+    and all executors can reach. Sessions that name none get one in the warehouse."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    root = named or ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="feedworks-"))
+    root = named or ensure_checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints")
     return f"{root.rstrip('/')}/{uuid.uuid4()}"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, written to the shared folder and read back.
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``shared_folder`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def saved(df: DataFrame, path: str | None = None) -> DataFrame:
+    """The rows of ``df``, written to a new shared folder (or ``path``) and read back.
 
     Cuts the lineage, so a lost executor costs no recomputation, and gives the
     planner the true size of the rows.
     """
-    path = shared_folder(df.sparkSession)
+    path = path or shared_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -142,6 +142,16 @@ def test_class_words_do_not_drop_the_article():
     assert read(f"<body><div><p>{text}</p>{card}{talk}</div></body>") == text.strip()
 
 
+def test_parts_of_an_article_stay_whatever_one_word_of_their_class_says():
+    text, other = "A sentence of the article. " * 9, "Something else. " * 3
+    parts = ['<div class="social-history"><p>{}</p></div>', '<h2 id="related-work">{}</h2>', '<p id="menu">{}</p>', '<section class="adReview">{}</section>']
+    gone = ['<div class="social-share">{}</div>', '<div class="ad-slot">{}</div>', '<div id="newsletterSignup">{}</div>', '<ul class="related-reading"><li><a href="x">{}</a></ul>']
+    for part in parts + gone:
+        page = f"<body><article><p>{text}</p>{part.format(other)}<p>{text}</p></article></body>"
+        want = [text.strip(), *([other.strip()] if part in parts else []), text.strip()]
+        assert html_text.main_text(page, None) == "\n".join(want), part
+
+
 def test_titles_and_parts_beside_the_longest_one_stay(spark):
     layouts = [
         '<div class="wrap"><div class="line">Call us now</div><div class="post"><h1>{t}</h1><div class="body"><p>{x}</p></div></div></div>',
