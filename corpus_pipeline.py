@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.llm import language, mixing, personal_data, pieces, simhash
-from feedworks.llm.shared import saved, tokenizer_file
+from feedworks.llm.shared import discard, saved, shared_folder, tokenizer_file
+
+MODEL = "piece_bpe_32k.model"
+TOKENS = "n_tokens of text"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,17 +30,21 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Raise sources of few tokens: every document is used at least once, those of small
-    sources up to twice, in the order of the mix within each file. The texts are
-    encoded here, once each, and go on as piece ids."""
-    ids = saved(pieces.encode(docs, tokenizer_file("piece_bpe_32k.model"), keep=["doc_id", "lang", "source"]))
-    mixed = mixing.mix(ids, F.col("source"), pieces.count("ids"), repeats=mixing.REPEATS)
-    return mixed.sortWithinPartitions("position").select(ids.columns)
+    """Raise sources of few tokens: every document is used at least once, those of
+    small sources up to twice. The files and their rows are in the order of the mix."""
+    ids = pieces.encode(docs, tokenizer_file(MODEL), ids=TOKENS, keep=docs.columns)
+    sized = saved(ids.withColumn(TOKENS, pieces.count(TOKENS)))
+    mixed = mixing.mix(sized, F.col("source"), F.col(TOKENS), repeats=mixing.REPEATS)
+    # Positions run from 0 to 1, with equally many tokens in every stretch.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = mixed.repartitionById(parts, F.floor(F.col("position") * parts).cast("int"))
+    return ordered.sortWithinPartitions("position").select(docs.columns)
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The piece ids of each text of the mix, with their number."""
-    return docs.withColumn("n_tokens", pieces.count("ids"))
+    ids = pieces.encode(docs, tokenizer_file(MODEL), keep=["doc_id", "lang", "source"])
+    return ids.withColumn("n_tokens", pieces.count("ids"))
 
 
 STAGES = [
@@ -50,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each written before the next one reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents, each written before the next one reads it.
+
+    The table of a stage is removed once the next one is written, so no text
+    from before redaction is left behind by the stages."""
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+        path = shared_folder(spark)
+        docs = saved(stage(spark, docs, sf_dir), path)
+        if before is not None:
+            discard(spark, before)
+        before = path
     return docs
