@@ -1,7 +1,7 @@
 """Command line: run a job over a data folder and show or save its result.
 
     python -m feedworks list
-    python -m feedworks run standardize_customers --data-dir /data/feeds [--out /data/out/customers]
+    python -m feedworks run standardize_customers --data-dir /data/feeds [--out /data/out/customers] [--environment dev]
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedworks.sinks.lakehouse import Lakehouse
-
 from feedworks.jobs import control_jobs, extracts, ingestion, loads, reports, standardization, values, warehouse
+from feedworks.sinks.lakehouse import ENVIRONMENT_CATALOGS, Lakehouse
 
 JOB_MODULES = (standardization, ingestion, loads, reports, values, control_jobs, warehouse, extracts)
 
@@ -40,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data-dir", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--environment", choices=ENVIRONMENT_CATALOGS, help="whose tables to write (default: the session's catalog)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'feedworks list'")
     spark = SparkSession.builder.appName(f"feedworks-{args.job}").getOrCreate()
     job = jobs[args.job]
-    tables = {"lake": Lakehouse()} if "lake" in inspect.signature(job).parameters else {}
+    lake = Lakehouse.of_environment(spark, args.environment) if args.environment else Lakehouse()
+    tables = {"lake": lake} if "lake" in inspect.signature(job).parameters else {}
     result = job(spark, args.data_dir, **tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -47,23 +47,40 @@ def apply_full_extracts(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     return spark.table(history)
 
 
+PLACE = ((extracts.DAY, extracts.DAY), ("line_no", "line_no"))
+
+
+def _delivered(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Every delivered row standardized, with the day and line it came in."""
+    return conform(rows, EntitySpec(None, None, PLACE + spec.column_mappings, spec.data_types, semantic_types=spec.semantic_types))
+
+
 def validate_extract_policies(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Every delivered policy with the rules it fails: once per extract, and of a customer in the same day's extract.
 
     Good policies go to silver, the others to quarantine."""
     lines, lake, run = Data(spark, data_dir).extract_lines, lake or Lakehouse.isolated(spark), Run.start()
     bronze = lake.target(spark, "bronze", cfg.EXTRACT_SOURCE)
-    landed = {name: [extracts.land_extract(lines, path, day, name, EXTRACT_COLUMNS, bronze)
-                     for day, path in extracts.extract_files(lines, cfg.EXTRACT_SOURCE, name)] for name in ("customers", "policies")}
-    place = EntitySpec(None, None, ((extracts.DAY, extracts.DAY), ("line_no", "line_no")))
-    with_place = lambda spec: EntitySpec(None, None, place.column_mappings + spec.column_mappings, spec.data_types, semantic_types=spec.semantic_types)
-    policies, customers = (conform(reduce(DataFrame.unionByName, landed[name]), with_place(spec))
-                           for name, spec in (("policies", POLICIES), ("customers", CUSTOMERS)))
-    checked = staged(check_between_rows(policies, [
+    landed = {name: reduce(DataFrame.unionByName, [
+        extracts.land_extract(lines, path, day, name, EXTRACT_COLUMNS, bronze)
+        for day, path in extracts.extract_files(lines, cfg.EXTRACT_SOURCE, name)]) for name in ("customers", "policies")}
+    checked = staged(check_between_rows(_delivered(landed["policies"], POLICIES), [
         Unique("unique_policy", (extracts.DAY, "policy_id")),
-        References("known_customer", (extracts.DAY, "customer_id"), customers)]))
+        References("known_customer", (extracts.DAY, "customer_id"), _delivered(landed["customers"], CUSTOMERS))]))
     good = F.size("failed_rules") == 0
     stamp = lambda rows: add_lineage(rows, cfg.EXTRACT_SOURCE, run.run_id, run.run_ts)
     append_counted(stamp(checked.where(good).select(*POLICY_COLUMNS)), lake.target(spark, "silver", "policies"), ["source_name"])
     append_counted(stamp(checked.where(~good)), lake.target(spark, "quarantine", "policies"), ["source_name"])
     return checked.select(extracts.DAY, "line_no", *POLICY_COLUMNS, "failed_rules")
+
+
+def orphan_policy_report(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Delivered policies whose customer the same day's extract lacks, and the last day that customer was listed.
+
+    No such day means a wrong key; an earlier or later one a customer who left or whose files came apart."""
+    lake = lake or Lakehouse.isolated(spark)
+    policies = validate_extract_policies(spark, data_dir, lake)
+    landed = spark.table(lake.table("bronze", cfg.EXTRACT_SOURCE)).where("extract_name = 'customers'")
+    days = _delivered(landed, CUSTOMERS).where("customer_id <> ''").groupBy("customer_id").agg(F.max(extracts.DAY).alias("customer_known_on"))
+    return policies.where(F.array_contains("failed_rules", "known_customer")).join(days, "customer_id", "left").select(
+        extracts.DAY, "line_no", "policy_id", "customer_id", "customer_known_on")

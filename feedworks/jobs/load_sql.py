@@ -62,6 +62,12 @@ SELECT * EXCLUDE (repeated, orphan), list_filter([CASE WHEN repeated THEN 'uniqu
 FROM judged
 """
 
+ORPHAN_POLICY_REPORT_SQL = f"""
+SELECT extract_day, line_no, policy_id, customer_id,
+       (SELECT max(day) FROM ({EXTRACT_CUSTOMERS_SQL}) c WHERE c.customer_id = v.customer_id AND v.customer_id <> '') AS customer_known_on
+FROM ({VALIDATE_EXTRACT_POLICIES_SQL}) v WHERE list_contains(failed_rules, 'known_customer')
+"""
+
 LOAD_DB_WITHOUT_GAPS_SQL = """
 WITH runs AS (SELECT row_id, updated_at, committed_at, timezone('UTC', greatest(TIMESTAMP '2024-02-01',
     date_trunc('month', timezone('UTC', committed_at)) + INTERVAL 1 MONTH)) AS run_start
@@ -103,6 +109,7 @@ FROM reach GROUP BY a
 LOAD_SQL = {
     "apply_full_extracts": APPLY_FULL_EXTRACTS_SQL,
     "validate_extract_policies": VALIDATE_EXTRACT_POLICIES_SQL,
+    "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
     "load_db_without_gaps": LOAD_DB_WITHOUT_GAPS_SQL,
     "link_customers_across_sources": LINK_CUSTOMERS_SQL,
 }

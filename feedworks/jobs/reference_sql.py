@@ -565,13 +565,6 @@ SELECT file_path,
 FROM l
 """
 
-ORPHAN_POLICY_REPORT_SQL = f"""
-SELECT p.policy_id, p.customer_id, p.product_id, p.policy_start_date
-FROM ({STANDARDIZE_POLICIES_VALUES_SQL}) p
-WHERE p.customer_id IS NULL
-   OR NOT EXISTS (SELECT 1 FROM ({STANDARDIZE_CUSTOMERS_VALUES_SQL}) c WHERE c.customer_id = p.customer_id)
-"""
-
 FEED_FRESHNESS_SQL = f"""
 WITH r AS (
   SELECT regexp_extract(feed_file, '^/inbox/([^/]+)/', 1) AS source_name,
@@ -695,7 +688,6 @@ REFERENCE_SQL = {
     "control_register": CONTROL_REGISTER_SQL,
     "layered_environment_write": LAYERED_ENVIRONMENT_WRITE_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
-    "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
     "feed_freshness": FEED_FRESHNESS_SQL,
     "apply_semantic_tags": APPLY_SEMANTIC_TAGS_SQL,
     "project_and_rename": PROJECT_AND_RENAME_SQL,

@@ -147,25 +147,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_quantiles(d.db_extract, "sub_category", "sales_amt", (0.5, 0.9, 0.99), ("p50", "p90", "p99"))
 
 
-def orphan_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardized policies of the file source whose customer key has no
-    standardized customer row of the same source: broken references that a
-    consumer joining silver tables would silently lose.  A NULL customer key
-    references nothing, so such a policy is listed too.
-
-    Both sides are the entity jobs' deduplicated results; the anti join lets
-    adaptive execution choose a broadcast only once the customer side's real
-    size is measured, and split a customer key holding many policies.
-    """
-    d = Data(spark, data_dir)
-    bronze = feed_of_source(d.vendor_feed, cfg.FILE_SOURCE)
-    customers_spec, policies_spec = d.spec(cfg.CUSTOMERS_SPEC), d.spec(cfg.POLICIES_SPEC)
-    customers = standardize(bronze, customers_spec, d.zone(cfg.FILE_SOURCE, customers_spec.entity_name))
-    policies = standardize(bronze, policies_spec, d.zone(cfg.FILE_SOURCE, policies_spec.entity_name))
-    return policies.join(customers.select("customer_id"), "customer_id", "left_anti").select(
-        "policy_id", "customer_id", "product_id", "policy_start_date")
-
-
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file source: rows landed, the newest landing date (from the landed
     file's folder), the newest sale time after standardization (local times

@@ -131,7 +131,11 @@ def entity_freshness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_customers(spark: SparkSession, keys: Sequence[str], lake: Lakehouse) -> DataFrame:
     """Erase customers, given by their cleaned keys, from every table that holds their data.
 
-    Bronze keeps keys as delivered, so they are cleaned before they are compared."""
+    These are all bronze tables with a ``cust_id`` and all silver, gold and
+    quarantine tables with a ``customer_id``. Bronze keeps keys as delivered, so
+    they are cleaned before they are compared."""
     raw, cleaned = clean_text(F.col("cust_id")), F.col("customer_id")
-    tables = {f"bronze.{source}": raw for source in SALES_SPECS}
-    return erase_keys(spark, lake, tables | {"silver.customers": cleaned, "silver.policies": cleaned}, keys)
+    tables = {name: raw for name in lake.tables_with(spark, "bronze", "cust_id")}
+    for layer in ("silver", "gold", "quarantine"):
+        tables |= {name: cleaned for name in lake.tables_with(spark, layer, "customer_id")}
+    return erase_keys(spark, lake, tables, keys)

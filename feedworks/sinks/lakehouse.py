@@ -25,7 +25,7 @@ ENVIRONMENT_LAYERS = ("bronze", "silver", "gold")
 class Lakehouse:
     """Names the database of every layer.
 
-    ``catalog`` prefixes every name when set.  ``suffix`` and ``location``
+    ``catalog`` prefixes every name when set, ``prefix`` every database.  ``suffix`` and ``location``
     give a self-contained namespace (databases ``<layer><suffix>`` stored
     under ``location``), which keeps separate runs of a check from sharing
     tables.
@@ -34,6 +34,7 @@ class Lakehouse:
     catalog: str | None = None
     suffix: str = ""
     location: str | None = None
+    prefix: str = ""
     _made: set = field(default_factory=set, compare=False, hash=False, repr=False)
 
     @staticmethod
@@ -43,8 +44,17 @@ class Lakehouse:
         base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         return Lakehouse(suffix=f"_{tag}", location=f"{base}/feedworks_runs/{tag}")
 
+    @staticmethod
+    def of_environment(spark: SparkSession, environment: str) -> Lakehouse:
+        """The tables of a deployment environment: in its catalog, or where the session
+        has none of that name, in databases ``<catalog>_<layer>`` of its own catalog."""
+        if environment not in ENVIRONMENT_CATALOGS:
+            raise ValueError(f"unknown environment {environment!r}")
+        catalog = ENVIRONMENT_CATALOGS[environment]
+        return Lakehouse(catalog) if spark.conf.get(f"spark.sql.catalog.{catalog}", None) else Lakehouse(prefix=f"{catalog}_")
+
     def database(self, layer: str) -> str:
-        name = f"{layer}{self.suffix}"
+        name = f"{self.prefix}{layer}{self.suffix}"
         return f"{self.catalog}.{name}" if self.catalog else name
 
     def table(self, layer: str, name: str) -> str:
@@ -65,6 +75,13 @@ class Lakehouse:
         self.ensure(spark, layer)
         return self.table(layer, name)
 
+    def tables_with(self, spark: SparkSession, layer: str, column: str) -> list[str]:
+        """``layer.table`` of every table of a layer that has a column; views hold no rows of their own."""
+        db = self.ensure(spark, layer)
+        views = {r["viewName"] for r in spark.sql(f"SHOW VIEWS IN {db}").collect()}
+        names = sorted({r["tableName"] for r in spark.sql(f"SHOW TABLES IN {db}").collect() if not r["isTemporary"]} - views)
+        return [f"{layer}.{name}" for name in names if column in spark.table(f"{db}.{name}").columns]
+
     def resolve_name(self, spark: SparkSession, qualified: str) -> str:
         """Map a ``layer.table`` name from control data into this namespace."""
         parts = qualified.strip().split(".")

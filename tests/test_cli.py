@@ -16,3 +16,9 @@ def test_run_writes_the_result(spark, tmp_path):
     target = tmp_path / "out"
     assert main(["run", "control_by_entity", "--data-dir", data_dir("sf0.001"), "--out", str(target)]) == 0
     assert spark.read.parquet(str(target)).count() > 0
+
+
+def test_an_environment_has_tables_of_its_own(spark):
+    folder = data_dir("sf0.001")
+    assert main(["run", "standardize_db_customers", "--data-dir", folder, "--environment", "uat"]) == 0
+    assert spark.table("uat_catalog_silver.customers").count() > 0 and not spark.catalog.tableExists("dev_catalog_silver.customers")

@@ -20,6 +20,7 @@ from tests.conftest import data_dir
 
 JOBS = {
     "apply_full_extracts": extracts.apply_full_extracts,
+    "orphan_policy_report": extracts.orphan_policy_report,
     "validate_extract_policies": extracts.validate_extract_policies,
     "load_db_without_gaps": ingestion.load_db_without_gaps,
     "link_customers_across_sources": warehouse.link_customers_across_sources,
@@ -106,6 +107,11 @@ def test_repeated_and_unknown_values_fail_by_name(spark):
     assert {r.i: r.failed_rules for r in checked.collect()} == {1: ["once"], 2: ["once"], 3: ["known"], 4: ["once", "known"], 5: []}
 
 
+def test_given_tables_hold_orphans_of_both_kinds(spark):
+    found = {r.customer_known_on is None for r in extracts.orphan_policy_report(spark, data_dir("sf0.01")).collect()}
+    assert found == {True, False}
+
+
 def test_chains_of_shared_values_have_one_root(spark):
     pairs = [(i, f"v{i + j}") for i in range(40) for j in (0, 1)] + [(i, "hub") for i in range(100, 160)] + [(200, "own")]
     roots = linking.lowest_linked(spark.createDataFrame(pairs, "node int, shared string"))

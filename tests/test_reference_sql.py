@@ -60,7 +60,6 @@ JOBS.update({
     "control_register": control_jobs.control_register,
     "layered_environment_write": control_jobs.layered_environment_write,
     "schema_drift_report": ingestion.schema_drift_report,
-    "orphan_policy_report": reports.orphan_policy_report,
     "feed_freshness": reports.feed_freshness,
     "apply_semantic_tags": values.apply_semantic_tags,
     "project_and_rename": standardization.project_and_rename,

@@ -9,7 +9,9 @@ from feedworks.operators.control import conform_control
 from feedworks.operators.history import change_periods
 from feedworks.operators.runlog import missed_by_runs
 from feedworks.plans import erasure
+from feedworks.jobs.warehouse import erase_customers
 from feedworks.plans.load_sources import load_sources
+from feedworks.plans.loads import merge_latest
 from feedworks.plans.run import Run
 from feedworks.sinks.lakehouse import Lakehouse
 from feedworks.sinks.writes import append_counted
@@ -79,3 +81,14 @@ def test_sources_that_cannot_be_read_do_not_stop_the_others(spark, tmp_path):
         "a_corrupt": ("UNREADABLE", None), "b_absent": ("UNREADABLE", None), "c_good": ("OK", 1)}
     log = {r.source_name: (r.status, r.error) for r in spark.table(lake.table("audit", "run_log")).collect()}
     assert log["c_good"] == ("SUCCESS", None) and all(log[s][0] == "FAILED" and log[s][1] for s in ("a_corrupt", "b_absent"))
+
+
+def test_customers_are_erased_from_every_table(spark):
+    lake = Lakehouse.isolated(spark)
+    held = {"bronze.feed": "cust_id", "silver.history": "customer_id", "gold.links": "customer_id", "quarantine.people": "customer_id", "silver.products": "product_id"}
+    for name, key in held.items():
+        append_counted(spark.createDataFrame([(" C-7" if key == "cust_id" else "c-7",), ("c-8",)], f"{key} string"), lake.resolve_name(spark, name))
+    merge_latest(spark, spark.createDataFrame([("c-7", 1)], "customer_id string, at int"), lake.target(spark, "silver", "customers"), "customer_id", ["at"])
+    gone = {r.table_name: r.removed_rows for r in erase_customers(spark, ["c-7"], lake).collect()}
+    assert gone == {"bronze.feed": 1, "silver.history": 1, "gold.links": 1, "quarantine.people": 1, "silver.customers_versions": 1}
+    assert spark.table(lake.table("silver", "customers")).count() == 0
