@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField
@@ -58,9 +60,12 @@ class LanguageModel:
 
 
 def language_name(declared: Column | str) -> Column:
-    """A declared language without its region or script: ``en`` for en-US and en_gb. Private names (x-...) stay whole."""
+    """A declared language without its region or script: ``en`` for en-US and en_gb. Private names (x-...) stay whole.
+
+    Language codes have two or three letters; anything else declares nothing and gives an empty name.
+    """
     name = F.lower(F.trim(declared))
-    return F.when(name.rlike("^[ix][-_]"), name).otherwise(F.regexp_extract(name, "^[^-_]*", 0))
+    return F.when(name.rlike("^[ix][-_]"), name).otherwise(F.regexp_extract(name, "^([a-z]{2,3})(?:[-_].*)?$", 1))
 
 
 def fit(docs: DataFrame, text: str = "text", declared: str = "lang") -> LanguageModel:
@@ -92,13 +97,13 @@ def host_priors(scored: DataFrame, host: Column, suffix: Column, n: int) -> Data
     powers = F.transform("likelihoods", lambda x: F.exp(x * TEXT_WEIGHT))
     known = scored.where("likelihoods is not null").select(host.alias("host"), suffix.alias("suffix"), powers.alias("powers"))
     known = known.withColumn("whole", F.aggregate("powers", F.lit(0.0), lambda a, x: a + x))
-    sums = lambda of: F.array(*(F.sum(of(i)) for i in range(n))).alias("counts")
-    hosts = saved(known.groupBy("host", "suffix").agg(sums(lambda i: F.col("powers")[i] / F.col("whole")), F.count("*").alias("size")))
-    added = sums(lambda i: F.col("counts")[i]), F.sum("size").alias("size")
-    counts, size = hosts.agg(*added).first()
-    overall = F.array(*(F.lit(((x or 0.0) + 1) / ((size or 0) + n)) for x in counts))
+    sums = lambda arrays: vector_to_array(Summarizer.sum(array_to_vector(arrays))).alias("counts")
+    hosts = saved(known.groupBy("host", "suffix").agg(sums(F.transform("powers", lambda x: x / F.col("whole"))), F.count("*").alias("size")))
+    size = hosts.agg(F.sum("size")).first()[0] or 0
+    counts = dict(hosts.select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col")).collect())  # a row per language
+    overall = F.lit([(counts.get(i, 0.0) + 1) / (size + n) for i in range(n)])
     smooth = lambda parent: F.zip_with("counts", parent, lambda c, p: (c + PARENT * p) / (F.col("size") + PARENT))
-    suffixes = hosts.groupBy("suffix").agg(*added).select(F.col("suffix").alias("parent"), smooth(overall).alias("above"))
+    suffixes = hosts.groupBy("suffix").agg(sums("counts"), F.sum("size").alias("size")).select(F.col("suffix").alias("parent"), smooth(overall).alias("above"))
     joined = hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("parent")))
     return joined.select("host", "suffix", smooth(F.col("above")).alias("prior"))
 

@@ -21,6 +21,8 @@ from feedworks.llm.shared import saved, tokenizer_file
 BLOCK_TOKENS = 100_000
 #: Exponents tried in one aggregation, and aggregations: together 20 halvings.
 TRIED, STEPS = 31, 4
+#: Ranges of hashes in which the blocks of a source are ordered.
+RANGES = 1024
 #: How much more often than the least repeated source another may be repeated.
 REPEATS = 2.0
 
@@ -50,6 +52,24 @@ def find_exponent(sources: DataFrame, entropy: float | None = None, repeats: flo
     return low if entropy is not None else high
 
 
+def block_starts(blocks: DataFrame, seed: int) -> DataFrame:
+    """Tokens ``before`` each block in the random order of its source and pass.
+
+    ``blocks`` has a row per source, pass and block with its ``size``. The blocks
+    are ordered within ranges of their hash, so those of a large source are
+    shared out to RANGES tasks; only the totals of the ranges meet in one.
+    """
+    blocks = blocks.select("source", "pass", "block", "size", F.xxhash64(F.lit(seed), "pass", "block").alias("place"))
+    blocks = blocks.withColumn("range", F.floor(F.col("place") / (2.0**64 / RANGES)).cast("int"))
+    order = Window.partitionBy("source", "pass").orderBy("range")
+    ranges = blocks.groupBy("source", "pass", "range").agg(F.sum("size").alias("total"))
+    ranges = ranges.select(F.col("source").alias("s"), F.col("pass").alias("p"), F.col("range").alias("r"), (F.sum("total").over(order) - F.col("total")).alias("above"))
+    within = Window.partitionBy("source", "pass", "range").orderBy("place", "block")
+    inside = blocks.withColumn("inside", F.sum("size").over(within) - F.col("size"))
+    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("pass") == F.col("p")) & (F.col("range") == F.col("r"))
+    return inside.join(ranges, same).select("source", "pass", "block", (F.col("above") + F.col("inside")).alias("before"))
+
+
 def mix(docs: DataFrame, source: Column, tokens: Column, entropy: float | None = None, repeats: float | None = None,
         budget: int | None = None, seed: int = 0) -> DataFrame:
     """``docs`` in the proportions of a temperature mix, with columns ``source_weight``, ``pass`` and ``position``.
@@ -80,10 +100,8 @@ def mix(docs: DataFrame, source: Column, tokens: Column, entropy: float | None =
     planned = rows.join(plan, rows["source"].eqNullSafe(plan["source"])).drop(plan["source"])
     copies = planned.withColumn("block", F.pmod("drawn", "blocks").cast("int")).withColumn(
         "pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0)))))
-    sizes = planned.groupBy("source", "passes", F.pmod("drawn", "blocks").cast("int").alias("block")).agg(F.sum("tokens").alias("size"))
-    order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "pass", "block"), "block")
-    starts = (sizes.withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0)))))
-              .select("source", "pass", "block", (F.sum("size").over(order) - F.col("size")).alias("before")))  # a row per block
+    sizes = saved(planned.groupBy("source", "passes", F.pmod("drawn", "blocks").cast("int").alias("block")).agg(F.sum("tokens").alias("size")))
+    starts = block_starts(sizes.withColumn("pass", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil("passes").cast("int") - 1, F.lit(0))))), seed)
     starts = saved(starts).select(F.col("source").alias("s"), F.col("pass").alias("p"), F.col("block").alias("b"), "before")
     placed = copies.join(starts, copies["source"].eqNullSafe(starts["s"]) & (copies["pass"] == starts["p"]) & (copies["block"] == starts["b"]))
     within = Window.partitionBy("source", "pass", "block").orderBy(F.xxhash64("drawn", "pass"), "tokens")

@@ -24,8 +24,9 @@ TOKENS = re.compile(rb"[A-Za-z0-9_\x80-\xff]+|[^A-Za-z0-9_\x80-\xff\s]+")
 BITS = 18
 #: Rows that the weights are learned from at most, and the tasks that learn side by side.
 SAMPLE, TASKS = 12_000, 4
-#: Learning rate and regularisation of the updates, and passes over the rows.
-ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 0.3, 0.1, 2
+#: Learning rate and regularisation of the updates, and passes over the rows: of six
+#: settings the one with the least log-loss on half of the training rows, learned from the rest.
+ALPHA, BETA, L1, L2, PASSES = 1.0, 1.0, 0.3, 0.1, 4
 
 
 def grams(text: str) -> np.ndarray:

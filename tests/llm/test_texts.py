@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,13 +83,25 @@ def test_every_declared_language_is_told_apart(spark):
     # Made-up languages, each with its own words; the last are declared least and by region.
     rng = random.Random(5)
     words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(12)] for _ in range(90)]
-    declared = lambda i, k: f"l{i:02}" if i < 80 else (f"L{i:02}-AA", f"l{i:02}_bb")[k % 2]
+    names = ["l" + a + b for a in "abcdefghi" for b in "abcdefghij"]
+    declared = lambda i, k: names[i] if i < 80 else (f"{names[i].upper()}-AA", f"{names[i]}_bb")[k % 2]
     rows = [(i, " ".join(rng.choices(words[i], k=20)), declared(i, k)) for i in range(90) for k in range(4 if i < 80 else 2)]
     docs = spark.createDataFrame(rows, "i int, text string, lang string")
     model = language.fit(docs)
-    assert model.languages == [f"l{i:02}" for i in range(90)]
+    assert model.languages == names
     found = language.identify(docs, model, declared=F.col("lang")).collect()
-    assert len(found) == len(rows) and all(r.language == f"l{r.i:02}" and r.accepted for r in found)
+    assert len(found) == len(rows) and all(r.language == names[r.i] and r.accepted for r in found)
+
+
+def test_names_that_are_no_language_codes_declare_nothing(spark):
+    # Made-up texts and names.
+    real = [(i, ("the cat sat on the mat and then it left", "der Hund liegt auf dem Sofa und dann geht er")[i % 2] + f" {i}", ("en", "de")[i % 2]) for i in range(40)]
+    junk = [(100 + i, f"the cat sat on mat {i}", f"junk{i}") for i in range(5000)]
+    schema = "i int, text string, lang string"
+    clean, mixed = (language.fit(spark.createDataFrame(rows, schema)) for rows in (real, real + junk))
+    assert mixed.languages == clean.languages == ["de", "en"] and (mixed.table == clean.table).all()
+    found = language.identify(spark.createDataFrame(real + junk, schema), mixed, declared=F.col("lang")).collect()
+    assert all(r.language == ("en" if r.i >= 100 else r.lang) for r in found)
 
 
 def test_page_evidence(spark):
@@ -185,3 +198,13 @@ def test_texts_without_spaces_count_by_their_tokens(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     weights = {r.source: r.source_weight for r in mixing.source_mix(spark, str(tmp_path)).select("source", "source_weight").distinct().collect()}
     assert weights["ja"] > weights["en"]
+
+
+def test_blocks_of_a_pass_follow_each_other_without_gaps(spark):
+    blocks = spark.range(3000).selectExpr("if(id % 3 = 0, null, 'a') source", "cast(id % 2 as int) pass", "cast(id as int) block", "id % 7 + 1 size")
+    starts = {(r["source"], r["pass"], r.block): r.before for r in mixing.block_starts(blocks, 1).collect()}
+    for (source, turn), rows in groupby(sorted(blocks.collect(), key=lambda r: (str(r.source), r["pass"], starts[r.source, r["pass"], r.block])), key=lambda r: (r.source, r["pass"])):
+        at = 0
+        for r in rows:
+            assert starts[source, turn, r.block] == at
+            at += r["size"]
