@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from feedworks.session import ensure_checkpoint_dir
 
 #: Characters of text that one step of a Python operator holds as words.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
