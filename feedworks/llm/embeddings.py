@@ -1,15 +1,18 @@
 """Near-duplicate embeddings: exact pairs above a cosine, by dual traversal of cover trees.
 
-Equal directions are merged first. The distinct vectors of a label are dealt
-into blocks of bounded size, and every pair of blocks is searched apart: each
-block becomes a tree of nested levels with halving radii, and two nodes are
-followed only if their centres are closer than their covering radii and the
-search distance allow.
+Equal directions are merged first. The top levels of a label's tree span the
+cluster: a cell of too many vectors is divided among centres spread by halving
+radii, and a vector visits other cells only where their covering radius and
+border let it have links. Every cell of bounded size is then searched apart
+with its visitors: both become trees of nested levels with halving radii, and
+two nodes are followed only if their centres are closer than their covering
+radii and the search distance allow.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +23,12 @@ from pyspark.sql.types import BinaryType, StructField
 from feedworks.llm.components import components
 from feedworks.llm.shared import add_columns, saved
 
-#: Distinct vectors of a label that are held in one block.
+#: Distinct vectors that a cell holds before it is divided.
 BLOCK = 1024
+#: Cells that one is divided into at most, and vectors of it that their centres are chosen from.
+FAN, SAMPLE = 16, 256
+#: Times that cells are divided by distance. What is still too large then is dealt into blocks.
+LEVELS = 12
 #: Room for rounding in distance bounds; found pairs are verified by their cosine.
 SLACK = 1e-6
 #: Pairs of points that are compared directly rather than by further nodes.
@@ -97,6 +104,86 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         root = low
 
 
+def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist()), "<f8").reshape(len(units), -1)
+
+
+def spread_centres(units: np.ndarray, most: int) -> list[int]:
+    """Indices of at most ``most`` unit vectors, each further from those before it than a radius that is halved when none is left."""
+    away, chosen, radius = np.full(len(units), np.inf), [], 2.0
+    while len(chosen) < most and radius > SLACK:
+        far = np.flatnonzero(away > radius)
+        if len(far):
+            chosen.append(int(far[0]))
+            away = np.minimum(away, _distance(units @ units[far[0]]))
+        else:
+            radius /= 2
+    return chosen
+
+
+def visits(units: np.ndarray, own: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors' new cells, as four arrays: index of the vector, of the centre, whether the vector lives there, and its distance.
+
+    A vector lives with its nearest centre. It visits another if a vector
+    within ``reach`` can live there, which must then lie beyond the border half
+    way between the two centres. Of two cells, only the later is visited.
+    """
+    cosine = units @ centres.T
+    home = cosine.argmax(1)
+    apart = _distance(centres @ centres.T)[home]
+    goes = cosine.max(1)[:, None] - cosine <= reach * apart + SLACK
+    goes &= ~own[:, None] | (np.arange(len(centres)) >= home[:, None])
+    i, j = np.nonzero(goes)
+    return i, j, own[i] & (home[i] == j), _distance(cosine[i, j])
+
+
+def cells(distinct: DataFrame, reach: float) -> DataFrame:
+    """``node``, ``copies`` and ``unit`` of distinct vectors by ``cell``: those that live there (``own``) and visitors.
+
+    Any two vectors of a label within ``reach`` meet in just one cell in which at
+    least one of them lives. ``lives`` and ``rows`` bound the cell's size.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for most, sample in zip(batch.column("most").to_pylist(), batch.column("sample")):
+                units = _matrix(sample.values)
+                chosen.append(units[spread_centres(units, most)].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("cell"), batch.column("parts"), pa.array(chosen, pa.binary())], names=["cell", "parts", "centres"])
+
+    def divide(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+        units = _matrix(vectors["unit"])
+        middle = np.frombuffer(centres["centres"][0].as_py(), "<f8").reshape(-1, units.shape[1])
+        i, j, own, away = visits(units, vectors["own"].to_numpy(), middle, reach)
+        moved = vectors.select(["cell", "node", "copies", "unit"]).take(pa.array(i))
+        return moved.append_column("centre", pa.array(j, pa.int32())).append_column("own", pa.array(own)).append_column("away", pa.array(away))
+
+    columns = ["cell", "own", "away", "node", "copies", "unit"]
+    rows = distinct.select(F.xxhash64("label", "bytes").alias("cell"), F.lit(True).alias("own"), F.lit(0.0).alias("away"), "node", "copies", "unit")
+    small = []
+    for level in range(LEVELS + 1):
+        # The root's radius is not measured; that of other cells is, from the vectors that live there.
+        radius = F.max(F.when(F.col("own"), F.col("away"))) if level else F.lit(2.0)
+        sizes = saved(rows.groupBy("cell").agg(F.count_if("own").alias("lives"), F.count("*").alias("rows"), radius.alias("radius")))
+        large = (F.col("lives") > BLOCK) & (F.col("radius") > reach) & F.lit(level < LEVELS)
+        near = rows.join(sizes, "cell").where(F.col("own") | (F.col("away") <= F.col("radius") + reach))
+        small.append(near.where(~large).select("cell", "own", "node", "copies", "unit", "lives", "rows"))
+        if sizes.where(large).isEmpty():
+            break
+        near = near.where(large)
+        parts = F.ceil(F.col("rows") / (4 * BLOCK)).cast("int")
+        sample = near.where("own").groupBy("cell", "lives", "rows", F.pmod(F.xxhash64("node"), F.lit(SAMPLE)).alias("slot")).agg(F.min_by("unit", "node").alias("unit"))
+        most = F.least(F.lit(FAN), F.ceil(2 * F.col("lives") / BLOCK)).cast("int")
+        sample = sample.groupBy("cell", parts.alias("parts"), most.alias("most")).agg(F.collect_list("unit").alias("sample"))
+        centres = saved(sample.mapInArrow(choose, "cell long, parts int, centres binary"))
+        centres = centres.select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "centres")
+        dealt = near.select(*columns, F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
+        divided = dealt.groupBy("cell", "part").cogroup(centres.groupBy("cell", "part")).applyInArrow(
+            divide, "cell long, node long, copies long, unit binary, centre int, own boolean, away double")
+        rows = saved(divided.withColumn("cell", F.xxhash64("cell", "centre")).select(columns))
+    return reduce(DataFrame.unionByName, small)
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
     """Links between all vectors of equal label whose cosine is at least ``least``.
 
@@ -113,26 +200,31 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, key: str = "
     kind = [F.col(label).alias("label"), F.length("unit").alias("bytes")]
     distinct = saved(units.where("node is not null").groupBy("node", *kind, "unit").agg(F.count("*").alias("copies"), F.min(key).alias("first")))
 
-    sizes = distinct.groupBy("label", "bytes").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = distinct.join(sizes, ["label", "bytes"]).withColumn("own", F.pmod("node", "blocks").cast("int"))
-    spread = placed.select("label", "bytes", "own", "node", "unit", "copies", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    low, high = F.least("own", "other"), F.greatest("own", "other")
-    blocks = (spread.groupBy("label", "bytes", low.alias("low"), high.alias("high"))
-              .agg(F.collect_list(F.struct((F.col("own") == low).alias("is_low"), "node", "copies", "unit")).alias("rows")).select("rows"))
+    # Cells that could not be divided by distance are dealt into blocks; vectors visit the blocks after their own.
+    placed = cells(distinct, float(np.sqrt(2 - 2 * least)) + SLACK)
+    deal = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    blocks, home = F.ceil(F.col("lives") / BLOCK).cast("int"), F.when(F.col("own"), F.col("home")).otherwise(-1)
+    visitors = F.col("rows") - F.when(F.col("blocks") > 1, 0).otherwise(F.col("lives"))
+    placed = placed.withColumn("blocks", blocks).withColumn("home", deal(F.col("blocks"))).withColumn("parts", F.greatest(F.lit(1), F.ceil(visitors / (2 * BLOCK))).cast("int"))
+    placed = placed.withColumn("block", F.explode(F.sequence(F.greatest(F.lit(0), home), F.col("blocks") - 1))).withColumn("lives", F.col("block") == home)
+    part = F.when(F.col("lives"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.shiftright("node", 32), "parts").cast("int")))
+    blocks = (placed.withColumn("part", F.explode(part)).groupBy("cell", "block", "part")
+              .agg(F.collect_list(F.struct("lives", "node", "copies", "unit")).alias("rows")).select("part", "rows"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batch.column(0):
-                side, node, copies, unit = rows.values.flatten()
-                side, node, copies = (x.to_numpy(zero_copy_only=False) for x in (side, node, copies))
-                matrix = np.frombuffer(b"".join(unit.to_pylist()), "<f8").reshape(len(node), -1)
-                a, b = np.flatnonzero(side), np.flatnonzero(~side)
-                if len(b):
-                    i, j = tree_pairs(matrix[a], matrix[b], least)
-                    i, j = a[i], b[j]
-                else:
-                    i, j = tree_pairs(matrix, matrix, least)
-                    i, j = i[i < j], j[i < j]
+            for part, rows in zip(batch.column(0).to_pylist(), batch.column(1)):
+                lives, node, copies, unit = rows.values.flatten()
+                lives, node, copies = (x.to_numpy(zero_copy_only=False) for x in (lives, node, copies))
+                matrix = _matrix(unit)
+                # Those that live here meet each other in the first part only.
+                a, b = np.flatnonzero(lives), np.flatnonzero(~lives) if part else np.arange(len(node))
+                if not len(a) or not len(b):
+                    continue
+                i, j = tree_pairs(matrix, matrix, least) if len(a) == len(b) == len(node) else tree_pairs(matrix[a], matrix[b], least)
+                i, j = a[i], b[j]
+                once = ~lives[j] | (i < j)
+                i, j = i[once], j[once]
                 links = np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))
                 some = links > 0
                 yield pa.RecordBatch.from_arrays(

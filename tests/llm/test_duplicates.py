@@ -82,3 +82,32 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
     got = sorted(embeddings.near_duplicate_vectors(frame).collect())
     assert [tuple(r) for r in got] == [(i, count[i], root[i]) for i in range(len(vectors))]
     assert embeddings.near_duplicate_vectors(frame.limit(0)).count() == 0
+
+
+def test_clustered_vectors_meet_few_others(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    rng = np.random.default_rng(3)
+
+    def visited(clusters):
+        """Rows in all cells for each vector of one label."""
+        points = np.repeat(rng.normal(size=(clusters, 32)), 20, 0) + rng.normal(size=(clusters * 20, 32)) * 0.02
+        units = [(1, 256, i, 1, embeddings._unit(p)) for i, p in enumerate(points.tolist())]
+        placed = embeddings.cells(spark.createDataFrame(units, "label int, bytes int, node long, copies long, unit binary"), 0.2)
+        assert placed.where("own").count() == placed.where("own").select("node").distinct().count() == len(points)
+        return placed.count() / len(points)
+
+    few, many = visited(20), visited(160)
+    assert many < 3 * few  # all pairs of blocks would take eight times as many
+
+
+def test_dense_vectors_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK", 20)
+    rng = np.random.default_rng(5)
+    # One ball that no centres can divide, too large for a block, and a few vectors far from it.
+    vectors = np.concatenate([np.ones((150, 8)) + rng.normal(size=(150, 8)) * 0.06, rng.normal(size=(30, 8))])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1))
+    count, root = np.bincount(linked.ravel(), minlength=180), groups(180, linked.tolist())
+    frame = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    got = sorted(embeddings.near_duplicate_vectors(frame).collect())
+    assert [tuple(r) for r in got] == [(i, count[i], root[i]) for i in range(180)]
