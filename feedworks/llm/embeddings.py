@@ -12,7 +12,7 @@ radii and the search distance allow.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ LEVELS = 12
 SLACK = 1e-6
 #: Pairs of points that are compared directly rather than by further nodes.
 SMALL = 4096
+#: Points that a node's parts must hold on average.
+CROWD = 8
 
 
 def _unit(vector) -> bytes | None:
@@ -47,24 +49,41 @@ def _unit(vector) -> bytes | None:
 
 
 class Node:
-    """A centre, the points within ``radius`` of it, and the nodes that divide them."""
-
-    def __init__(self, units: np.ndarray, points: np.ndarray, radius: float):
-        self.points, self.centre, self.children = points, points[0], []
-        away = _distance(units[points] @ units[self.centre])
-        self.radius = float(away.max()) if len(points) > 1 else 0.0
-        if len(points) > 1 and self.radius > SLACK:
-            while radius / 2 >= self.radius:
-                radius /= 2
-            left = points
-            while len(left):
-                near = _distance(units[left] @ units[left[0]]) <= radius / 2
-                near[0] = True
-                self.children.append(Node(units, left[near], radius / 2))
-                left = left[~near]
-        self.parts = self.children or [self]
-        self.centres = np.array([n.centre for n in self.parts])
-        self.radii = np.array([n.radius for n in self.parts]) if self.children else np.array([self.radius])
+    """A centre, the points within ``radius`` of it, and the nodes that divide them, made when they are first followed."""
+
+    def __init__(self, units: np.ndarray, points: np.ndarray, level: float, radius: float):
+        self.units, self.points, self.centre, self.level, self.radius = units, points, points[0], level, radius
+
+    @cached_property
+    def parts(self) -> list[Node]:
+        """Nodes around centres that are further apart than the next smaller level's radius.
+
+        The node itself if it would fall into more than a CROWDth as many nodes as
+        it has points: following these costs more than comparing the points.
+        """
+        if self.radius <= SLACK:
+            return [self]
+        level = self.level
+        while level / 2 >= self.radius:
+            level /= 2
+        parts, left = [], self.points
+        while len(left):
+            if len(parts) * CROWD >= len(self.points):
+                return [self]
+            away = _distance(self.units[left] @ self.units[left[0]])
+            away[0] = 0.0
+            near = away <= level / 2
+            parts.append(Node(self.units, left[near], level / 2, float(away[near].max())))
+            left = left[~near]
+        return parts
+
+    @cached_property
+    def centres(self) -> np.ndarray:
+        return self.units[[n.centre for n in self.parts]]
+
+    @cached_property
+    def radii(self) -> np.ndarray:
+        return np.array([n.radius for n in self.parts])
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
@@ -74,15 +93,15 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 def tree_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Indices of all pairs of unit vectors of ``left`` and ``right`` with a cosine of at least ``least``."""
     reach = np.sqrt(2 - 2 * least) + SLACK
-    roots = [Node(x, np.arange(len(x)), 2.0) for x in ((left,) if right is left else (left, right))]
+    roots = [Node(x, np.arange(len(x)), 4.0, 2.0) for x in ((left,) if right is left else (left, right))]
     found, stack = [], [(roots[0], roots[-1])]
     while stack:
         a, b = stack.pop()
-        if len(a.points) * len(b.points) <= SMALL or not (a.children or b.children):
+        if len(a.points) * len(b.points) <= SMALL or (a.parts == [a] and b.parts == [b]):
             i, j = np.nonzero(left[a.points] @ right[b.points].T >= least)
             found.append((a.points[i], b.points[j]))
             continue
-        cosine = left[a.centres] @ right[b.centres].T
+        cosine = a.centres @ b.centres.T
         open_ = _distance(cosine) <= a.radii[:, None] + b.radii + reach
         for i, j in zip(*np.nonzero(open_)):
             stack.append((a.parts[i], b.parts[j]))
