@@ -90,6 +90,17 @@ STANDARDIZE_NEW_LANDINGS_VALUES_SQL = " UNION ALL ".join([
     _new_sales("fernhill_files", _FILE_ROWS, _utc_tz(_parse_ts(_ts_parts("transaction_date")))),
     _new_sales("quillmark_files", _ZONED_ROWS, _ZONED_TS)])
 
+def _last_sales(source: str, rows: str, ts: str) -> str:
+    landed = _sales_rows(rows, ts).replace("1 AS quantity", "1 AS quantity, feed_file, line_no")
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ("feed_file", "line_no", "product_category", "sales_amount"))
+    return f"""SELECT {_SALES_COLS}, '{source}' AS source_name, TRY_CAST(split_part(feed_file, '/', 4) AS DATE) AS delivered_on
+        FROM ({landed}) QUALIFY row_number() OVER (PARTITION BY product_id, transaction_date ORDER BY {order}) = 1"""
+
+
+FOLLOW_SALE_CORRECTIONS_SQL = " UNION ALL ".join([
+    _last_sales("fernhill_files", _FILE_ROWS, _utc_tz(_parse_ts(_ts_parts("transaction_date")))),
+    _last_sales("quillmark_files", _ZONED_ROWS, _ZONED_TS)])
+
 _ZONED_CUSTOMERS = _first_per_key(CUSTOMER_ROWS_SQL.replace(_FILE_ROWS, _ZONED_ROWS), "customer_id", "customer_name, phone_number, postal_code", "*")
 _IDENTITY = ", ".join(["customer_id", "customer_name", "phone_number", "postal_code"])
 LINK_CUSTOMERS_SQL = f"""
@@ -111,5 +122,6 @@ LOAD_SQL = {
     "validate_extract_policies": VALIDATE_EXTRACT_POLICIES_SQL,
     "orphan_policy_report": ORPHAN_POLICY_REPORT_SQL,
     "load_db_without_gaps": LOAD_DB_WITHOUT_GAPS_SQL,
+    "follow_sale_corrections": FOLLOW_SALE_CORRECTIONS_SQL,
     "link_customers_across_sources": LINK_CUSTOMERS_SQL,
 }

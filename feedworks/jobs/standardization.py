@@ -12,6 +12,7 @@ from feedworks.jobs import config as cfg
 from feedworks.jobs.common import Data
 from feedworks.operators.conform import entity_columns
 from feedworks.operators.specs import EntitySpec
+from feedworks.plans.loads import merge_latest
 from feedworks.plans.run import Run, now
 from feedworks.plans.standardize import (
     OUTCOME_SCHEMA,
@@ -151,6 +152,26 @@ def standardize_new_landings(spark: SparkSession, data_dir: str, lake: Lakehouse
     return silver.join(runs, "run_id", "left").select(*silver.columns, "run_month")
 
 
+def follow_sale_corrections(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, landed: str = "") -> DataFrame:
+    """Sales of both file sources as last delivered, with the day of that delivery.
+
+    A vendor corrects a sale by sending it again; the last line of the last
+    file that holds the sale counts. Merges files whose landing day begins with
+    ``landed`` (default: all). Files may be merged in any order and repeatedly.
+    """
+    data = Data(spark, data_dir)
+    lake = lake or Lakehouse.isolated(spark)
+    table = lake.target(spark, "silver", "corrected_sales")
+    for source, path in ((cfg.FILE_SOURCE, cfg.SALES_SPEC), (cfg.ZONED_FILE_SOURCE, cfg.ZONED_SALES_SPEC)):
+        spec, rows = data.spec(path), feed_of_source(data.vendor_feed, source, landed=landed)
+        values = entity_columns(rows, spec, data.zone(source, spec.entity_name))
+        sales = rows.select(*values, F.lit(source).alias("source_name"), "feed_file", "line_no")
+        # Paths of a source sort by landing day.
+        merge_latest(spark, sales.withColumn("sale_key", F.struct("source_name", *spec.primary_keys)), table, "sale_key", ("feed_file", "line_no"))
+    day = F.regexp_extract("feed_file", r"^/inbox/[^/]+/([^/]+)/", 1).try_cast("date")
+    return spark.table(table).withColumn("delivered_on", day).drop("sale_key", "feed_file", "line_no")
+
+
 def strict_mode_standardize(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Each file-source entity standardized in strict mode: an entity with a
     value that does not fit its declared type fails as a whole instead of

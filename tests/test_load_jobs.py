@@ -23,6 +23,7 @@ JOBS = {
     "orphan_policy_report": extracts.orphan_policy_report,
     "validate_extract_policies": extracts.validate_extract_policies,
     "load_db_without_gaps": ingestion.load_db_without_gaps,
+    "follow_sale_corrections": standardization.follow_sale_corrections,
     "link_customers_across_sources": warehouse.link_customers_across_sources,
 }
 
@@ -46,6 +47,21 @@ def test_new_landings_add_only_absent_sales(spark, scale):
     assert rows_of_spark(again, columns) == got
 
 
+def test_corrections_count_whatever_the_order_of_merges(spark):
+    folder, lake = data_dir("sf0.01"), Lakehouse.isolated(spark)
+    days = Data(spark, folder).vendor_feed.select(F.regexp_extract("feed_file", "^/inbox/[^/]+/([0-9]{4}-[0-9]{2})", 1).alias("month"))
+    months = sorted(r["month"] for r in days.distinct().collect())
+    for month in [months[-1], *months[:-1], months[0]]:  # the last month first, the first one twice
+        out = standardization.follow_sale_corrections(spark, folder, lake, landed=month)
+    whole = standardization.follow_sale_corrections(spark, folder)
+    assert rows_of_spark(out, out.columns) == rows_of_spark(whole, out.columns)
+    key = ["source_name", "product_id", "transaction_date"]
+    kept = standardization.standardize_new_landings(spark, folder)
+    changed = whole.alias("a").join(kept.alias("b"), [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key])
+    assert changed.count() == whole.count() == kept.count()
+    assert changed.where("a.delivered_on >= add_months(b.run_month, 1) and not a.sales_amount <=> b.sales_amount").count() > 0
+
+
 def test_every_source_is_standardized_as_alone(spark):
     d = Data(spark, data_dir("sf0.01"))
     lake = Lakehouse.isolated(spark)
