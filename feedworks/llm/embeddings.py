@@ -25,8 +25,8 @@ from feedworks.llm.shared import add_columns, saved
 
 #: Distinct vectors that a cell holds before it is divided.
 BLOCK = 1024
-#: Cells that one is divided into at most, and vectors of it that their centres are chosen from.
-FAN, SAMPLE = 16, 256
+#: Vectors of a cell that the centres to divide it are chosen from, and centres at most where these show no clusters.
+SAMPLE, FAN = 2048, 16
 #: Times that cells are divided by distance. What is still too large then is dealt into blocks.
 LEVELS = 12
 #: Room for rounding in distance bounds; found pairs are verified by their cosine.
@@ -127,30 +127,37 @@ def _matrix(units: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(units.to_pylist()), "<f8").reshape(len(units), -1)
 
 
-def spread_centres(units: np.ndarray, most: int) -> list[int]:
-    """Indices of at most ``most`` unit vectors, each further from those before it than a radius that is halved when none is left."""
-    away, chosen, radius = np.full(len(units), np.inf), [], 2.0
-    while len(chosen) < most and radius > SLACK:
+def spread_centres(units: np.ndarray, most: int, reach: float) -> list[int]:
+    """Indices of unit vectors that are further apart than a radius and cover the others within it.
+
+    The radius is halved down to ``reach`` as long as a centre covers four
+    vectors on average, which finds clusters. Vectors without clusters get
+    ``most`` centres, which do not cover them.
+    """
+    away, chosen, whole, radius = np.full(len(units), np.inf), [], 0, 2.0
+    while radius > reach and len(chosen) <= max(most, len(units) // 4):
         far = np.flatnonzero(away > radius)
         if len(far):
             chosen.append(int(far[0]))
             away = np.minimum(away, _distance(units @ units[far[0]]))
         else:
-            radius /= 2
-    return chosen
+            whole, radius = len(chosen), radius / 2
+    return chosen[:max(most, whole)]
 
 
-def visits(units: np.ndarray, own: np.ndarray, centres: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def visits(units: np.ndarray, own: np.ndarray, centres: np.ndarray, radii: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The vectors' new cells, as four arrays: index of the vector, of the centre, whether the vector lives there, and its distance.
 
     A vector lives with its nearest centre. It visits another if a vector
-    within ``reach`` can live there, which must then lie beyond the border half
-    way between the two centres. Of two cells, only the later is visited.
+    within ``reach`` can live there, which must then lie within the covering
+    radius and beyond the border half way between the two centres. Of two
+    cells, only the later is visited.
     """
     cosine = units @ centres.T
     home = cosine.argmax(1)
     apart = _distance(centres @ centres.T)[home]
     goes = cosine.max(1)[:, None] - cosine <= reach * apart + SLACK
+    goes &= _distance(cosine) <= radii + reach
     goes &= ~own[:, None] | (np.arange(len(centres)) >= home[:, None])
     i, j = np.nonzero(goes)
     return i, j, own[i] & (home[i] == j), _distance(cosine[i, j])
@@ -167,16 +174,30 @@ def cells(distinct: DataFrame, reach: float) -> DataFrame:
             chosen = []
             for most, sample in zip(batch.column("most").to_pylist(), batch.column("sample")):
                 units = _matrix(sample.values)
-                chosen.append(units[spread_centres(units, most)].tobytes())
+                chosen.append(units[spread_centres(units, most, reach)].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("cell"), batch.column("parts"), pa.array(chosen, pa.binary())], names=["cell", "parts", "centres"])
 
+    def measure(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+        if not len(vectors):
+            return pa.table({"cell": pa.array([], pa.int64()), "centre": pa.array([], pa.int32()), "radius": pa.array([], pa.float64())})
+        units = _matrix(vectors["unit"])
+        cosine = units @ np.frombuffer(centres["centres"][0].as_py(), "<f8").reshape(-1, units.shape[1]).T
+        radii = np.zeros(cosine.shape[1])
+        np.maximum.at(radii, cosine.argmax(1), _distance(cosine.max(1)))
+        return pa.table({"cell": pa.array([vectors["cell"][0].as_py()] * len(radii), pa.int64()), "centre": np.arange(len(radii), dtype=np.int32), "radius": radii})
+
     def divide(vectors: pa.Table, centres: pa.Table) -> pa.Table:
+        # A part that no vector was dealt to has centres only.
+        if not len(vectors):
+            return divided_schema.empty_table()
         units = _matrix(vectors["unit"])
         middle = np.frombuffer(centres["centres"][0].as_py(), "<f8").reshape(-1, units.shape[1])
-        i, j, own, away = visits(units, vectors["own"].to_numpy(), middle, reach)
+        i, j, own, away = visits(units, vectors["own"].to_numpy(), middle, np.array(centres["radii"][0].as_py()), reach)
         moved = vectors.select(["cell", "node", "copies", "unit"]).take(pa.array(i))
         return moved.append_column("centre", pa.array(j, pa.int32())).append_column("own", pa.array(own)).append_column("away", pa.array(away))
 
+    divided_schema = pa.schema([("cell", pa.int64()), ("node", pa.int64()), ("copies", pa.int64()), ("unit", pa.binary()),
+                                ("centre", pa.int32()), ("own", pa.bool_()), ("away", pa.float64())])
     columns = ["cell", "own", "away", "node", "copies", "unit"]
     rows = distinct.select(F.xxhash64("label", "bytes").alias("cell"), F.lit(True).alias("own"), F.lit(0.0).alias("away"), "node", "copies", "unit")
     small = []
@@ -195,9 +216,12 @@ def cells(distinct: DataFrame, reach: float) -> DataFrame:
         most = F.least(F.lit(FAN), F.ceil(2 * F.col("lives") / BLOCK)).cast("int")
         sample = sample.groupBy("cell", parts.alias("parts"), most.alias("most")).agg(F.collect_list("unit").alias("sample"))
         centres = saved(sample.mapInArrow(choose, "cell long, parts int, centres binary"))
-        centres = centres.select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "centres")
+        by_part = lambda df: df.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).groupBy("cell", "part")
         dealt = near.select(*columns, F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"))
-        divided = dealt.groupBy("cell", "part").cogroup(centres.groupBy("cell", "part")).applyInArrow(
+        radii = dealt.where("own").groupBy("cell", "part").cogroup(by_part(centres)).applyInArrow(measure, "cell long, centre int, radius double")
+        radii = radii.groupBy("cell", "centre").agg(F.max("radius").alias("radius")).groupBy("cell").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("centre", "radius"))), lambda x: x.radius).alias("radii"))
+        divided = dealt.groupBy("cell", "part").cogroup(by_part(saved(centres.join(radii, "cell")))).applyInArrow(
             divide, "cell long, node long, copies long, unit binary, centre int, own boolean, away double")
         rows = saved(divided.withColumn("cell", F.xxhash64("cell", "centre")).select(columns))
     return reduce(DataFrame.unionByName, small)
