@@ -12,17 +12,19 @@ from feedworks.sinks.writes import ensure_table, overwrite_partitions
 from feedworks.sources import csv_lines, file_lines
 
 BATCH_COLUMN = "stream_batch"
+#: Bytes of files that one micro-batch takes, unless it is limited by their number.
+BATCH_BYTES = 1 << 30
 
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream of lines ``(file_path, split, line)``.
 
     The text source has a fixed schema, so nothing is inferred. A file arrives
-    whole in one micro-batch, large ones read by many tasks.
+    whole in one micro-batch, large ones read by many tasks. A micro-batch is
+    limited by bytes, so many small files share one and its fixed costs.
     """
-    reader = spark.readStream.options(**file_lines.TEXT_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.options(**file_lines.TEXT_OPTIONS).option(*map(str, limit))
     return file_lines.split_lines(reader.text(landing))
 
 
