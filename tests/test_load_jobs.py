@@ -163,3 +163,15 @@ def test_packed_partitions_hold_the_same_rows(spark):
     assert {f.rsplit("/", 1)[0] for f in spark.table(table).inputFiles()} == folders
     writes.append_counted(rows, table)
     assert spark.table(table).count() == sum(before.values()) + 4
+
+
+def test_every_packed_file_has_a_task_of_its_own(spark):
+    table = Lakehouse.isolated(spark).target(spark, "bronze", "dealt")
+    for i in range(3):
+        rows = spark.range(3000).selectExpr(f"id + {i} * 3000 AS n", "id % 10 AS p")
+        writes.append_counted(rows.coalesce(1), table, ["p"])
+    found = compaction.compact_partitions(spark, table, ["p"], small=1 << 11, packed=1 << 11).collect()
+    assert {r.p: (r.rows, r.files_before) for r in found} == {p: (900, 3) for p in range(10)}
+    tasks = [f.rsplit("/part-", 1)[1][:5] for f in spark.table(table).inputFiles()]
+    assert len(set(tasks)) == len(tasks) == sum(r.files_after for r in found)
+    assert spark.table(table).distinct().count() == spark.table(table).count() == 9000
