@@ -23,10 +23,11 @@ def entities_together(df: DataFrame, specs: Sequence[tuple[EntitySpec, str | Non
     rows: equal ones are counted and returned as often.
     """
     tag, keys, aggregates, made = F.col("entity"), [], [F.count(F.lit(1)).alias("copies")], []
-    rows = df.withColumn("entity", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])))
-    fields = []
+    fields, read = [], []
     for i, (spec, zone) in enumerate(specs):
-        values = entity_expressions(df, spec, zone)
+        expressions = entity_expressions(df, spec, zone)
+        values = {c: F.col(f"value{i}_{n}") for n, c in enumerate(expressions)}
+        read += [x.alias(f"value{i}_{n}") for n, x in enumerate(expressions.values())]
         named = [k for k in (resolve(values, k) for k in spec.primary_keys) if k] or list(values)
         rest = [c for c in values if c not in named]
         # As in deduplicate: the first row by its other columns, NULLs last.
@@ -36,7 +37,11 @@ def entities_together(df: DataFrame, specs: Sequence[tuple[EntitySpec, str | Non
         keys.append(f"key{i}")
         aggregates.append(F.min(f"rest{i}").alias(f"rest{i}"))
         made.append((list(values), named, spec))
-    found = staged(rows.select("entity", *fields).groupBy("entity", *keys).agg(*aggregates))
+    # Values are read before the rows are multiplied, each once. Rows are grouped by
+    # sorting, and a number in front of the keys spares most comparisons of whole keys.
+    rows = df.select(*read).withColumn("entity", F.explode(F.array(*[F.lit(i) for i in range(len(specs))])))
+    placed = rows.select("entity", *fields).withColumn("place", F.xxhash64("entity", *keys))
+    found = staged(placed.groupBy("place", "entity", *keys).agg(*aggregates))
     out = []
     for i, (columns, named, spec) in enumerate(made):
         mine = found.where(tag == i)

@@ -9,7 +9,7 @@ from feedworks.jobs import config as cfg
 from feedworks.jobs import extracts, ingestion, standardization, warehouse
 from feedworks.jobs.common import Data
 from feedworks.jobs.load_sql import LOAD_SQL, STANDARDIZE_NEW_LANDINGS_VALUES_SQL
-from feedworks.operators import linking, quality, snapshots
+from feedworks.operators import entities, linking, quality, snapshots
 from feedworks.plans.run import Run
 from feedworks.plans.standardize import standardize
 from feedworks.sinks import absent, compaction, writes
@@ -175,3 +175,13 @@ def test_every_packed_file_has_a_task_of_its_own(spark):
     tasks = [f.rsplit("/part-", 1)[1][:5] for f in spark.table(table).inputFiles()]
     assert len(set(tasks)) == len(tasks) == sum(r.files_after for r in found)
     assert spark.table(table).distinct().count() == spark.table(table).count() == 9000
+
+
+def test_values_are_read_once_before_rows_are_multiplied_by_entity(spark, monkeypatch):
+    data = Data(spark, data_dir("odd"))
+    specs = [(data.spec(path), "UTC") for path in (cfg.CUSTOMERS_SPEC, cfg.POLICIES_SPEC)]
+    grouped = []
+    monkeypatch.setattr(entities, "staged", lambda df: grouped.append(df) or df)
+    entities.entities_together(data.vendor_feed, specs)
+    above, below = grouped[0]._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    assert "regexp_replace" in below and "regexp_replace" not in above
