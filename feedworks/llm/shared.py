@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from feedworks.session import ensure_checkpoint_dir
 
 #: Characters of text that one step of a Python operator holds as words.
 GROUP_CHARS = 500_000
+#: Bytes of rows that are computed and handed back at once.
+STEP_BYTES = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +53,10 @@ def add_columns(
     compute: Callable[..., Sequence[pa.Array]],
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """``df`` with ``fields`` added, computed per Arrow batch from the ``inputs`` columns.
+    """``df`` with ``fields`` added, computed from the ``inputs`` columns for a few rows at a time.
+
+    Each step hands its rows back before the next one begins, so a worker never
+    holds the results of a whole Arrow batch of long texts.
 
     ``keep`` names the columns of ``df`` to return (default: all). A column of
     ``df`` named like an added one is replaced.
@@ -61,7 +67,7 @@ def add_columns(
     schema = StructType([*(df.schema[c] for c in kept), *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(steps, batches)):
             added = compute(*(batch.column(needed.index(c)) for c in inputs))
             columns = [batch.column(needed.index(c)) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, *added], names=schema.names)
@@ -69,6 +75,16 @@ def add_columns(
     return df.select(*(df[f"`{c}`"] for c in needed)).mapInArrow(run, schema)
 
 
+def steps(batch: pa.RecordBatch, most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts of at most ``most`` bytes or one row."""
+    if batch.nbytes <= most or batch.num_rows < 2:
+        yield batch
+        return
+    half = batch.num_rows // 2
+    yield from steps(batch.slice(0, half), most)
+    yield from steps(batch.slice(half), most)
+
+
 def text_groups(texts: pa.Array, most: int = GROUP_CHARS) -> Iterator[list[str]]:
     """The texts in order (null as empty), in lists of about ``most`` characters."""
     group, size = [], 0

@@ -5,12 +5,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from feedworks.llm import id_files, pieces
 from feedworks.llm.key_index import KeyIndex, fingerprints
-from feedworks.llm.shared import saved, shared_folder, tokenizer_file
+from feedworks.llm.shared import STEP_BYTES, add_columns, saved, shared_folder, tokenizer_file
 
 # Made-up texts with awkward spaces, unknown characters, repeats and long runs.
 TEXTS = [None, "", " ", "  two  spaces ", "a" * 3000, "abcabc" * 200, "日本 😀 é\x00\n\tx", "▁▁x <s> </s>", "-=" * 300 + " " * 40,
@@ -88,3 +90,11 @@ def test_key_index_is_minimal_and_rejects_other_keys():
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("piece_bpe_32k.model", os.environ["TOKENIZER_DIR"])
+
+
+def test_long_texts_are_computed_in_small_steps(spark):
+    docs = spark.range(0, 90, 1, 1).select("id", F.repeat(F.lit("long "), 20_000).alias("text"))
+    step = lambda texts: [pa.array([texts.nbytes] * len(texts), pa.int64())]
+    rows = add_columns(docs, ["text"], [StructField("bytes", LongType())], step, ["id"]).collect()
+    assert [r.id for r in rows] == list(range(90))
+    assert max(r.bytes for r in rows) <= STEP_BYTES
